@@ -18,7 +18,7 @@ def distinct_trades(tape: DataFrame, columns: tuple[str, ...] = TRADE_COLUMNS) -
     aggregation rather than a window, so copies collapse in the map-side partial aggregate
     and a trade redelivered many times never lands whole in one task.
     """
-    first = [F.min_by(F.col(c), F.col("seq")).alias(c) for c in columns]
+    first = [F.min_by(F.col(c), F.col("seq")).alias(c) for c in columns if c in tape.columns]
     return (
         tape.where(F.col("trade_id").isNotNull())
         .groupBy("trade_id")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def lenient_double(text: Column) -> Column:
     """A number cell read leniently: empty, ``NaN``, ``-`` or unreadable text gives null."""
     v = F.trim(text).try_cast("double")
-    return F.when(F.isnan(v), F.lit(None).cast("double")).otherwise(v)
+    finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
+    return F.when(finite, v)
 
 
 def lenient_volume(text: Column) -> Column:

@@ -74,6 +74,15 @@ def trading_hours(minute_bars: DataFrame, ts: str = "bar_time", offset_hours: in
     return minute_bars.where(keep)
 
 
+def refetch_order() -> list[Column]:
+    """Which of two fetches of one minute bar wins: the later fetch, then the larger close;
+    exact ties fall to the larger volume, open, high and low, with a missing value lowest."""
+    low = F.lit(float("-inf"))
+    return [F.col("fetched_at").alias("_k0"), F.coalesce(F.col("close"), low).alias("_k1"),
+            F.coalesce(F.col("volume"), low).alias("_k2"), F.coalesce(F.col("open"), low).alias("_k3"),
+            F.coalesce(F.col("high"), low).alias("_k4"), F.coalesce(F.col("low"), low).alias("_k5")]
+
+
 def latest_minute_bars(minute_bars: DataFrame, symbol: Column | None = None) -> DataFrame:
     """One bar per (symbol, minute): the latest fetch wins, ties to the larger close.
 
@@ -81,13 +90,14 @@ def latest_minute_bars(minute_bars: DataFrame, symbol: Column | None = None) ->
     close are skipped. An aggregation (not a window), so refetches collapse map-side.
     """
     sym = clean_upper(F.col("ticker")) if symbol is None else symbol
-    latest = F.max(F.struct("fetched_at", "close", "open", "high", "low", "volume", "source_file", "ticker"))
+    latest = F.max(F.struct(*refetch_order(), "fetched_at", "close", "open", "high", "low", "volume", "source_file", "ticker"))
     return (
         minute_bars.where(F.col("bar_time").isNotNull() & F.col("close").isNotNull())
         .withColumn("stock_symbol", sym)
         .groupBy("stock_symbol", "bar_time")
         .agg(latest.alias("_b"))
         .select("stock_symbol", "bar_time", "_b.*")
+        .drop("_k0", "_k1", "_k2", "_k3", "_k4", "_k5")
     )
 
 

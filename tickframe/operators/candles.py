@@ -20,12 +20,14 @@ def candles(
 
     open is the price at the earliest timestamp (the lowest on a tie) and close the price at
     the latest (the highest on a tie), via min/max of ``(ts, price)`` structs. Windows without
-    trades give no row. Partial aggregation runs before the shuffle, so a busy symbol-window
+    trades give no row, and a trade without a time belongs to no window. Partial aggregation runs before the shuffle, so a busy symbol-window
     is combined map-side.
     """
-    point = F.struct(F.col(ts).alias("t"), F.col(price).alias("p"))
+    # Only trades with a time and a price can open or close a candle.
+    point = F.when(F.col(price).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(price).alias("p")))
     return (
-        trades.withColumn("window_start", tumble_start(F.col(ts), width_seconds))
+        trades.where(F.col(ts).isNotNull())
+        .withColumn("window_start", tumble_start(F.col(ts), width_seconds))
         .groupBy(symbol, "window_start")
         .agg(
             F.min(point).alias("_first"),
@@ -57,7 +59,8 @@ def volume_alerts(
 ) -> DataFrame:
     """Symbol windows whose summed quantity is strictly above ``threshold``."""
     return (
-        trades.withColumn("window_start", tumble_start(F.col(ts), width_seconds))
+        trades.where(F.col(ts).isNotNull())
+        .withColumn("window_start", tumble_start(F.col(ts), width_seconds))
         .groupBy(symbol, "window_start")
         .agg(F.sum(quantity).cast("bigint").alias("total_volume"))
         .where(F.col("total_volume") > threshold)

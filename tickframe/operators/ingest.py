@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickframe.functions.numeric import lenient_double, lenient_volume, to_cents_decimal
 from tickframe.functions.text import symbol_from_file
+from tickframe.operators.bars import refetch_order
 
 PRICES = ("open", "high", "low", "close")
 VENDOR_COLUMNS = ("vendor", "source_file", "fetched_at", "line_no", "symbol", "ticker", "date",
@@ -119,20 +120,30 @@ def stage_vendor_rows(raw: DataFrame, instruments: DataFrame, stored: DataFrame,
               F.lit("null_price"))
     )
     staged = j.withColumn("reason", reason).drop("_covered", "_sym", "_stored_symbol", "_last_stored")
-    # The winner of each (symbol, date) among candidate rows, found by an aggregation so that
-    # many copies of one day collapse map-side; then joined back by key.
-    # Later fetch, then larger line number; vendor and file only break exact ties.
+    columns = staged.columns
+    # The winner of each (symbol, date) among candidate rows: the latest fetch, then the largest
+    # line number (vendor and file only break exact ties). Found by aggregations joined back
+    # by key, never by a per-key window, so many copies of one day combine map-side.
     order = F.struct("fetched_at", "line_no", "vendor", "source_file")
-    winners = staged.where(F.col("reason").isNull()).groupBy(
+    best = staged.where(F.col("reason").isNull()).groupBy(
         F.col("symbol").alias("_w_symbol"), F.col("date").alias("_w_date")
     ).agg(F.max(order).alias("_w_order"))
     on = (F.col("symbol") == F.col("_w_symbol")) & (F.col("date") == F.col("_w_date"))
-    return (
-        staged.join(winners, on, "left")
-        .withColumn("reason", F.when(F.col("reason").isNull() & (order != F.col("_w_order")), F.lit("superseded"))
-                    .otherwise(F.col("reason")))
-        .drop("_w_symbol", "_w_date", "_w_order")
+    marked = staged.join(best, on, "left").withColumn(
+        "reason",
+        F.when(F.col("reason").isNull() & (order != F.col("_w_order")), F.lit("superseded")).otherwise(F.col("reason")),
+    ).select(*columns)
+    settled = marked.where(F.col("reason").isNotNull())
+    # Rows tied with the winner are repeated deliveries of one file line: one is merged and
+    # the others are quarantined as superseded.
+    ties = marked.where(F.col("reason").isNull()).groupBy("symbol", "date").agg(
+        F.max(F.struct(*[c for c in columns if c != "reason"])).alias("_r"), F.count(F.lit(1)).alias("_n")
     )
+    winners = ties.select("_r.*", F.lit(None).cast("string").alias("reason"))
+    repeats = ties.where(F.col("_n") > 1).select(
+        "_r.*", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("_copy")
+    ).drop("_copy").withColumn("reason", F.lit("superseded"))
+    return settled.unionByName(winners).unionByName(repeats)
 
 
 def merge_daily_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -159,7 +170,7 @@ def conform_minute_bars(raw: DataFrame) -> DataFrame:
     fetch per (symbol, minute) with ties to the larger close, prices as decimal(10,2), volume
     truncated toward zero (0 when null). Rows without a time are skipped; all hours are kept."""
     sym = symbol_from_file(F.col("source_file"), cut_at_underscore=True)
-    latest = F.max(F.struct("fetched_at", "close", "open", "high", "low", "volume"))
+    latest = F.max(F.struct(*refetch_order(), "fetched_at", "close", "open", "high", "low", "volume"))
     g = (
         raw.where(F.col("bar_time").isNotNull())
         .withColumn("stock_symbol", sym)

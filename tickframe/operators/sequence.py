@@ -57,11 +57,13 @@ def number_rows(df: DataFrame, layout: SeriesLayout, out: str = "_rn") -> DataFr
     table and the numbering then read the same partitions, and a lost executor recomputes
     from the checkpoint rather than from a fresh range sample.
     """
-    key, order = layout.key, list(layout.order)
+    key = layout.key
+    # A row without an order value (say, a trade without a time) goes after the others.
+    order = [F.col(c).asc_nulls_last() for c in layout.order]
     shared_root(df.sparkSession)
     tagged = (
-        df.repartitionByRange(_partition_count(df, layout), key, *order)
-        .sortWithinPartitions(key, *order)
+        df.repartitionByRange(_partition_count(df, layout), F.col(key).asc_nulls_last(), *order)
+        .sortWithinPartitions(F.col(key).asc_nulls_last(), *order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))

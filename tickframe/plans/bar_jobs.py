@@ -133,13 +133,15 @@ WHERE bar_time IS NOT NULL
   AND ((epoch_us(bar_time) // 60000000 + 420) % 1440) BETWEEN 540 AND 899
 """
 
+# The winning fetch of a minute bar: later fetch, larger close, then volume, open, high, low.
 _MINUTES = """
 WITH m AS (
-  SELECT upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) AS stock_symbol, bar_time,
-         arg_max(open, (fetched_at, close)) AS open, arg_max(high, (fetched_at, close)) AS high,
-         arg_max(low, (fetched_at, close)) AS low, max((fetched_at, close))[2] AS close,
-         arg_max(volume, (fetched_at, close)) AS volume
-  FROM minute_bars WHERE bar_time IS NOT NULL AND close IS NOT NULL GROUP BY 1, 2
+  SELECT upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) AS stock_symbol, bar_time, open, high, low, close, volume
+  FROM minute_bars WHERE bar_time IS NOT NULL AND close IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), bar_time
+    ORDER BY fetched_at DESC, close DESC, coalesce(volume, '-inf'::DOUBLE) DESC, coalesce(open, '-inf'::DOUBLE) DESC,
+             coalesce(high, '-inf'::DOUBLE) DESC, coalesce(low, '-inf'::DOUBLE) DESC) = 1
 ), f AS (
   SELECT stock_symbol, bar_time,
          CAST(to_timestamp(epoch(bar_time) + 7 * 3600) AT TIME ZONE 'UTC' AS DATE) AS date,

@@ -23,12 +23,12 @@ TRADE_CANDLES_SQL = DISTINCT_TRADES_SQL + """
 SELECT stock_symbol,
        to_timestamp(floor(epoch_us(trade_timestamp) / 60000000) * 60) AS window_start,
        to_timestamp(floor(epoch_us(trade_timestamp) / 60000000) * 60 + 60) AS window_end,
-       first(matched_price ORDER BY trade_timestamp, matched_price) AS open,
+       first(matched_price ORDER BY trade_timestamp, matched_price) FILTER (WHERE matched_price IS NOT NULL) AS open,
        max(matched_price) AS high,
        min(matched_price) AS low,
-       last(matched_price ORDER BY trade_timestamp, matched_price) AS close,
+       last(matched_price ORDER BY trade_timestamp, matched_price) FILTER (WHERE matched_price IS NOT NULL) AS close,
        CAST(sum(matched_quantity) AS BIGINT) AS volume
-FROM trades GROUP BY ALL
+FROM trades WHERE trade_timestamp IS NOT NULL GROUP BY ALL
 """
 
 # One-hour candles per symbol, in DuckDB, as a cross-check of hourly_candles.
@@ -40,7 +40,7 @@ SELECT stock_symbol,
        to_timestamp(floor(epoch_us(trade_timestamp) / 60000000) * 60) AS window_start,
        to_timestamp(floor(epoch_us(trade_timestamp) / 60000000) * 60 + 60) AS window_end,
        CAST(sum(matched_quantity) AS BIGINT) AS total_volume
-FROM trades GROUP BY ALL HAVING sum(matched_quantity) > 1000
+FROM trades WHERE trade_timestamp IS NOT NULL GROUP BY ALL HAVING sum(matched_quantity) > 1000
 """
 
 # Symbol lookups for every symbol on the tape, as a cross-check of trade_symbol_info.

@@ -74,8 +74,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read table ``name`` under ``root`` as a file stream; new files become new micro-batches."""
-    reader = spark.readStream.schema(schema_of(name))
+    """Read table ``name`` under ``root`` as a file stream: every file in ``root`` named
+    ``<name>*.parquet`` is read once, oldest first, and new files become new micro-batches."""
+    reader = (
+        spark.readStream.schema(schema_of(name))
+        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("latestFirst", "false")
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(root.rstrip("/"))

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, across micro-batches and a restart."""
 
 import datetime as dt
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -22,9 +23,21 @@ from tickframe.streaming.state import BatchTables
 T0 = dt.datetime(2025, 6, 2, 2, 0, tzinfo=dt.timezone.utc)
 
 
+_CLOCK = [1_700_000_000]
+
+
 def write_file(spark, rows, name, path):
-    """Rows as one Parquet file with UTC timestamps, as the stored tables have them."""
+    """Rows as one Parquet file with UTC timestamps, as the stored tables have them. Files get
+    increasing modification times, which is the order a file stream reads them in."""
     pq.write_table(spark.createDataFrame(rows, schema_of(name)).toArrow(), str(path))
+    _CLOCK[0] += 10
+    os.utime(path, (_CLOCK[0], _CLOCK[0]))
+
+
+def copy_file(src, dst):
+    dst.write_bytes(src.read_bytes())
+    st = src.stat()
+    os.utime(dst, (st.st_atime, st.st_mtime))
 
 
 def made_up_tape(n=240, seed=11):
@@ -88,11 +101,11 @@ def test_indicator_stream_survives_restart(spark, tape_dir, tmp_path):
     first.mkdir()
     files = sorted(folder.iterdir())
     for f in files[:3]:
-        (first / f.name).write_bytes(f.read_bytes())
+        copy_file(f, first / f.name)
     out = str(tmp_path / "ind")
     TS.run_indicator_stream(stream_of(spark, first), out)
     for f in files[3:]:  # the rest arrives after a restart from the same checkpoint
-        (first / f.name).write_bytes(f.read_bytes())
+        copy_file(f, first / f.name)
     TS.run_indicator_stream(stream_of(spark, first), out)
     same(TS.final_indicator_rows(BatchTables(spark, out)), indicator_rows(distinct_trades(tape)))
 
@@ -138,3 +151,28 @@ def test_login_stream_equals_batch(spark, tmp_path):
     got = BatchTables(spark, out).read("outcomes", OS.OUTCOME_SCHEMA).drop("batch_id")
     want = login_outcomes(spark.createDataFrame(rows, schema_of("login_attempts")), accounts)
     same(got, want)
+
+
+def test_matching_stream_equals_batch_across_restart(spark, tmp_path):
+    from test_matching import SCHEMA, random_log
+    from tickframe.operators import matching as M
+    from tickframe.streaming import command_streams as CS
+
+    rows = random_log(n=400, seed=9)
+    src = tmp_path / "cmds"
+    src.mkdir()
+    for k in range(5):
+        write_file(spark, rows[k * 80:(k + 1) * 80], "command_log", src / f"command_log_{k}.parquet")
+    first = tmp_path / "first"
+    first.mkdir()
+    files = sorted(src.iterdir())
+    for f in files[:2]:
+        copy_file(f, first / f.name)
+    out = str(tmp_path / "match")
+    CS.run_order_matching(read_stream(spark, str(first), "command_log", 1), out)
+    for f in files[2:]:
+        copy_file(f, first / f.name)
+    CS.run_order_matching(read_stream(spark, str(first), "command_log", 1), out)
+    batch = spark.createDataFrame(rows, SCHEMA)
+    want = M.trades_of(M.match_commands(M.command_reasons(batch).where("reason is null")))
+    same(CS.final_trades(BatchTables(spark, out)), want)

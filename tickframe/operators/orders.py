@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.time import parse_zoned_time
+from tickframe.operators.sequence import SeriesLayout, number_rows
 
 OPEN_STATUSES = ("PENDING", "PARTIALLY_FILLED")
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
 
 
-def user_orders(orders: DataFrame) -> DataFrame:
+def user_orders(orders: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every user's orders, newest first, ranked per user (ties by order id).
 
-    The window partitions by user; one user's orders are what a history screen shows and are
-    bounded by that user's activity.
+    The rank is a row position numbered by ``number_rows`` rather than a window per user, so
+    one account placing a large share of all orders (a market maker) is still spread over
+    many tasks.
     """
-    w = Window.partitionBy("user_id").orderBy(F.col("created_timestamp").desc(), F.col("order_id"))
-    return orders.select(
-        "user_id", F.row_number().over(w).cast("bigint").alias("rank"), "order_id", "stock_symbol",
-        "order_type", "price", "quantity", "filled_quantity", "status", "created_timestamp",
+    layout = SeriesLayout(
+        key="user_id",
+        order=(F.col("created_timestamp").desc_nulls_last(), F.col("order_id").asc_nulls_last()),
+        partitions=partitions,
+    )
+    cols = ["user_id", "order_id", "stock_symbol", "order_type", "price", "quantity", "filled_quantity",
+            "status", "created_timestamp"]
+    numbered = number_rows(orders.select(*cols), layout)
+    return numbered.select(
+        "user_id", (F.col("_rn") + 1).alias("rank"), *cols[1:],
     )
 
 

@@ -30,14 +30,15 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above
 class SeriesLayout:
     """How a keyed series is cut into bounded pieces.
 
-    ``chunk_rows`` bounds the rows a single task handles for one key; ``halo_rows`` is how many
+    ``order`` holds column names (ascending, missing values last) or sort expressions such as
+    ``F.col("t").desc()``. ``chunk_rows`` bounds the rows a single task handles for one key; ``halo_rows`` is how many
     earlier rows each chunk sees (at least the longest frame minus one, and long enough for
     exponential averages to forget their starting value). ``partitions`` is the number of range
     partitions used for numbering; None means ``spark.sql.shuffle.partitions``.
     """
 
     key: str = "stock_symbol"
-    order: tuple[str, ...] = ("trade_timestamp", "seq")
+    order: tuple[str | Column, ...] = ("trade_timestamp", "seq")
     chunk_rows: int = 1_000_000
     halo_rows: int = 1_000
     partitions: int | None = None
@@ -59,7 +60,7 @@ def number_rows(df: DataFrame, layout: SeriesLayout, out: str = "_rn") -> DataFr
     """
     key = layout.key
     # A row without an order value (say, a trade without a time) goes after the others.
-    order = [F.col(c).asc_nulls_last() for c in layout.order]
+    order = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in layout.order]
     shared_root(df.sparkSession)
     tagged = (
         df.repartitionByRange(_partition_count(df, layout), F.col(key).asc_nulls_last(), *order)

@@ -71,3 +71,15 @@ def login_lockout_stream_job(spark: SparkSession, root: str, folder: str | None
     folder = folder or new_folder(spark, "login_lockouts")
     OS.run_login_lockouts(read_stream(spark, root, "login_attempts"), read_table(spark, root, "accounts"), folder)
     return BatchTables(spark, folder).read("outcomes", OS.OUTCOME_SCHEMA).drop("batch_id")
+
+
+def order_matching_stream_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Match the command stream from its first row with the book as checkpointed state;
+    writes trades, order events and ignored commands per batch and publishes trades keyed by
+    symbol. Returns every fill."""
+    use_utc(spark)
+    from tickframe.streaming import command_streams as CS
+
+    folder = folder or new_folder(spark, "order_matching_stream")
+    CS.run_order_matching(read_stream(spark, root, "command_log"), folder)
+    return CS.final_trades(BatchTables(spark, folder))

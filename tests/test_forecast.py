@@ -8,8 +8,8 @@ from tickframe.operators import forecast as FC
 
 def test_recursive_forecast_applies_model_to_its_own_predictions(spark):
     rng = np.random.default_rng(1)
-    closes = list(10 + rng.random(60))
-    params = [0.01] + list(rng.normal(0, 0.05, 59)) + [0.9]
+    closes = [float(v) for v in 10 + rng.random(60)]
+    params = [0.01] + [float(v) for v in rng.normal(0, 0.05, 59)] + [0.9]
     df = spark.createDataFrame([("AAA", closes, 9.0, 12.0, params)],
                                "stock_symbol string, closes array<double>, scale_min double, scale_max double, params array<double>")
     got = [r["predicted"] for r in FC.recursive_forecast(df, 5).orderBy("step").collect()]

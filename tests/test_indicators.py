@@ -121,3 +121,18 @@ def test_signal_is_any_vote(spark):
         [("BUY", "SELL", "HOLD", "HOLD"), ("HOLD", "SELL", "HOLD", "HOLD"), ("HOLD",) * 4],
         "sma_vote string, rsi_vote string, macd_vote string, band_vote string")
     assert [r["signal"] for r in ind.with_signal(df).collect()] == ["BUY", "SELL", "HOLD"]
+
+
+def test_running_max_before_matches_a_loop(spark):
+    from tickframe.operators.sequence import running_max_before
+
+    rnd = random.Random(4)
+    rows = [(i, rnd.choice(["A", "B", None]), rnd.choice([None, rnd.randint(0, 1000)])) for i in range(300)]
+    df = spark.createDataFrame(rows, "seq bigint, k string, v bigint")
+    layout = SeriesLayout(key="k", order=("seq",), chunk_rows=9, halo_rows=0, partitions=4)
+    got = {r["seq"]: r["_max_before"] for r in running_max_before(df, "v", layout).collect()}
+    best = {}
+    for seq, k, v in rows:
+        assert got[seq] == best.get(k), seq
+        if v is not None:
+            best[k] = v if best.get(k) is None else max(best[k], v)

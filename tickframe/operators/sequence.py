@@ -126,3 +126,29 @@ def own_rows(s: DataFrame) -> DataFrame:
 def own(value: Column) -> Column:
     """``value`` on a chunk's own rows, null on its halo copies."""
     return F.when(~F.col("_halo"), value)
+
+
+def running_max_before(df: DataFrame, value: str, layout: SeriesLayout, out: str = "_max_before") -> DataFrame:
+    """Add ``out``: the largest ``value`` among the rows before each row of its key, in
+    ``layout.order`` (null for a key's first row).
+
+    Rows are numbered and cut into chunks without a halo; each chunk's maximum goes into a
+    small per-chunk table whose running maximum seeds the chunk, so no key is gathered in one
+    task however many rows it has.
+    """
+    key = layout.key
+    flat = SeriesLayout(key, layout.order, layout.chunk_rows, 0, layout.partitions)
+    s = chunk_with_halo(number_rows(df, flat), flat).drop("_halo")
+    chunk_max = s.groupBy(F.col(key).alias("_c_key"), F.col("_chunk").alias("_c_chunk")).agg(
+        F.max(value).alias("_c_max"))
+    earlier = Window.partitionBy("_c_key").orderBy("_c_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = chunk_max.select("_c_key", "_c_chunk", F.max("_c_max").over(earlier).alias("_seed"))
+    within = F.max(value).over(
+        Window.partitionBy(key, "_chunk").orderBy("_rn").rowsBetween(Window.unboundedPreceding, -1))
+    on = F.col(key).eqNullSafe(F.col("_c_key")) & (F.col("_chunk") == F.col("_c_chunk"))
+    return (
+        s.withColumn("_within", within)
+        .join(seeds, on, "left")
+        .withColumn(out, F.greatest("_seed", "_within"))
+        .drop("_within", "_seed", "_c_key", "_c_chunk", "_chunk", "_rn")
+    )

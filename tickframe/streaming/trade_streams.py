@@ -6,12 +6,12 @@ trade: within a micro-batch by aggregation, across batches against the trades al
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.time import MICROS_PER_SECOND, shift_seconds, tumble_start
 from tickframe.operators.alerts import price_alerts
-from tickframe.operators.sequence import own_rows
+from tickframe.operators.sequence import SeriesLayout, own_rows, running_max_before
 from tickframe.operators.trades import distinct_trades
 from tickframe.plans.indicator_jobs import FEED_COLUMNS, indicator_frame
 from tickframe.sources.sinks import as_messages
@@ -50,11 +50,13 @@ def candle_handler(tables: BatchTables, width_seconds: int = 60, lateness_second
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = fresh_trades(batch, tables, batch_id)
         seen_max = tables.read("watermark", "w TIMESTAMP", before=batch_id).agg(F.max("w")).first()[0]
-        # Running maximum in arrival order within the micro-batch, which the trigger bounds.
-        earlier = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        w = F.greatest(F.max("trade_timestamp").over(earlier), F.lit(seen_max).cast("timestamp"))
+        # Latest trade time among the trades that arrived earlier in this batch, combined with
+        # the latest time of earlier batches.
+        arrival = SeriesLayout(key="_stream", order=("seq",), halo_rows=0)
+        before = running_max_before(new.withColumn("_stream", F.lit(0)), "trade_timestamp", arrival).drop("_stream")
+        w = F.greatest(F.col("_max_before"), F.lit(seen_max).cast("timestamp"))
         start = tumble_start(F.col("trade_timestamp"), width_seconds)
-        marked = new.where(F.col("trade_timestamp").isNotNull()).withColumn("_w", w).withColumn(
+        marked = before.where(F.col("trade_timestamp").isNotNull()).withColumn("_w", w).withColumn(
             "_late", F.coalesce(
                 F.unix_micros(shift_seconds(start, width_seconds))
                 <= F.unix_micros("_w") - F.lit(lateness_seconds * MICROS_PER_SECOND), F.lit(False)))

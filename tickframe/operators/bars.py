@@ -172,3 +172,23 @@ def chart_weeks(daily: DataFrame) -> DataFrame:
         F.max(point("close")).getField("v").alias("close"),
         F.sum("volume").alias("volume"),
     ).drop("_y", "_w")
+
+
+def sector_daily_summary(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per sector and trading day: listed symbols traded, total volume, traded value
+    (close times volume) and how many symbols closed above, below or level with their
+    previous bar. The previous close comes from a window over each symbol's daily bars, one
+    row per trading day."""
+    w = Window.partitionBy("stock_symbol").orderBy("date")
+    tagged = (
+        bars.join(instruments.select("stock_symbol", F.col("major").alias("sector")), "stock_symbol")
+        .withColumn("_prev", F.lag("close_price").over(w))
+    )
+    return tagged.groupBy("sector", "date").agg(
+        F.count(F.lit(1)).alias("symbols"),
+        F.sum("volumes").cast("bigint").alias("volume"),
+        F.sum(F.col("close_price") * F.col("volumes")).cast("decimal(38,2)").alias("traded_value"),
+        F.count_if(F.col("close_price") > F.col("_prev")).alias("advancers"),
+        F.count_if(F.col("close_price") < F.col("_prev")).alias("decliners"),
+        F.count_if(F.col("close_price") == F.col("_prev")).alias("unchanged"),
+    )

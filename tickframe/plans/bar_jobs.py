@@ -164,3 +164,24 @@ LATEST_PRICES_SQL = """
 SELECT stock_symbol, max(date) AS date, arg_max(close_price, date) AS close_price
 FROM stored_bars GROUP BY 1
 """
+
+
+def sector_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sector and day: volume, traded value, advancers and decliners."""
+    return B.sector_daily_summary(_stored(spark, root), read_table(spark, root, "instruments"))
+
+
+# Sector breadth per day, as a cross-check of sector_daily_summary.
+SECTOR_DAILY_SUMMARY_SQL = """
+WITH t AS (
+  SELECT b.*, i.major AS sector,
+         lag(close_price) OVER (PARTITION BY b.stock_symbol ORDER BY date) AS prev
+  FROM stored_bars b JOIN instruments i ON i.stock_symbol = b.stock_symbol
+)
+SELECT sector, date, count(*) AS symbols, CAST(sum(volumes) AS BIGINT) AS volume,
+       CAST(sum(close_price * volumes) AS DECIMAL(38,2)) AS traded_value,
+       count(*) FILTER (WHERE close_price > prev) AS advancers,
+       count(*) FILTER (WHERE close_price < prev) AS decliners,
+       count(*) FILTER (WHERE close_price = prev) AS unchanged
+FROM t GROUP BY 1, 2
+"""

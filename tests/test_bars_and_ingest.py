@@ -93,3 +93,22 @@ def test_search_ignores_case_of_query(spark, data_root):
     b = [r["stock_symbol"] for r in search_instruments(inst, "cát").orderBy("rank").collect()]
     assert a == b and len(a) > 0
     assert search_instruments(inst, "").count() == inst.count()
+
+
+def test_minute_load_rerun_changes_nothing(spark, data_root, tmp_path):
+    root = f"{data_root}/odd"
+    table = str(tmp_path / "minutes")
+    first = G.minute_bar_load_job(spark, root, table)
+    second = G.minute_bar_load_job(spark, root, table)
+    assert first.count() == second.count() == first.select("stock_symbol", "bar_time").distinct().count()
+    assert first.exceptAll(second).count() == 0
+
+
+def test_daily_ingest_rerun_changes_nothing(spark, data_root, tmp_path):
+    root = f"{data_root}/sf0.001"
+    table = str(tmp_path / "daily")
+    first = G.daily_bar_ingest_job(spark, root, table=table, out=str(tmp_path / "run1"))
+    snapshot = spark.createDataFrame(first.collect(), first.schema)
+    second = G.daily_bar_ingest_job(spark, root, table=table, out=str(tmp_path / "run2"))
+    assert snapshot.exceptAll(second).count() == 0 and second.exceptAll(snapshot).count() == 0
+    assert spark.read.json(str(tmp_path / "run2" / "published")).count() == 0

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import ingest as I
 from tickframe.session import new_folder, use_utc
 from tickframe.sources.files import write_bars_csv
-from tickframe.sources.sinks import publish_json, write_table
+from tickframe.sources.sinks import commit_version, current_version, publish_json, write_table
 from tickframe.sources.tables import read_table
 
 # First day loaded for a symbol with no stored history, and the day the ingest runs for.
@@ -84,7 +85,7 @@ def daily_bar_ingest_job(spark: SparkSession, root: str, table: str | None = Non
     instruments = _t(spark, root, "instruments")
     try:
         stored = spark.read.parquet(table).select(*DAILY_COLUMNS)
-    except Exception:
+    except AnalysisException:  # no table yet: start it from the stored bars
         write_table(_t(spark, root, "stored_bars"), table, partition_by=("stock_symbol",))
         stored = spark.read.parquet(table).select(*DAILY_COLUMNS)
     staged = I.stage_vendor_rows(_t(spark, root, "vendor_bars"), instruments, stored, START_DATE, RUN_DATE)
@@ -115,17 +116,16 @@ def daily_bar_ingest_job(spark: SparkSession, root: str, table: str | None = Non
 def minute_bar_load_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Load minute bar files into the minute table at ``table``, upserting by symbol and minute.
 
-    The table is rewritten as a new version next to the old one, never over its own input;
-    rerunning on the same files gives the same table.
+    Each load writes a new version next to the old one and records it in the table's version
+    log, so the current version is never overwritten while it is read; rerunning on the same
+    files gives the same table.
     """
     incoming = I.conform_minute_bars(_t(spark, root, "minute_bars"))
     base = table or new_folder(spark, "minute_bars")
-    try:
-        stored = spark.read.parquet(f"{base}/current")
-    except Exception:
-        stored = incoming.limit(0)
-    version = write_table(I.merge_minute_bars(stored, incoming), f"{base}/v-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S%f}")
-    return spark.read.parquet(version)
+    current = current_version(spark, base)
+    stored = spark.read.parquet(current) if current else incoming.limit(0)
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return spark.read.parquet(commit_version(spark, base, I.merge_minute_bars(stored, incoming), stamp))
 
 
 _VENDOR = """

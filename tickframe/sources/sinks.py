@@ -38,3 +38,27 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return path
+
+
+def current_version(spark, base: str) -> str | None:
+    """The newest version folder recorded for the versioned table at ``base``, if any."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        log = spark.read.parquet(f"{base}/_versions")
+    except AnalysisException:
+        return None
+    row = log.orderBy(F.col("written_at").desc(), F.col("path").desc()).select("path").first()
+    return row["path"] if row else None
+
+
+def commit_version(spark, base: str, df: DataFrame, stamp: str) -> str:
+    """Write ``df`` as a new version of the table at ``base`` and record it as current.
+
+    Readers follow the version log, so a version only becomes visible once it is complete, and
+    the folder a plan reads from is never overwritten.
+    """
+    path = write_table(df, f"{base}/v-{stamp}")
+    spark.createDataFrame([(path, stamp)], "path string, written_at string").write.mode("append").parquet(
+        f"{base}/_versions")
+    return path

@@ -176,3 +176,14 @@ def test_matching_stream_equals_batch_across_restart(spark, tmp_path):
     batch = spark.createDataFrame(rows, SCHEMA)
     want = M.trades_of(M.match_commands(M.command_reasons(batch).where("reason is null")))
     same(CS.final_trades(BatchTables(spark, out)), want)
+
+
+def test_indicator_stream_with_short_halo_continues_vwap_and_frames(spark, tape_dir, tmp_path):
+    folder, rows = tape_dir
+    tape = spark.createDataFrame(rows, schema_of("trade_tape"))
+    out = str(tmp_path / "ind_short")
+    # A 25-row halo covers every row frame (at most 20 rows) but not the whole history.
+    TS.run_indicator_stream(stream_of(spark, folder), out, halo=25)
+    cols = ["stock_symbol", "seq", "price", "sma", "vwap", "rsi", "upper_band", "lower_band"]
+    same(TS.final_indicator_rows(BatchTables(spark, out)).select(*cols),
+         indicator_rows(distinct_trades(tape)).select(*cols))

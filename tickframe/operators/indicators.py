@@ -93,7 +93,7 @@ def with_vwap(s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Running sum(price * quantity) / sum(quantity) since the symbol's first trade.
 
     Each chunk adds the totals of the chunks before it, taken from a per-chunk sum table, to
-    its own running sums. Null while the quantity sum is 0.
+    its own running sums (kept as ``_cum_pq`` and ``_cum_q``). Null while the quantity sum is 0.
     """
     key = layout.key
     pq = F.col("price") * F.col("quantity")
@@ -113,7 +113,9 @@ def with_vwap(s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     pq_sum = F.col("_off_pq") + F.coalesce(F.sum(own(pq)).over(running), F.lit(0.0))
     return (
         s.join(offsets, [key, "_chunk"], "left")
-        .withColumn("vwap", F.when(q_sum != 0, pq_sum / q_sum))
+        .withColumn("_cum_pq", pq_sum)
+        .withColumn("_cum_q", q_sum)
+        .withColumn("vwap", F.when(F.col("_cum_q") != 0, F.col("_cum_pq") / F.col("_cum_q")))
         .drop("_off_pq", "_off_q")
     )
 

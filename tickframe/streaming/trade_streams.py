@@ -6,7 +6,7 @@ trade: within a micro-batch by aggregation, across batches against the trades al
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.time import MICROS_PER_SECOND, shift_seconds, tumble_start
@@ -28,6 +28,7 @@ VOLUME_STATE = "stock_symbol STRING, window_start TIMESTAMP, window_end TIMESTAM
 FEED_STATE = ("stock_symbol STRING, seq BIGINT, trade_timestamp TIMESTAMP, price DOUBLE, quantity INT, sma DOUBLE, "
               "ema DOUBLE, vwap DOUBLE, rsi DOUBLE, macd DOUBLE, macd_signal DOUBLE, macd_hist DOUBLE, "
               "upper_band DOUBLE, lower_band DOUBLE, signal STRING")
+FEED_STATE_SUMS = FEED_STATE + ", _cum_pq DOUBLE, _cum_q BIGINT"
 
 
 def publish_batch(tables: BatchTables, df: DataFrame, key: str, topic: str, batch_id: int) -> None:
@@ -154,31 +155,57 @@ def final_price_alerts(tables: BatchTables) -> DataFrame:
     return tables.read("alerts", ALERT_STATE).drop("batch_id")
 
 
-def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str | None = None):
+INDICATOR_HALO = 1_000
+
+
+def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str | None = None,
+                         halo: int = INDICATOR_HALO):
     """Indicators and the signal for every trade with state carried across batches.
 
-    The trades seen so far are the state. For each symbol in a batch, rows from its earliest
-    new trade on are recomputed over the symbol's whole series (so a late trade corrects the
-    rows after it) and upserted by ``seq`` into the indicator log, and published.
+    The state is the trades seen so far and the indicator rows emitted, with their running
+    VWAP sums. For each symbol in a batch, rows from its earliest new trade on are recomputed
+    (so a late trade corrects the rows after it) over that tail plus the 1,000 trades before
+    it (``halo``), which is exact for every frame and for the averages' warm-up; VWAP continues
+    from the stored sums. Rows are upserted by ``seq`` into the indicator log and published.
     """
     tables = BatchTables(trades.sparkSession, folder)
+    order = F.struct(F.col("trade_timestamp").isNull(), F.col("trade_timestamp"), F.col("seq"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = fresh_trades(batch, tables, batch_id)
         history = tables.read("trades", TRADES_STATE).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = history.join(new.select("stock_symbol").distinct(), "stock_symbol", "left_semi")
-        frame = own_rows(indicator_frame(touched))
-        first_new = frame.join(new.select("seq"), "seq", "left_semi").groupBy("stock_symbol").agg(
-            F.min("_rn").alias("_from"))
-        changed = frame.join(first_new, "stock_symbol").where(F.col("_rn") >= F.col("_from")).select(*FEED_COLUMNS)
-        written = tables.write(changed, "rows", batch_id)
-        publish_batch(tables, written, "stock_symbol", "indicators", batch_id)
+        start = new.groupBy("stock_symbol").agg(F.min(order).alias("_start"))
+        keyed = history.join(start, "stock_symbol").withColumn("_key", order)
+        tail = keyed.where(F.col("_key") >= F.col("_start"))
+        rank = F.row_number().over(Window.partitionBy("stock_symbol").orderBy(F.col("_key").desc()))
+        lead_in = keyed.where(F.col("_key") < F.col("_start")).withColumn("_r", rank).where(
+            F.col("_r") <= halo).drop("_r")
+        # Sums before the recomputed segment: the stored sums of the last row before the tail,
+        # less the halo's own share.
+        emitted = tables.latest("rows", FEED_STATE_SUMS, ["seq"], before=batch_id).select("seq", "_cum_pq", "_cum_q")
+        last_before = lead_in.groupBy("stock_symbol").agg(F.max_by("seq", "_key").alias("seq"),
+                                                       F.sum(F.col("matched_price") * F.col("matched_quantity")).alias("_h_pq"),
+                                                       F.sum("matched_quantity").cast("bigint").alias("_h_q"))
+        offsets = last_before.join(emitted, "seq", "left").select(
+            "stock_symbol", (F.coalesce("_cum_pq", F.lit(0.0)) - F.col("_h_pq")).alias("_o_pq"),
+            (F.coalesce("_cum_q", F.lit(0)) - F.col("_h_q")).alias("_o_q"))
+        segment = tail.unionByName(lead_in).drop("_start", "_key")
+        frame = own_rows(indicator_frame(segment)).join(offsets, "stock_symbol", "left")
+        cum_pq = F.coalesce(F.col("_o_pq"), F.lit(0.0)) + F.col("_cum_pq")
+        cum_q = F.coalesce(F.col("_o_q"), F.lit(0)) + F.col("_cum_q")
+        rows = (
+            frame.join(tail.select("seq"), "seq", "left_semi")
+            .withColumn("_cum_pq", cum_pq).withColumn("_cum_q", cum_q)
+            .withColumn("vwap", F.when(F.col("_cum_q") != 0, F.col("_cum_pq") / F.col("_cum_q")))
+        )
+        written = tables.write(rows.select(*FEED_COLUMNS, "_cum_pq", "_cum_q"), "rows", batch_id)
+        publish_batch(tables, written.select(*FEED_COLUMNS), "stock_symbol", "indicators", batch_id)
 
     return run_batches(trades, handle, f"{folder}/checkpoint", processing_time)
 
 
 def final_indicator_rows(tables: BatchTables) -> DataFrame:
-    return tables.latest("rows", FEED_STATE, ["seq"]).select(*FEED_COLUMNS)
+    return tables.latest("rows", FEED_STATE_SUMS, ["seq"]).select(*FEED_COLUMNS)
 
 
 def relay_batches(trades: DataFrame, seconds: int = 5) -> DataFrame:

@@ -164,3 +164,44 @@ WITH r AS (
 )
 SELECT seq, order_id, reject_reason IS NULL AS valid, reject_reason FROM r
 """
+
+_COUNTING_EVENTS = """
+WITH counted AS (
+  SELECT * FROM order_events
+  WHERE regexp_full_match(order_id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+    AND regexp_full_match(event_timestamp,
+          '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}(:?\\d{2})?)?')
+    AND TRY_CAST(event_timestamp AS TIMESTAMPTZ) IS NOT NULL
+    AND order_id IN (SELECT order_id FROM placed_orders)
+  QUALIFY row_number() OVER (
+    PARTITION BY order_id, status_at_event, filled_quantity_at_event, filled_price_avg_at_event,
+                 event_timestamp, event_details ORDER BY event_seq) = 1
+), log AS (
+  SELECT event_seq, order_id, status_at_event AS status, filled_quantity_at_event AS filled_quantity,
+         CAST(CAST(filled_price_avg_at_event AS VARCHAR) AS DECIMAL(10,2)) AS filled_price_avg,
+         CAST(event_timestamp AS TIMESTAMPTZ) AS event_ts, event_details
+  FROM counted
+)"""
+
+# The stored history of counting order events.
+ORDER_HISTORY_LOG_SQL = _COUNTING_EVENTS + "\nSELECT * FROM log\n"
+
+# Stored orders after applying their counting events.
+ORDER_STATE_SNAPSHOT_SQL = _COUNTING_EVENTS + """,
+last_event AS (
+  SELECT * FROM log QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_seq DESC) = 1
+), last_fill AS (
+  SELECT * FROM log WHERE status <> 'CANCELLED'
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_seq DESC) = 1
+)
+SELECT o.order_id, o.user_id, o.stock_symbol, o.order_type, o.price, o.quantity,
+       CASE WHEN f.order_id IS NULL THEN o.filled_quantity ELSE coalesce(f.filled_quantity, o.filled_quantity) END AS filled_quantity,
+       CASE WHEN f.order_id IS NULL THEN o.filled_price_avg ELSE coalesce(f.filled_price_avg, o.filled_price_avg) END AS filled_price_avg,
+       o.quantity - CASE WHEN f.order_id IS NULL THEN o.filled_quantity ELSE coalesce(f.filled_quantity, o.filled_quantity) END
+         AS remaining_quantity,
+       coalesce(l.status, o.status) AS status, o.created_timestamp,
+       coalesce(l.event_ts, o.last_updated_timestamp) AS last_updated_timestamp
+FROM placed_orders o
+LEFT JOIN last_event l ON l.order_id = o.order_id
+LEFT JOIN last_fill f ON f.order_id = o.order_id
+"""

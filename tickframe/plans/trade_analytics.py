@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.candles import candles, volume_alerts
 from tickframe.operators.instruments import symbol_info
-from tickframe.operators.trades import distinct_trades
+from tickframe.operators.trades import ANALYTIC_COLUMNS, distinct_trades
 from tickframe.session import use_utc
 from tickframe.sources.tables import read_table
 
@@ -51,9 +51,10 @@ LEFT JOIN instruments i ON i.stock_symbol = s.stock_symbol
 """
 
 
-def load_trades(spark: SparkSession, root: str) -> DataFrame:
+def load_trades(spark: SparkSession, root: str, columns: tuple[str, ...] = ANALYTIC_COLUMNS) -> DataFrame:
+    """The distinct trades of the tape under ``root``, with ``columns`` besides trade_id and seq."""
     use_utc(spark)
-    return distinct_trades(read_table(spark, root, "trade_tape"))
+    return distinct_trades(read_table(spark, root, "trade_tape"), columns)
 
 
 def trade_candles(spark: SparkSession, root: str) -> DataFrame:

@@ -112,3 +112,21 @@ def test_daily_ingest_rerun_changes_nothing(spark, data_root, tmp_path):
     second = G.daily_bar_ingest_job(spark, root, table=table, out=str(tmp_path / "run2"))
     assert snapshot.exceptAll(second).count() == 0 and second.exceptAll(snapshot).count() == 0
     assert spark.read.json(str(tmp_path / "run2" / "published")).count() == 0
+
+
+def test_bar_history_and_order_lookup(spark, data_root):
+    from tickframe.operators.orders import order_details
+
+    root = f"{data_root}/sf0.01"
+    bars = read_table(spark, root, "stored_bars")
+    some = bars.select("stock_symbol").distinct().limit(2)
+    hist = B.bar_history(bars, some).collect()
+    wanted = {r["stock_symbol"] for r in some.collect()}
+    assert {r["stock_symbol"] for r in hist} == wanted
+    assert len(hist) == bars.where(F.col("stock_symbol").isin(*wanted)).count()
+    for sym in wanted:
+        dates = [r["date"] for r in sorted((r for r in hist if r["stock_symbol"] == sym), key=lambda r: r["position"])]
+        assert dates == sorted(dates)
+    orders = read_table(spark, root, "placed_orders")
+    ids = orders.select("order_id").limit(5)
+    assert order_details(orders, ids.union(ids)).count() == 5

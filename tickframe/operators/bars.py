@@ -192,3 +192,12 @@ def sector_daily_summary(bars: DataFrame, instruments: DataFrame) -> DataFrame:
         F.count_if(F.col("close_price") < F.col("_prev")).alias("decliners"),
         F.count_if(F.col("close_price") == F.col("_prev")).alias("unchanged"),
     )
+
+
+def bar_history(bars: DataFrame, symbols: DataFrame, ts: str = "date") -> DataFrame:
+    """The bars of the symbols listed in ``symbols`` (a ``stock_symbol`` column), oldest
+    first within each symbol, with a per-symbol ``position`` from 1. A semi-join, so the
+    list can be as long as the instrument table."""
+    picked = bars.join(symbols.select("stock_symbol").distinct(), "stock_symbol", "left_semi")
+    w = Window.partitionBy("stock_symbol").orderBy(ts)
+    return picked.withColumn("position", F.row_number().over(w).cast("bigint"))

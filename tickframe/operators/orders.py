@@ -132,3 +132,8 @@ def order_state(orders: DataFrame, log: DataFrame) -> DataFrame:
         "created_timestamp",
         F.coalesce(F.col("_last.event_ts"), F.col("last_updated_timestamp")).alias("last_updated_timestamp"),
     )
+
+
+def order_details(orders: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """The stored orders whose ids appear in ``order_ids`` (an ``order_id`` column)."""
+    return orders.join(order_ids.select("order_id").distinct(), "order_id", "left_semi")

@@ -57,6 +57,14 @@ def made_up_tape(n=240, seed=11):
     return sorted(rows, key=lambda r: r[0])
 
 
+@pytest.fixture(autouse=True)
+def compact_often(monkeypatch):
+    """Compact stream state every second batch so that tests cover reads through snapshots."""
+    from tickframe.streaming import state
+
+    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+
+
 @pytest.fixture()
 def tape_dir(spark, tmp_path):
     """Made-up tape split into files read one per micro-batch; returns (folder, rows)."""

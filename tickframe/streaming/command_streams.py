@@ -53,6 +53,15 @@ def run_order_matching(commands: DataFrame, folder: str, processing_time: str |
         trades = tables.write(M.trades_of(tagged), "trades", batch_id)
         tables.write(M.events_of(tagged), "order_events", batch_id)
         publish_batch(tables, trades, "stock_symbol", "trades", batch_id)
+        tables.compact("seen_copies", COPY_STATE, batch_id)
+        tables.compact("seen_new", "order_id STRING, seq BIGINT", batch_id)
+        tables.compact("book_symbols", "stock_symbol STRING", batch_id, ["stock_symbol"])
+        if tables.due(batch_id):
+            last = tables.read("book_symbols", "stock_symbol STRING", before=batch_id + 1).groupBy(
+                "stock_symbol").agg(F.max("batch_id").alias("_last"))
+            live = tables.read("books", M.BOOK_STATE, before=batch_id + 1).join(last, "stock_symbol").where(
+                F.col("batch_id") == F.col("_last")).drop("_last")
+            tables.compact("books", M.BOOK_STATE, batch_id, rows=live)
 
     return run_batches(commands, handle, f"{folder}/checkpoint", processing_time)
 

@@ -61,6 +61,8 @@ def run_order_persistence(events: DataFrame, orders: DataFrame, folder: str, pro
             current.drop("remaining_quantity"))
         touched = base.join(log.select("order_id").distinct(), "order_id", "left_semi")
         tables.write(O.order_state(touched, log).select(*ORDER_COLUMNS), "orders", batch_id)
+        tables.compact("seen", CONTENT_STATE, batch_id)
+        tables.compact("orders", ORDER_STATE, batch_id, ["order_id"])
 
     return run_batches(events, handle, f"{folder}/checkpoint", processing_time)
 

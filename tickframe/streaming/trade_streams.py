@@ -89,6 +89,9 @@ def candle_handler(tables: BatchTables, width_seconds: int = 60, lateness_second
         publish_batch(tables, changed.select(*CANDLE_COLUMNS), "stock_symbol", "candles", batch_id)
         tables.write(new.agg(F.greatest(F.max("trade_timestamp"), F.lit(seen_max).cast("timestamp")).alias("w")),
                      "watermark", batch_id)
+        tables.compact("trades", TRADES_STATE, batch_id)
+        tables.compact("candles", CANDLE_STATE, batch_id, keys)
+        tables.compact("watermark", "w TIMESTAMP", batch_id)
 
     return handle
 
@@ -123,6 +126,7 @@ def run_volume_alert_stream(trades: DataFrame, folder: str, threshold: int = 100
             "stock_symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_volume")
         written = tables.write(alerts, "alerts", batch_id)
         publish_batch(tables, written, "stock_symbol", "volume_alerts", batch_id)
+        tables.compact("alerts", VOLUME_STATE, batch_id, ["stock_symbol", "window_start"])
 
     return run_batches(totals, handle, f"{folder}/checkpoint", processing_time, output_mode="update")
 
@@ -147,6 +151,8 @@ def run_price_alert_stream(trades: DataFrame, folder: str, threshold_pct: float
         publish_batch(tables, alerts, "stock_symbol", "price_alerts", batch_id)
         tail = seeded.groupBy("stock_symbol").agg(F.max_by(F.struct("seq", "matched_price"), "seq").alias("_r"))
         tables.write(tail.select("stock_symbol", "_r.*"), "last_price", batch_id)
+        tables.compact("trades", TRADES_STATE, batch_id)
+        tables.compact("last_price", "stock_symbol STRING, seq BIGINT, matched_price DOUBLE", batch_id, ["stock_symbol"])
 
     return run_batches(trades, handle, f"{folder}/checkpoint", processing_time)
 
@@ -200,6 +206,8 @@ def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str |
         )
         written = tables.write(rows.select(*FEED_COLUMNS, "_cum_pq", "_cum_q"), "rows", batch_id)
         publish_batch(tables, written.select(*FEED_COLUMNS), "stock_symbol", "indicators", batch_id)
+        tables.compact("trades", TRADES_STATE, batch_id)
+        tables.compact("rows", FEED_STATE_SUMS, batch_id, ["seq"])
 
     return run_batches(trades, handle, f"{folder}/checkpoint", processing_time)
 
@@ -227,5 +235,6 @@ def run_trade_relay(trades: DataFrame, folder: str, seconds: int = 5, continuous
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = fresh_trades(batch, tables, batch_id)
         publish_batch(tables, new, "stock_symbol", "trades", batch_id)
+        tables.compact("trades", TRADES_STATE, batch_id)
 
     return run_batches(trades, handle, f"{folder}/checkpoint", f"{seconds} seconds" if continuous else None)

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.operators.sequence import SeriesLayout, number_rows
 
+# Names compare by code point: Spark orders strings by their UTF-8 bytes, which sorts exactly
+# as code points do. The rank is a row position numbered by range partitions, not a window
+# over the whole list in one task.
+_BY_NAME = SeriesLayout(key="_list", order=("stock_name", "stock_symbol"))
 
-def _name_rank() -> Window:
-    # Names compare by code point: Spark's default string order is binary UTF-8, which sorts
-    # exactly as code points do.
-    return Window.orderBy(F.col("stock_name"), F.col("stock_symbol"))
+
+def _ranked(instruments: DataFrame) -> DataFrame:
+    numbered = number_rows(instruments.select("stock_symbol", "stock_name").withColumn("_list", F.lit(0)), _BY_NAME)
+    return numbered.select((F.col("_rn") + 1).alias("rank"), "stock_symbol", "stock_name")
 
 
 def list_instruments(instruments: DataFrame) -> DataFrame:
     """Every listed instrument, symbol and name as stored, ranked by name then symbol."""
-    return instruments.select(
-        F.row_number().over(_name_rank()).cast("bigint").alias("rank"), "stock_symbol", "stock_name"
-    )
+    return _ranked(instruments)
 
 
 def search_instruments(instruments: DataFrame, q: str, limit: int | None = None) -> DataFrame:
@@ -30,9 +33,7 @@ def search_instruments(instruments: DataFrame, q: str, limit: int | None = None)
     hits = instruments.where(
         F.contains(F.lower("stock_symbol"), needle) | F.contains(F.lower("stock_name"), needle)
     )
-    ranked = hits.select(
-        F.row_number().over(_name_rank()).cast("bigint").alias("rank"), "stock_symbol", "stock_name"
-    )
+    ranked = _ranked(hits)
     return ranked.where(F.col("rank") <= limit) if limit is not None else ranked
 
 

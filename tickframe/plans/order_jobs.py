@@ -124,6 +124,13 @@ SELECT row_number() OVER (ORDER BY stock_name COLLATE "C", stock_symbol COLLATE
 FROM instruments
 """
 
+# Instruments matching the search text, ranked by name in code-point order.
+INSTRUMENT_SEARCH_SQL = f"""
+SELECT row_number() OVER (ORDER BY stock_name COLLATE "C", stock_symbol COLLATE "C") AS rank, stock_symbol, stock_name
+FROM instruments
+WHERE contains(lower(stock_symbol), lower('{SEARCH_TEXT}')) OR contains(lower(stock_name), lower('{SEARCH_TEXT}'))
+"""
+
 # Cancel requests against the stored orders.
 ADMIT_CANCELS_SQL = """
 SELECT c.seq, c.order_id,

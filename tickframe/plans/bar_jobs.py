@@ -185,3 +185,42 @@ SELECT sector, date, count(*) AS symbols, CAST(sum(volumes) AS BIGINT) AS volume
        count(*) FILTER (WHERE close_price = prev) AS unchanged
 FROM t GROUP BY 1, 2
 """
+
+# The monthly table of listed symbols with their sector.
+MONTHLY_ROLLUP_JOB_SQL = ("WITH monthly AS (" + MONTHLY_AVERAGE_BARS_SQL + """)
+SELECT m.*, i.major AS sector FROM monthly m JOIN instruments i ON i.stock_symbol = m.stock_symbol
+""")
+
+_SESSIONS = """,
+s AS (
+  SELECT stock_symbol, date, arg_min(open, bar_time) AS open, max(high) AS high, min(low) AS low,
+         arg_max(close, bar_time) AS close, sum(volume) AS volume, count(*) AS bars
+  FROM f GROUP BY 1, 2
+), d AS (
+  SELECT stock_symbol, date, CAST(open_price AS DOUBLE) AS open, CAST(high_price AS DOUBLE) AS high,
+         CAST(low_price AS DOUBLE) AS low, CAST(close_price AS DOUBLE) AS close, CAST(volumes AS DOUBLE) AS volume,
+         'stored' AS source
+  FROM stored_bars
+  UNION ALL
+  SELECT stock_symbol, date, open, high, low, close, volume, 'live' FROM s
+)"""
+
+# Stored daily bars followed by the live session candles.
+DAILY_WITH_LIVE_CANDLE_SQL = _MINUTES + _SESSIONS + "\nSELECT * FROM d\n"
+
+# Weekly chart bars over stored and live daily rows, stored before live on the same date.
+CHART_BARS_WITH_LIVE_SQL = _MINUTES + _SESSIONS + f"""
+SELECT stock_symbol, max(date) AS date,
+       first(open ORDER BY date, source = 'live') AS open, max(high) AS high, min(low) AS low,
+       last(close ORDER BY date, source = 'live') AS close, sum(volume) AS volume
+FROM d GROUP BY stock_symbol, year(date), {_WEEK}
+"""
+
+# The day's candle after each minute bar.
+RUNNING_SESSION_CANDLES_SQL = _MINUTES + """
+SELECT stock_symbol, date,
+       first(open) OVER w AS open, max(high) OVER w AS high, min(low) OVER w AS low, close,
+       sum(volume) OVER w AS volume, count(*) OVER w AS bars, bar_time
+FROM f
+WINDOW w AS (PARTITION BY stock_symbol, date ORDER BY bar_time ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

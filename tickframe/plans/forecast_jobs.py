@@ -175,3 +175,23 @@ SELECT stock_symbol, date, CAST(close_price AS DOUBLE) AS close,
 FROM (SELECT *, CAST(min(close_price) OVER (PARTITION BY stock_symbol) AS DOUBLE) AS mn,
                 CAST(max(close_price) OVER (PARTITION BY stock_symbol) AS DOUBLE) AS mx FROM stored_bars)
 """
+
+# Sliding 60-close windows over each symbol's latest 105 minute bars.
+LOOKBACK_WINDOWS_SQL = """
+WITH m AS (
+  SELECT upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) AS stock_symbol, bar_time, close
+  FROM minute_bars WHERE bar_time IS NOT NULL AND close IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')), bar_time
+    ORDER BY fetched_at DESC, close DESC, coalesce(volume, '-inf'::DOUBLE) DESC, coalesce(open, '-inf'::DOUBLE) DESC,
+             coalesce(high, '-inf'::DOUBLE) DESC, coalesce(low, '-inf'::DOUBLE) DESC) = 1
+), r AS (
+  SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY stock_symbol ORDER BY bar_time DESC) <= 105
+), w AS (
+  SELECT stock_symbol, CAST(row_number() OVER o AS INTEGER) AS window_no,
+         list(close) OVER (o ROWS BETWEEN CURRENT ROW AND 59 FOLLOWING) AS closes,
+         lead(close, 60) OVER o AS target, lead(bar_time, 60) OVER o AS target_time
+  FROM r WINDOW o AS (PARTITION BY stock_symbol ORDER BY bar_time)
+)
+SELECT * FROM w WHERE target IS NOT NULL
+"""

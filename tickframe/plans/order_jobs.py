@@ -212,3 +212,44 @@ FROM placed_orders o
 LEFT JOIN last_event l ON l.order_id = o.order_id
 LEFT JOIN last_fill f ON f.order_id = o.order_id
 """
+
+_NORMALIZED = """
+WITH n AS (
+  SELECT seq, received_at, order_id, user_id,
+         upper(regexp_replace(stock_symbol, '^\\s+|\\s+$', '', 'g')) AS symbol,
+         upper(regexp_replace(order_type, '^\\s+|\\s+$', '', 'g')) AS side, price, quantity,
+         coalesce(CASE WHEN regexp_full_match(created_timestamp, '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
+                       THEN TRY_CAST(created_timestamp AS TIMESTAMPTZ) END, received_at) AS created_ts,
+         coalesce(nullif(upper(regexp_replace(action_type, '^\\s+|\\s+$', '', 'g')), ''), 'NEW') AS action,
+         order_id || '' AS _o, created_timestamp, action_type, stock_symbol, order_type
+  FROM command_log
+)"""
+
+# Normalized order commands.
+NORMALIZE_COMMANDS_SQL = _NORMALIZED + """
+SELECT seq, received_at, order_id, user_id, symbol, side, price, quantity, created_ts, action,
+       action IN ('NEW', 'CANCEL', 'UPDATE') AS valid_action
+FROM n
+"""
+
+# Commands the matcher ignores, with the first reason.
+REJECTED_COMMANDS_SQL = _NORMALIZED + """,
+r AS (
+  SELECT *,
+    min(seq) OVER (PARTITION BY order_id, user_id, stock_symbol, order_type, price, quantity,
+                                created_timestamp, action_type) AS first_copy,
+    min(CASE WHEN action = 'NEW' THEN seq END) OVER (PARTITION BY order_id) AS first_new
+  FROM n
+)
+SELECT seq, order_id, action,
+  CASE WHEN action NOT IN ('NEW', 'CANCEL', 'UPDATE') THEN 'invalid_action'
+       WHEN seq > first_copy THEN 'duplicate'
+       WHEN action = 'NEW' AND seq > first_new THEN 'seen_order_id'
+       WHEN action = 'NEW' AND (side IS NULL OR side NOT IN ('BUY', 'SELL')) THEN 'bad_side'
+       WHEN action = 'NEW' AND (price IS NULL OR price <= 0) THEN 'bad_price'
+       WHEN action = 'NEW' AND (quantity IS NULL OR quantity < 0) THEN 'bad_quantity' END AS reason
+FROM r
+WHERE action NOT IN ('NEW', 'CANCEL', 'UPDATE') OR seq > first_copy
+   OR (action = 'NEW' AND (seq > first_new OR side IS NULL OR side NOT IN ('BUY', 'SELL')
+       OR price IS NULL OR price <= 0 OR quantity IS NULL OR quantity < 0))
+"""

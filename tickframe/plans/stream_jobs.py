@@ -83,3 +83,17 @@ def order_matching_stream_job(spark: SparkSession, root: str, folder: str | None
     folder = folder or new_folder(spark, "order_matching_stream")
     CS.run_order_matching(read_stream(spark, root, "command_log"), folder)
     return CS.final_trades(BatchTables(spark, folder))
+
+
+# Which 5-second push each distinct trade goes out in.
+TRADE_RELAY_BATCHES_SQL = """
+WITH t AS (
+  SELECT * FROM trade_tape WHERE trade_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY seq) = 1
+)
+SELECT to_timestamp(floor(epoch_us(received_at) / 5000000) * 5) AS push_start,
+       to_timestamp(floor(epoch_us(received_at) / 5000000) * 5 + 5) AS push_end,
+       seq, trade_id, stock_symbol, buy_order_id, sell_order_id, matched_price AS price,
+       matched_quantity AS quantity, trade_timestamp
+FROM t
+"""

@@ -147,3 +147,35 @@ FROM p
 WHERE prev_price IS NOT NULL AND prev_price <> 0
   AND abs((current_price - prev_price) / prev_price * 100) > 1.0
 """
+
+_NUMBERED = DISTINCT_TRADES_SQL + """,
+n AS (
+  SELECT stock_symbol, seq, trade_timestamp, matched_price AS price,
+         row_number() OVER (PARTITION BY stock_symbol ORDER BY trade_timestamp NULLS LAST, seq) AS rn
+  FROM trades
+)"""
+
+# Exponential average with period 10 as a recursion over each symbol's trades.
+EMA_SERIES_SQL = _NUMBERED.replace("WITH trades AS", "WITH RECURSIVE trades AS") + """,
+e AS (
+  SELECT stock_symbol, rn, seq, trade_timestamp, price, price AS ema FROM n WHERE rn = 1
+  UNION ALL
+  SELECT n.stock_symbol, n.rn, n.seq, n.trade_timestamp, n.price, 2.0 / 11 * n.price + (1 - 2.0 / 11) * e.ema
+  FROM e JOIN n ON n.stock_symbol IS NOT DISTINCT FROM e.stock_symbol AND n.rn = e.rn + 1
+)
+SELECT stock_symbol, seq, trade_timestamp, price, ema FROM e
+"""
+
+# MACD 12/26/9 as a recursion over each symbol's trades.
+MACD_SERIES_SQL = _NUMBERED.replace("WITH trades AS", "WITH RECURSIVE trades AS") + """,
+e AS (
+  SELECT stock_symbol, rn, seq, trade_timestamp, price, price AS e12, price AS e26, CAST(0 AS DOUBLE) AS sig FROM n WHERE rn = 1
+  UNION ALL
+  SELECT n.stock_symbol, n.rn, n.seq, n.trade_timestamp, n.price,
+         2.0 / 13 * n.price + (1 - 2.0 / 13) * e.e12,
+         2.0 / 27 * n.price + (1 - 2.0 / 27) * e.e26,
+         0.2 * ((2.0 / 13 * n.price + (1 - 2.0 / 13) * e.e12) - (2.0 / 27 * n.price + (1 - 2.0 / 27) * e.e26)) + 0.8 * e.sig
+  FROM e JOIN n ON n.stock_symbol IS NOT DISTINCT FROM e.stock_symbol AND n.rn = e.rn + 1
+)
+SELECT stock_symbol, seq, trade_timestamp, price, e12 - e26 AS macd, sig AS macd_signal, e12 - e26 - sig AS macd_hist FROM e
+"""

@@ -190,3 +190,28 @@ UNION ALL
 SELECT symbol, date, CAST(open AS DECIMAL(10,2)), CAST(high AS DECIMAL(10,2)), CAST(low AS DECIMAL(10,2)),
        CAST(close AS DECIMAL(10,2)), volume FROM inc
 """
+
+# Vendor rows the ingest does not merge, with the first reason.
+VENDOR_BAR_REJECTS_SQL = _VENDOR.replace("), n AS (SELECT * FROM v WHERE date IS NOT NULL)", ")") + """,
+c AS (SELECT DISTINCT symbol AS covered FROM v WHERE vendor = 'primary' AND date IS NOT NULL),
+s AS (SELECT stock_symbol, max(date) AS last_date FROM stored_bars GROUP BY 1),
+staged AS (
+  SELECT v.*,
+    CASE WHEN v.date IS NULL THEN 'no_date'
+         WHEN v.vendor <> 'primary' AND c.covered IS NOT NULL THEN 'fallback_unused'
+         WHEN i.stock_symbol IS NULL THEN 'unknown_symbol'
+         WHEN NOT ((CASE WHEN s.last_date IS NOT NULL THEN v.date > s.last_date ELSE v.date >= DATE '2024-01-02' END)
+                   AND v.date <= DATE '2025-06-27') THEN 'out_of_range'
+         WHEN v.open IS NULL OR v.high IS NULL OR v.low IS NULL OR v.close IS NULL THEN 'null_price' END AS reason
+  FROM v LEFT JOIN c ON c.covered = v.symbol
+         LEFT JOIN instruments i ON i.stock_symbol = v.symbol
+         LEFT JOIN s ON s.stock_symbol = v.symbol
+), ranked AS (
+  SELECT *, CASE WHEN reason IS NULL THEN row_number() OVER (
+              PARTITION BY symbol, date, reason IS NULL
+              ORDER BY fetched_at DESC, line_no DESC, vendor DESC, source_file DESC) END AS k
+  FROM staged
+)
+SELECT vendor, source_file, line_no, coalesce(reason, 'superseded') AS reason
+FROM ranked WHERE reason IS NOT NULL OR k > 1
+"""

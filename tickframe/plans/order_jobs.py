@@ -253,3 +253,37 @@ WHERE action NOT IN ('NEW', 'CANCEL', 'UPDATE') OR seq > first_copy
    OR (action = 'NEW' AND (seq > first_new OR side IS NULL OR side NOT IN ('BUY', 'SELL')
        OR price IS NULL OR price <= 0 OR quantity IS NULL OR quantity < 0))
 """
+
+# Valid new-order requests placed as pending orders or rejected for an unknown user or symbol.
+ORDER_PLACEMENT_JOB_SQL = """
+WITH req AS (
+  SELECT * FROM command_log
+  WHERE coalesce(upper(regexp_replace(action_type, '^\\s+|\\s+$', '', 'g')), '') IN ('NEW', '')
+    AND coalesce(regexp_full_match(user_id, '-?[0-9]+'), false)
+    AND order_type IN ('BUY', 'SELL')
+    AND stock_symbol IS NOT NULL AND length(stock_symbol) BETWEEN 1 AND 10
+    AND price IS NOT NULL AND price > 0 AND price < 100000000
+    AND abs(price - round_even(price * 100, 0) / 100) <= 1e-9
+    AND quantity IS NOT NULL AND quantity >= 0
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY seq) = 1
+), j AS (
+  SELECT req.*, a.user_id AS known_user, i.stock_symbol AS known_symbol
+  FROM req
+  LEFT JOIN accounts a ON a.user_id = TRY_CAST(req.user_id AS BIGINT)
+  LEFT JOIN instruments i ON i.stock_symbol = upper(req.stock_symbol)
+)
+SELECT order_id, seq, known_user IS NOT NULL AND known_symbol IS NOT NULL AS placed,
+       CASE WHEN known_user IS NULL THEN 'unknown_user' WHEN known_symbol IS NULL THEN 'unknown_symbol' END
+         AS reject_reason,
+       CASE WHEN known_user IS NOT NULL AND known_symbol IS NOT NULL THEN known_user END AS user_id,
+       CASE WHEN known_user IS NOT NULL AND known_symbol IS NOT NULL THEN upper(stock_symbol) END AS stock_symbol,
+       CASE WHEN known_user IS NOT NULL AND known_symbol IS NOT NULL THEN upper(order_type) END AS order_type,
+       CASE WHEN known_user IS NOT NULL AND known_symbol IS NOT NULL
+            THEN CAST(CAST(price AS VARCHAR) AS DECIMAL(10,2)) END AS price,
+       CASE WHEN known_user IS NOT NULL AND known_symbol IS NOT NULL THEN quantity END AS quantity,
+       CASE WHEN known_user IS NOT NULL AND known_symbol IS NOT NULL THEN 0 END AS filled_quantity,
+       CASE WHEN known_user IS NOT NULL AND known_symbol IS NOT NULL THEN CAST(0 AS DECIMAL(10,2)) END AS filled_price_avg,
+       CASE WHEN known_user IS NOT NULL AND known_symbol IS NOT NULL THEN 'PENDING' END AS status,
+       CASE WHEN known_user IS NOT NULL AND known_symbol IS NOT NULL THEN received_at END AS created_timestamp
+FROM j
+"""

@@ -155,12 +155,14 @@ n AS (
   FROM trades
 )"""
 
-# Exponential average with period 10 as a recursion over each symbol's trades.
+# Exponential average with period 10 as a recursion over each symbol's trades. A step at the
+# average's own value leaves it exactly unchanged, as the exact arithmetic would.
 EMA_SERIES_SQL = _NUMBERED.replace("WITH trades AS", "WITH RECURSIVE trades AS") + """,
 e AS (
   SELECT stock_symbol, rn, seq, trade_timestamp, price, price AS ema FROM n WHERE rn = 1
   UNION ALL
-  SELECT n.stock_symbol, n.rn, n.seq, n.trade_timestamp, n.price, 2.0 / 11 * n.price + (1 - 2.0 / 11) * e.ema
+  SELECT n.stock_symbol, n.rn, n.seq, n.trade_timestamp, n.price,
+         CASE WHEN n.price = e.ema THEN e.ema ELSE 2.0 / 11 * n.price + (1 - 2.0 / 11) * e.ema END
   FROM e JOIN n ON n.stock_symbol IS NOT DISTINCT FROM e.stock_symbol AND n.rn = e.rn + 1
 )
 SELECT stock_symbol, seq, trade_timestamp, price, ema FROM e
@@ -172,10 +174,54 @@ e AS (
   SELECT stock_symbol, rn, seq, trade_timestamp, price, price AS e12, price AS e26, CAST(0 AS DOUBLE) AS sig FROM n WHERE rn = 1
   UNION ALL
   SELECT n.stock_symbol, n.rn, n.seq, n.trade_timestamp, n.price,
-         2.0 / 13 * n.price + (1 - 2.0 / 13) * e.e12,
-         2.0 / 27 * n.price + (1 - 2.0 / 27) * e.e26,
-         0.2 * ((2.0 / 13 * n.price + (1 - 2.0 / 13) * e.e12) - (2.0 / 27 * n.price + (1 - 2.0 / 27) * e.e26)) + 0.8 * e.sig
+         CASE WHEN n.price = e.e12 THEN e.e12 ELSE 2.0 / 13 * n.price + (1 - 2.0 / 13) * e.e12 END,
+         CASE WHEN n.price = e.e26 THEN e.e26 ELSE 2.0 / 27 * n.price + (1 - 2.0 / 27) * e.e26 END,
+         e.sig
   FROM e JOIN n ON n.stock_symbol IS NOT DISTINCT FROM e.stock_symbol AND n.rn = e.rn + 1
+), l AS (
+  SELECT *, e12 - e26 AS macd FROM e
+), g AS (
+  SELECT stock_symbol, rn, macd, macd AS sig FROM l WHERE rn = 1
+  UNION ALL
+  SELECT l.stock_symbol, l.rn, l.macd, CASE WHEN l.macd = g.sig THEN g.sig ELSE 0.2 * l.macd + 0.8 * g.sig END
+  FROM g JOIN l ON l.stock_symbol IS NOT DISTINCT FROM g.stock_symbol AND l.rn = g.rn + 1
 )
-SELECT stock_symbol, seq, trade_timestamp, price, e12 - e26 AS macd, sig AS macd_signal, e12 - e26 - sig AS macd_hist FROM e
+SELECT l.stock_symbol, l.seq, l.trade_timestamp, l.price, l.macd, g.sig AS macd_signal, l.macd - g.sig AS macd_hist
+FROM l JOIN g ON l.stock_symbol IS NOT DISTINCT FROM g.stock_symbol AND l.rn = g.rn
+"""
+
+# SMA frame sums in whole cents, for the exact SMA vote.
+_SMA_CENTS_SQL = DISTINCT_TRADES_SQL + f"""
+SELECT seq, matched_quantity AS quantity, CAST(round(matched_price * 100) AS BIGINT) AS cents,
+       sum(CAST(round(matched_price * 100) AS BIGINT)) OVER ({_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS frame_cents,
+       count(matched_price) OVER ({_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS frame_n
+FROM trades
+"""
+
+_VOTES = f"""
+WITH s AS ({SMA_SERIES_SQL}), c AS ({_SMA_CENTS_SQL}), e AS ({EMA_SERIES_SQL}), v AS ({VWAP_SERIES_SQL}),
+     r AS ({RSI_SERIES_SQL}), m AS ({MACD_SERIES_SQL}), b AS ({BOLLINGER_BANDS_SQL}),
+f AS (
+  SELECT s.stock_symbol, s.seq, s.trade_timestamp, s.price, c.quantity, s.sma, e.ema, v.vwap, r.rsi,
+         m.macd, m.macd_signal, m.macd_hist, b.upper_band, b.lower_band,
+         CASE WHEN c.cents * c.frame_n > c.frame_cents THEN 'BUY' WHEN c.cents * c.frame_n < c.frame_cents THEN 'SELL'
+              ELSE 'HOLD' END AS sma_vote,
+         CASE WHEN r.rsi < 30 THEN 'BUY' WHEN r.rsi > 70 THEN 'SELL' ELSE 'HOLD' END AS rsi_vote,
+         CASE WHEN m.macd > m.macd_signal THEN 'BUY' WHEN m.macd < m.macd_signal THEN 'SELL' ELSE 'HOLD' END AS macd_vote,
+         CASE WHEN s.price < b.lower_band THEN 'BUY' WHEN s.price > b.upper_band THEN 'SELL' ELSE 'HOLD' END AS band_vote
+  FROM s JOIN c USING (seq) JOIN e USING (seq) JOIN v USING (seq) JOIN r USING (seq) JOIN m USING (seq) JOIN b USING (seq)
+), g AS (
+  SELECT *, CASE WHEN 'BUY' IN (sma_vote, rsi_vote, macd_vote, band_vote) THEN 'BUY'
+                 WHEN 'SELL' IN (sma_vote, rsi_vote, macd_vote, band_vote) THEN 'SELL' ELSE 'HOLD' END AS signal
+  FROM f
+)"""
+
+# The four votes per trade.
+INDICATOR_VOTES_SQL = _VOTES + "\nSELECT stock_symbol, seq, trade_timestamp, price, sma_vote, rsi_vote, macd_vote, band_vote FROM g\n"
+# The signal per trade.
+TRADING_SIGNALS_SQL = _VOTES + "\nSELECT stock_symbol, seq, trade_timestamp, price, signal FROM g\n"
+# The 14-field indicator row per trade.
+INDICATOR_FEED_SQL = _VOTES + """
+SELECT stock_symbol, seq, trade_timestamp, price, quantity, sma, ema, vwap, rsi, macd, macd_signal, macd_hist,
+       upper_band, lower_band, signal FROM g
 """

@@ -215,3 +215,22 @@ staged AS (
 SELECT vendor, source_file, line_no, coalesce(reason, 'superseded') AS reason
 FROM ranked WHERE reason IS NOT NULL OR k > 1
 """
+
+# The minute table loaded from the minute files.
+MINUTE_BAR_LOAD_JOB_SQL = """
+WITH m AS (
+  SELECT upper(regexp_replace(regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.csv$', ''), '_.*$', ''))
+           AS stock_symbol, *
+  FROM minute_bars WHERE bar_time IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY upper(regexp_replace(regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.csv$', ''), '_.*$', '')),
+                 bar_time
+    ORDER BY fetched_at DESC, coalesce(close, '-inf'::DOUBLE) DESC, coalesce(volume, '-inf'::DOUBLE) DESC,
+             coalesce(open, '-inf'::DOUBLE) DESC, coalesce(high, '-inf'::DOUBLE) DESC, coalesce(low, '-inf'::DOUBLE) DESC) = 1
+)
+SELECT stock_symbol, bar_time,
+       CAST(CAST(open AS VARCHAR) AS DECIMAL(10,2)) AS open_price, CAST(CAST(high AS VARCHAR) AS DECIMAL(10,2)) AS high_price,
+       CAST(CAST(low AS VARCHAR) AS DECIMAL(10,2)) AS low_price, CAST(CAST(close AS VARCHAR) AS DECIMAL(10,2)) AS close_price,
+       coalesce(CAST(trunc(volume) AS BIGINT), 0) AS volumes
+FROM m
+"""

@@ -97,3 +97,27 @@ SELECT to_timestamp(floor(epoch_us(received_at) / 5000000) * 5) AS push_start,
        matched_quantity AS quantity, trade_timestamp
 FROM t
 """
+
+# Final candles once late trades (window ended at or before the latest earlier trade time
+# minus 10 seconds, in arrival order) are dropped.
+CANDLE_STREAM_JOB_SQL = """
+WITH trades AS (
+  SELECT * FROM trade_tape WHERE trade_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY seq) = 1
+), w AS (
+  SELECT *, max(trade_timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w
+  FROM trades
+), kept AS (
+  SELECT * FROM w
+  WHERE trade_timestamp IS NOT NULL
+    AND (w IS NULL OR floor(epoch_us(trade_timestamp) / 60000000) * 60000000 + 60000000 > epoch_us(w) - 10000000)
+)
+SELECT stock_symbol,
+       to_timestamp(floor(epoch_us(trade_timestamp) / 60000000) * 60) AS window_start,
+       to_timestamp(floor(epoch_us(trade_timestamp) / 60000000) * 60 + 60) AS window_end,
+       first(matched_price ORDER BY trade_timestamp, matched_price) FILTER (WHERE matched_price IS NOT NULL) AS open,
+       max(matched_price) AS high, min(matched_price) AS low,
+       last(matched_price ORDER BY trade_timestamp, matched_price) FILTER (WHERE matched_price IS NOT NULL) AS close,
+       CAST(sum(matched_quantity) AS BIGINT) AS volume
+FROM kept GROUP BY ALL
+"""

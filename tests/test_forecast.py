@@ -38,3 +38,17 @@ def test_fit_beats_naive_on_a_trending_series(spark):
 def test_short_series_get_no_model(spark):
     pdf = pd.DataFrame({"stock_symbol": "AAA", "grain": "daily", "t": range(69), "close": np.arange(69.0)})
     assert FC.fit_models(spark.createDataFrame(pdf)).count() == 0
+
+
+def test_retrain_replaces_the_models_live_predictions_read(spark, data_root, tmp_path):
+    from tickframe.plans import forecast_jobs as FJ
+
+    root = f"{data_root}/sf0.01"
+    table = str(tmp_path / "models")
+    first = FJ.forecast_job(spark, root, out=str(tmp_path / "run1"), models_table=table)
+    FJ.forecast_job(spark, root, out=str(tmp_path / "run2"), models_table=table)
+    current = FJ.stored_models(spark, table)
+    assert current.count() == current.select("stock_symbol", "grain").distinct().count()
+    preds = FJ.live_prediction_job(spark, root, models_table=table, out=str(tmp_path / "live"))
+    assert preds.count() > 0 and first.count() > 0
+    assert len(spark.read.parquet(f"{table}/_versions").collect()) == 2

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.operators import bars as B
 from tickframe.operators import forecast as FC
 from tickframe.session import new_folder, use_utc
-from tickframe.sources.sinks import publish_json, write_table
+from tickframe.sources.sinks import commit_version, current_version, publish_json, write_table
 from tickframe.sources.tables import read_table
 
 # Horizons: (name, model grain, steps, calendar unit of a step).
@@ -120,22 +122,39 @@ def live_predictions(spark: SparkSession, root: str, models: DataFrame) -> DataF
                           F.col("target").alias("actual"))
 
 
-def live_prediction_job(spark: SparkSession, root: str, models_path: str | None = None, out: str | None = None) -> DataFrame:
+def store_models(spark: SparkSession, models: DataFrame, table: str) -> DataFrame:
+    """Store a retrain as the new version of the model table at ``table``, replacing the models
+    readers see; earlier versions stay on disk until the caller removes them."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    return spark.read.parquet(commit_version(spark, table, models, stamp))
+
+
+def stored_models(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current version of the model table at ``table``, or None before the first retrain."""
+    current = current_version(spark, table)
+    return spark.read.parquet(current) if current else None
+
+
+def live_prediction_job(spark: SparkSession, root: str, models_table: str | None = None, out: str | None = None) -> DataFrame:
     """Predict each next minute close from the preceding 60 with the stored minute models and
-    publish it with the close that followed, keyed by symbol."""
+    publish it with the close that followed, keyed by symbol. Without a stored model table yet,
+    the models are trained and stored first."""
     out = out or new_folder(spark, "live_prediction")
-    if models_path is None:
-        models_path = write_table(fit_forecast_models(spark, root), f"{out}/models")
-    preds = spark.read.parquet(write_table(live_predictions(spark, root, spark.read.parquet(models_path)), f"{out}/predictions"))
+    models_table = models_table or f"{out}/models"
+    models = stored_models(spark, models_table)
+    if models is None:
+        models = store_models(spark, fit_forecast_models(spark, root), models_table)
+    preds = spark.read.parquet(write_table(live_predictions(spark, root, models), f"{out}/predictions"))
     publish_json(preds, "stock_symbol", f"{out}/published")
     return preds
 
 
-def forecast_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Retrain every model, store them, forecast all horizons for every symbol at once, write
-    the forecasts table and report the symbols each horizon skipped for short history."""
+def forecast_job(spark: SparkSession, root: str, out: str | None = None, models_table: str | None = None) -> DataFrame:
+    """Retrain every model and store them as the new version of the model table, forecast all
+    horizons for every symbol at once, write the forecasts table and report the symbols each
+    horizon skipped for short history."""
     out = out or new_folder(spark, "forecast")
-    models = spark.read.parquet(write_table(fit_forecast_models(spark, root), f"{out}/models"))
+    models = store_models(spark, fit_forecast_models(spark, root), models_table or f"{out}/models")
     parts = {"short": _short(spark, root, models), "medium": _months(spark, root, models, 5),
              "long": _months(spark, root, models, 12)}
     forecasts = None

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.session import shared_root
+from tickframe.session import new_folder
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -54,23 +54,25 @@ def number_rows(df: DataFrame, layout: SeriesLayout, out: str = "_rn") -> DataFr
     """Add ``out``: the row's 0-based position within its key in ``layout.order``.
 
     The order columns must make rows unique within a key (the arrival number does). The
-    sorted, id-tagged rows are checkpointed to the shared checkpoint folder: both the count
-    table and the numbering then read the same partitions, and a lost executor recomputes
-    from the checkpoint rather than from a fresh range sample.
+    sorted, id-tagged rows are written once as a Parquet table in a new folder of the shared
+    checkpoint root: the count table and the numbering then read the same rows, and a lost
+    executor re-reads the table rather than drawing a fresh range sample.
     """
     key = layout.key
     # A row without an order value (say, a trade without a time) goes after the others.
     order = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in layout.order]
-    shared_root(df.sparkSession)
-    tagged = (
+    spark = df.sparkSession
+    folder = new_folder(spark, "series")
+    (
         df.repartitionByRange(_partition_count(df, layout), F.col(key).asc_nulls_last(), *order)
         .sortWithinPartitions(F.col(key).asc_nulls_last(), *order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .drop("_mid")
-        .checkpoint(eager=True)
+        .write.parquet(folder)
     )
+    tagged = spark.read.parquet(folder)
     # Keys are sorted inside each range partition, so only the first key of a partition can
     # continue from earlier partitions: the table holds at most partitions + keys rows, which
     # is what makes the broadcast below safe.

@@ -214,3 +214,10 @@ WITH m AS (
 )
 SELECT * FROM w WHERE target IS NOT NULL
 """
+
+
+def fit_forecast_models_job(spark: SparkSession, root: str, models_table: str | None = None) -> DataFrame:
+    """Train every (symbol, grain) model and store them as the new version of the model table
+    (a new folder in the shared root unless ``models_table`` names one); returns the stored rows."""
+    table = models_table or new_folder(spark, "models")
+    return store_models(spark, fit_forecast_models(spark, root), table)

@@ -7,7 +7,8 @@ folder, which is also what tests read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -40,10 +41,8 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return path
 
 
-def current_version(spark, base: str) -> str | None:
+def current_version(spark: SparkSession, base: str) -> str | None:
     """The newest version folder recorded for the versioned table at ``base``, if any."""
-    from pyspark.errors import AnalysisException
-
     try:
         log = spark.read.parquet(f"{base}/_versions")
     except AnalysisException:
@@ -52,7 +51,7 @@ def current_version(spark, base: str) -> str | None:
     return row["path"] if row else None
 
 
-def commit_version(spark, base: str, df: DataFrame, stamp: str) -> str:
+def commit_version(spark: SparkSession, base: str, df: DataFrame, stamp: str) -> str:
     """Write ``df`` as a new version of the table at ``base`` and record it as current.
 
     Readers follow the version log, so a version only becomes visible once it is complete, and

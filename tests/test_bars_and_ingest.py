@@ -130,3 +130,32 @@ def test_bar_history_and_order_lookup(spark, data_root):
     orders = read_table(spark, root, "placed_orders")
     ids = orders.select("order_id").limit(5)
     assert order_details(orders, ids.union(ids)).count() == 5
+
+
+def test_bar_files_round_trip(spark, data_root, tmp_path):
+    from tickframe.plans import bar_jobs as BJ
+    from tickframe.sources.files import read_bars_csv, write_bars_csv
+
+    rolled = BJ.monthly_rollup(spark, f"{data_root}/sf0.01")
+    out = str(tmp_path / "monthly")
+    write_bars_csv(rolled, out)
+    schema = "ticker string, date date, open double, high double, low double, close double, volume double"
+    back = read_bars_csv(spark, out, schema)
+    cols = ["stock_symbol", "sector", "date", "open", "high", "low", "close", "volume"]
+    assert back.select(*cols).exceptAll(rolled.select(*cols)).count() == 0
+    assert rolled.select(*cols).exceptAll(back.select(*cols)).count() == 0
+    # one file per symbol, each in one folder
+    files = back.select("stock_symbol", F.col("_metadata.file_path").alias("f")).distinct().groupBy("stock_symbol").count()
+    assert files.where("count > 1").count() == 0
+
+
+def test_vendor_layout_symbol_and_sector_from_path(spark, tmp_path):
+    from tickframe.sources.files import read_bars_csv
+
+    folder = tmp_path / "Banks"
+    folder.mkdir()
+    # Made-up vendor file for the test; its ticker cell disagrees with its name.
+    (folder / "ABC_intraday_180min.csv").write_text("ticker,time,close\nXYZ,2025-06-02,10.5\n")
+    df = read_bars_csv(spark, str(tmp_path), "ticker string, time string, close double")
+    row = df.first()
+    assert (row["stock_symbol"], row["sector"], row["ticker"]) == ("ABC", "Banks", "XYZ")

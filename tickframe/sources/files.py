@@ -34,13 +34,19 @@ def write_bars_csv(bars: DataFrame, root: str, sector: str = "sector", symbol: s
     return root
 
 
-def read_bars_csv(spark: SparkSession, root: str, schema: StructType | str, symbol_from_path: bool = False) -> DataFrame:
+def read_bars_csv(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
     """Scan every bar CSV under ``root`` (recursively) with an explicit schema.
 
-    With ``symbol_from_path`` the symbol is taken from each file's name, as the loaders do,
-    rather than from its ticker cell.
+    Adds ``sector`` and ``stock_symbol`` from each file's path, as the loaders do rather than
+    trusting the ticker cell: ``<sector>/<SYMBOL>.csv`` (the vendor layout, a ``_suffix`` after
+    the symbol is dropped) or ``sector=<S>/symbol=<T>/part-...csv`` (the layout of
+    ``write_bars_csv``).
     """
     df = spark.read.schema(schema).option("header", True).option("recursiveFileLookup", True).csv(root)
-    if symbol_from_path:
-        df = df.withColumn("stock_symbol", symbol_from_file(F.col("_metadata.file_path")))
-    return df
+    path = F.col("_metadata.file_path")
+    in_folder = F.regexp_extract(path, r"/symbol=([^/]+)/[^/]*$", 1)
+    sector_key = F.regexp_extract(path, r"/sector=([^/]+)/", 1)
+    parent = F.regexp_extract(path, r"/([^/]+)/[^/]*$", 1)
+    return df.withColumn(
+        "stock_symbol", F.when(in_folder != "", in_folder).otherwise(symbol_from_file(path, cut_at_underscore=True))
+    ).withColumn("sector", F.when(sector_key != "", sector_key).otherwise(parent))

@@ -44,10 +44,12 @@ class SeriesLayout:
     partitions: int | None = None
 
 
-def _partition_count(df: DataFrame, layout: SeriesLayout) -> int:
+def _range_partitioned(df: DataFrame, layout: SeriesLayout, keys: list) -> DataFrame:
+    """Range-partition on ``keys``. Without an explicit count, adaptive execution sizes the
+    partitions from the data: it only merges neighbouring ranges, so the order holds."""
     if layout.partitions:
-        return layout.partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return df.repartitionByRange(layout.partitions, *keys)
+    return df.repartitionByRange(*keys)
 
 
 def number_rows(df: DataFrame, layout: SeriesLayout, out: str = "_rn") -> DataFrame:
@@ -64,7 +66,7 @@ def number_rows(df: DataFrame, layout: SeriesLayout, out: str = "_rn") -> DataFr
     spark = df.sparkSession
     folder = new_folder(spark, "series")
     (
-        df.repartitionByRange(_partition_count(df, layout), F.col(key).asc_nulls_last(), *order)
+        _range_partitioned(df, layout, [F.col(key).asc_nulls_last(), *order])
         .sortWithinPartitions(F.col(key).asc_nulls_last(), *order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))

@@ -195,3 +195,14 @@ def test_indicator_stream_with_short_halo_continues_vwap_and_frames(spark, tape_
     cols = ["stock_symbol", "seq", "price", "sma", "vwap", "rsi", "upper_band", "lower_band"]
     same(TS.final_indicator_rows(BatchTables(spark, out)).select(*cols),
          indicator_rows(distinct_trades(tape)).select(*cols))
+
+
+def test_batch_scope_restarts_indicators_each_batch(spark, tape_dir, tmp_path):
+    folder, rows = tape_dir
+    out = str(tmp_path / "ind_batch")
+    TS.run_indicator_stream(stream_of(spark, folder), out, scope="batch")
+    got = TS.final_indicator_rows(BatchTables(spark, out))
+    first_file = sorted(folder.iterdir())[0]
+    alone = spark.read.schema(schema_of("trade_tape")).parquet(str(first_file))
+    want = indicator_rows(distinct_trades(alone))
+    same(got.join(want.select("seq"), "seq", "left_semi"), want)

@@ -165,11 +165,15 @@ def merge_daily_bars(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def conform_minute_bars(raw: DataFrame) -> DataFrame:
+def conform_minute_bars(raw: DataFrame, symbol_length: int | None = None) -> DataFrame:
     """Minute bar rows as stored: symbol from the file name (up to its first '_'), the latest
     fetch per (symbol, minute) with ties to the larger close, prices as decimal(10,2), volume
-    truncated toward zero (0 when null). Rows without a time are skipped; all hours are kept."""
+    truncated toward zero (0 when null). Rows without a time are skipped; all hours are kept.
+    ``symbol_length`` cuts symbols to that many characters, for stores whose symbol column is
+    that narrow."""
     sym = symbol_from_file(F.col("source_file"), cut_at_underscore=True)
+    if symbol_length:
+        sym = F.substring(sym, 1, symbol_length)
     latest = F.max(F.struct(*refetch_order(), "fetched_at", "close", "open", "high", "low", "volume"))
     g = (
         raw.where(F.col("bar_time").isNotNull())

@@ -165,7 +165,7 @@ INDICATOR_HALO = 1_000
 
 
 def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str | None = None,
-                         halo: int = INDICATOR_HALO):
+                         halo: int = INDICATOR_HALO, scope: str = "continuous"):
     """Indicators and the signal for every trade with state carried across batches.
 
     The state is the trades seen so far and the indicator rows emitted, with their running
@@ -179,6 +179,12 @@ def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = fresh_trades(batch, tables, batch_id)
+        if scope == "batch":
+            alone = own_rows(indicator_frame(new)).select(*FEED_COLUMNS, "_cum_pq", "_cum_q")
+            written = tables.write(alone, "rows", batch_id)
+            publish_batch(tables, written.select(*FEED_COLUMNS), "stock_symbol", "indicators", batch_id)
+            tables.compact("trades", TRADES_STATE, batch_id)
+            return
         history = tables.read("trades", TRADES_STATE).where(F.col("batch_id") <= batch_id).drop("batch_id")
         start = new.groupBy("stock_symbol").agg(F.min(order).alias("_start"))
         keyed = history.join(start, "stock_symbol").withColumn("_key", order)

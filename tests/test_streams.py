@@ -190,8 +190,9 @@ def test_indicator_stream_with_short_halo_continues_vwap_and_frames(spark, tape_
     folder, rows = tape_dir
     tape = spark.createDataFrame(rows, schema_of("trade_tape"))
     out = str(tmp_path / "ind_short")
-    # A 25-row halo covers every row frame (at most 20 rows) but not the whole history.
-    TS.run_indicator_stream(stream_of(spark, folder), out, halo=25)
+    # A 25-row halo covers every row frame (at most 20 rows) but not the whole history, and a
+    # 15-row margin sends trades arriving further back than the cache to the full log.
+    TS.run_indicator_stream(stream_of(spark, folder), out, halo=25, late_margin=15)
     cols = ["stock_symbol", "seq", "price", "sma", "vwap", "rsi", "upper_band", "lower_band"]
     same(TS.final_indicator_rows(BatchTables(spark, out)).select(*cols),
          indicator_rows(distinct_trades(tape)).select(*cols))

@@ -37,6 +37,14 @@ class BatchTables:
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
+    def has(self, table: str) -> bool:
+        """Whether any batch has written ``table`` yet."""
+        try:
+            self.spark.read.parquet(self.path(table))
+        except AnalysisException:
+            return False
+        return True
+
     def _snapshot(self, table: str, before: int | None) -> int | None:
         try:
             log = self.spark.read.parquet(f"{self.folder}/_snapshots/{table}")

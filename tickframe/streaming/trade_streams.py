@@ -162,20 +162,50 @@ def final_price_alerts(tables: BatchTables) -> DataFrame:
 
 
 INDICATOR_HALO = 1_000
+# Rows kept per symbol beyond the lead-in, so that trades arriving up to this many trades late
+# are still recomputed from the cache alone.
+LATE_MARGIN = 4_000
+RECENT_STATE = ("stock_symbol STRING, seq BIGINT, trade_timestamp TIMESTAMP, matched_price DOUBLE, "
+                "matched_quantity INT, _cum_pq DOUBLE, _cum_q BIGINT")
+RECENT_META = "stock_symbol STRING, n_total BIGINT"
+_TRADE_FIELDS = ["stock_symbol", "seq", "trade_timestamp", "matched_price", "matched_quantity"]
 
 
 def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str | None = None,
-                         halo: int = INDICATOR_HALO, scope: str = "continuous"):
+                         halo: int = INDICATOR_HALO, scope: str = "continuous", late_margin: int = LATE_MARGIN):
     """Indicators and the signal for every trade with state carried across batches.
 
-    The state is the trades seen so far and the indicator rows emitted, with their running
-    VWAP sums. For each symbol in a batch, rows from its earliest new trade on are recomputed
-    (so a late trade corrects the rows after it) over that tail plus the 1,000 trades before
-    it (``halo``), which is exact for every frame and for the averages' warm-up; VWAP continues
-    from the stored sums. Rows are upserted by ``seq`` into the indicator log and published.
+    For each symbol in a batch, rows from its earliest new trade on are recomputed (so a late
+    trade corrects the rows after it) over that tail plus the ``halo`` trades before it, which
+    is exact for every frame and for the averages' warm-up; VWAP continues from stored running
+    sums. Rows are upserted by ``seq`` into the indicator log and published.
+
+    The state read per batch is bounded: each symbol keeps its last ``halo + late_margin``
+    trades with their running sums. Only a trade later than that cache reaches back to reads
+    the symbol's full trade log.
+
+    ``scope="batch"`` instead computes each micro-batch's trades on their own, restarting every
+    indicator per batch, as dashboards that only chart the latest batch do.
     """
+    if scope not in ("continuous", "batch"):
+        raise ValueError("scope is 'continuous' or 'batch'")
     tables = BatchTables(trades.sparkSession, folder)
     order = F.struct(F.col("trade_timestamp").isNull(), F.col("trade_timestamp"), F.col("seq"))
+    keep = halo + late_margin
+
+    def newest(df: DataFrame, n: int) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("stock_symbol").orderBy(F.col("_key").desc()))
+        return df.withColumn("_r", rank).where(F.col("_r") <= n).drop("_r")
+
+    def offsets_from(lead: DataFrame) -> DataFrame:
+        # Sums before the recomputed segment: the stored sums of the last lead-in row less the
+        # lead-in's own share.
+        return lead.groupBy("stock_symbol").agg(
+            F.max_by(F.struct("_cum_pq", "_cum_q"), "_key").alias("_last"),
+            F.sum(F.col("matched_price") * F.col("matched_quantity")).alias("_h_pq"),
+            F.sum("matched_quantity").cast("bigint").alias("_h_q"),
+        ).select("stock_symbol", (F.coalesce("_last._cum_pq", F.lit(0.0)) - F.col("_h_pq")).alias("_o_pq"),
+                 (F.coalesce("_last._cum_q", F.lit(0)) - F.col("_h_q")).alias("_o_q"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = fresh_trades(batch, tables, batch_id)
@@ -185,23 +215,49 @@ def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str |
             publish_batch(tables, written.select(*FEED_COLUMNS), "stock_symbol", "indicators", batch_id)
             tables.compact("trades", TRADES_STATE, batch_id)
             return
-        history = tables.read("trades", TRADES_STATE).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        start = new.groupBy("stock_symbol").agg(F.min(order).alias("_start"))
-        keyed = history.join(start, "stock_symbol").withColumn("_key", order)
-        tail = keyed.where(F.col("_key") >= F.col("_start"))
-        rank = F.row_number().over(Window.partitionBy("stock_symbol").orderBy(F.col("_key").desc()))
-        lead_in = keyed.where(F.col("_key") < F.col("_start")).withColumn("_r", rank).where(
-            F.col("_r") <= halo).drop("_r")
-        # Sums before the recomputed segment: the stored sums of the last row before the tail,
-        # less the halo's own share.
-        emitted = tables.latest("rows", FEED_STATE_SUMS, ["seq"], before=batch_id).select("seq", "_cum_pq", "_cum_q")
-        last_before = lead_in.groupBy("stock_symbol").agg(F.max_by("seq", "_key").alias("seq"),
-                                                       F.sum(F.col("matched_price") * F.col("matched_quantity")).alias("_h_pq"),
-                                                       F.sum("matched_quantity").cast("bigint").alias("_h_q"))
-        offsets = last_before.join(emitted, "seq", "left").select(
-            "stock_symbol", (F.coalesce("_cum_pq", F.lit(0.0)) - F.col("_h_pq")).alias("_o_pq"),
-            (F.coalesce("_cum_q", F.lit(0)) - F.col("_h_q")).alias("_o_q"))
-        segment = tail.unionByName(lead_in).drop("_start", "_key")
+        start = new.groupBy("stock_symbol").agg(F.min(order).alias("_start"), F.count(F.lit(1)).alias("_n_new"))
+        meta = tables.read("recent_meta", RECENT_META, before=batch_id)
+        last_touch = meta.groupBy("stock_symbol").agg(F.max("batch_id").alias("_last"),
+                                                      F.max_by("n_total", "batch_id").alias("n_total"))
+        cache = (
+            tables.read("recent", RECENT_STATE, before=batch_id).join(last_touch, "stock_symbol")
+            .where(F.col("batch_id") == F.col("_last")).drop("batch_id", "_last", "n_total")
+            .join(start.select("stock_symbol", "_start"), "stock_symbol").withColumn("_key", order)
+        )
+        before = cache.groupBy("stock_symbol").agg(F.count_if(F.col("_key") < F.col("_start")).alias("_n_before"))
+        if tables.has("recent_meta"):
+            plan = start.join(last_touch.select("stock_symbol", "n_total"), "stock_symbol", "left").join(
+                before, "stock_symbol", "left")
+            from_cache = F.col("n_total").isNull() | (F.col("n_total") <= keep) | (F.col("_n_before") >= halo)
+            # One small row per touched symbol, written once so the branches below share it.
+            plan = tables.write(plan.withColumn("_cached", from_cache), "plan", batch_id)
+            ok = plan.where("_cached").select("stock_symbol")
+            late = plan.where(~F.col("_cached")).select("stock_symbol", "_start")
+            any_late = late.limit(1).count() > 0
+        else:  # the stream's first batch: every symbol starts fresh
+            ok, late, any_late = start.select("stock_symbol"), None, False
+
+        # Symbols whose earliest new trade falls inside their cache.
+        cached = cache.join(ok, "stock_symbol", "left_semi")
+        lead_ok = newest(cached.where(F.col("_key") < F.col("_start")), halo)
+        tail_ok = cached.where(F.col("_key") >= F.col("_start")).select(*_TRADE_FIELDS).unionByName(
+            new.join(ok, "stock_symbol", "left_semi").select(*_TRADE_FIELDS))
+        offsets = offsets_from(lead_ok)
+        tail = tail_ok
+        segment = tail.unionByName(lead_ok.select(*_TRADE_FIELDS))
+        if any_late:
+            # Symbols with a trade later than the cache reaches: read their full trade log.
+            history = (
+                tables.read("trades", TRADES_STATE).where(F.col("batch_id") <= batch_id).drop("batch_id")
+                .join(late, "stock_symbol").withColumn("_key", order)
+            )
+            emitted = tables.latest("rows", FEED_STATE_SUMS, ["seq"], before=batch_id).join(
+                late.select("stock_symbol"), "stock_symbol", "left_semi").select("seq", "_cum_pq", "_cum_q")
+            lead_late = newest(history.where(F.col("_key") < F.col("_start")), halo).join(emitted, "seq", "left")
+            tail_late = history.where(F.col("_key") >= F.col("_start")).select(*_TRADE_FIELDS)
+            offsets = offsets.unionByName(offsets_from(lead_late))
+            tail = tail.unionByName(tail_late)
+            segment = segment.unionByName(tail_late).unionByName(lead_late.select(*_TRADE_FIELDS))
         frame = own_rows(indicator_frame(segment)).join(offsets, "stock_symbol", "left")
         cum_pq = F.coalesce(F.col("_o_pq"), F.lit(0.0)) + F.col("_cum_pq")
         cum_q = F.coalesce(F.col("_o_q"), F.lit(0)) + F.col("_cum_q")
@@ -212,8 +268,33 @@ def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str |
         )
         written = tables.write(rows.select(*FEED_COLUMNS, "_cum_pq", "_cum_q"), "rows", batch_id)
         publish_batch(tables, written.select(*FEED_COLUMNS), "stock_symbol", "indicators", batch_id)
+
+        # The new cache of every touched symbol: its last rows before the recomputed tail, then
+        # the tail with its new sums.
+        kept_before = cached.where(F.col("_key") < F.col("_start")).select(*_TRADE_FIELDS, "_cum_pq", "_cum_q")
+        recomputed = written.select("stock_symbol", "seq", "trade_timestamp", F.col("price").alias("matched_price"),
+                                    F.col("quantity").alias("matched_quantity"), "_cum_pq", "_cum_q")
+        pieces = kept_before.unionByName(recomputed)
+        if any_late:
+            pieces = pieces.unionByName(
+                tables.latest("rows", FEED_STATE_SUMS, ["seq"], before=batch_id).join(late, "stock_symbol")
+                .withColumn("_key", order).where(F.col("_key") < F.col("_start"))
+                .select("stock_symbol", "seq", "trade_timestamp", F.col("price").alias("matched_price"),
+                        F.col("quantity").alias("matched_quantity"), "_cum_pq", "_cum_q"))
+        recent = newest(pieces.withColumn("_key", order), keep)
+        tables.write(recent.drop("_key"), "recent", batch_id)
+        counts = start.join(last_touch.select("stock_symbol", "n_total"), "stock_symbol", "left").select(
+            "stock_symbol", (F.coalesce("n_total", F.lit(0)) + F.col("_n_new")).alias("n_total"))
+        tables.write(counts, "recent_meta", batch_id)
         tables.compact("trades", TRADES_STATE, batch_id)
         tables.compact("rows", FEED_STATE_SUMS, batch_id, ["seq"])
+        tables.compact("recent_meta", RECENT_META, batch_id, ["stock_symbol"])
+        if tables.due(batch_id):
+            touch = tables.read("recent_meta", RECENT_META, before=batch_id + 1).groupBy("stock_symbol").agg(
+                F.max("batch_id").alias("_last"))
+            live = tables.read("recent", RECENT_STATE, before=batch_id + 1).join(touch, "stock_symbol").where(
+                F.col("batch_id") == F.col("_last")).drop("_last")
+            tables.compact("recent", RECENT_STATE, batch_id, rows=live)
 
     return run_batches(trades, handle, f"{folder}/checkpoint", processing_time)
 

@@ -207,3 +207,33 @@ def test_batch_scope_restarts_indicators_each_batch(spark, tape_dir, tmp_path):
     alone = spark.read.schema(schema_of("trade_tape")).parquet(str(first_file))
     want = indicator_rows(distinct_trades(alone))
     same(got.join(want.select("seq"), "seq", "left_semi"), want)
+
+
+def test_order_persistence_stream_equals_snapshot_across_restart(spark, data_root, tmp_path):
+    from tickframe.operators import orders as O
+    from tickframe.sources.tables import read_table
+
+    root = f"{data_root}/odd"
+    orders = read_table(spark, root, "placed_orders")
+    events = read_table(spark, root, "order_events").orderBy("event_seq").collect()
+    src = tmp_path / "events"
+    src.mkdir()
+    size = (len(events) + 3) // 4
+    for k in range(4):
+        write_file(spark, [tuple(r) for r in events[k * size:(k + 1) * size]], "order_events",
+                   src / f"order_events_{k}.parquet")
+    first = tmp_path / "first"
+    first.mkdir()
+    files = sorted(src.iterdir())
+    for f in files[:2]:
+        copy_file(f, first / f.name)
+    out = str(tmp_path / "persist")
+    OS.run_order_persistence(read_stream(spark, str(first), "order_events", 1), orders, out)
+    for f in files[2:]:
+        copy_file(f, first / f.name)
+    OS.run_order_persistence(read_stream(spark, str(first), "order_events", 1), orders, out)
+    tables = BatchTables(spark, out)
+    want = O.order_state(orders, O.history_log(O.counting_events(read_table(spark, root, "order_events"), orders)))
+    same(OS.final_orders(tables, orders), want)
+    log = tables.read("history", "event_seq BIGINT").select("event_seq")
+    assert log.count() == log.distinct().count()

@@ -111,26 +111,30 @@ def history_log(counted: DataFrame) -> DataFrame:
 def order_state(orders: DataFrame, log: DataFrame) -> DataFrame:
     """Every stored order after applying its history in event order.
 
-    The last event sets status and last update; fills come from the last event that is not a
-    cancellation (a cancel changes no fills); orders without events keep their stored values;
-    remaining = ordered quantity - filled. Per order this is a max_by aggregation, so an order
-    with many events still aggregates map-side.
+    The last event sets the last update and, when it has one, the status; fills come from the
+    last event that is not a cancellation (a cancel changes no fills). A missing value in an
+    event leaves that field as it was, so applying the history in parts, as a stream does,
+    gives the same orders as applying it at once. Orders without events keep their stored
+    values; remaining = ordered quantity - filled. Per order these are ``max_by``
+    aggregations, so an order with many events still aggregates map-side.
     """
+    fill = (F.col("status") != "CANCELLED")
     last = log.groupBy(F.col("order_id").alias("_oid")).agg(
-        F.max_by(F.struct("status", "event_ts"), "event_seq").alias("_last"),
-        F.max_by(F.when(F.col("status") != "CANCELLED", F.struct("filled_quantity", "filled_price_avg")), 
-                 F.when(F.col("status") != "CANCELLED", F.col("event_seq"))).alias("_fill"),
+        F.max_by("event_ts", "event_seq").alias("_ts"),
+        F.max_by("status", F.when(F.col("status").isNotNull(), F.col("event_seq"))).alias("_status"),
+        F.max_by("filled_quantity", F.when(fill & F.col("filled_quantity").isNotNull(), F.col("event_seq"))).alias("_fq"),
+        F.max_by("filled_price_avg", F.when(fill & F.col("filled_price_avg").isNotNull(), F.col("event_seq"))).alias("_fp"),
     )
     j = orders.join(last, orders["order_id"] == F.col("_oid"), "left")
-    filled_q = F.coalesce(F.col("_fill.filled_quantity"), F.col("filled_quantity"))
+    filled_q = F.coalesce(F.col("_fq"), F.col("filled_quantity"))
     return j.select(
         "order_id", "user_id", "stock_symbol", "order_type", "price", "quantity",
         filled_q.alias("filled_quantity"),
-        F.coalesce(F.col("_fill.filled_price_avg"), F.col("filled_price_avg")).alias("filled_price_avg"),
+        F.coalesce(F.col("_fp"), F.col("filled_price_avg")).alias("filled_price_avg"),
         (F.col("quantity") - filled_q).alias("remaining_quantity"),
-        F.coalesce(F.col("_last.status"), F.col("status")).alias("status"),
+        F.coalesce(F.col("_status"), F.col("status")).alias("status"),
         "created_timestamp",
-        F.coalesce(F.col("_last.event_ts"), F.col("last_updated_timestamp")).alias("last_updated_timestamp"),
+        F.coalesce(F.col("_ts"), F.col("last_updated_timestamp")).alias("last_updated_timestamp"),
     )
 
 

@@ -32,7 +32,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-_BYTE_CODE = mix(np.arange(1, 257, dtype=np.uint64))[_LOWER]
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64))
+_ANY_CASE = _EXACT[_LOWER]
 
 
 class _Powers:
@@ -101,11 +102,11 @@ def words(texts: Texts) -> Words:
     return Words(start, np.flatnonzero(last) + 1, np.searchsorted(start, texts.offsets))
 
 
-def hashes(texts: Texts, found: Words) -> np.ndarray:
-    """A 64-bit hash of every word, the same wherever the word stands."""
+def hashes(texts: Texts, found: Words, fold: bool = True) -> np.ndarray:
+    """A 64-bit hash of every word, the same wherever it stands; with ``fold`` A equals a."""
     up, down = _Powers.of(len(texts.data) + 1)
     sums = np.zeros(len(texts.data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[texts.data] * up[: len(texts.data)], out=sums[1:])
+    np.cumsum((_ANY_CASE if fold else _EXACT)[texts.data] * up[: len(texts.data)], out=sums[1:])
     return mix((sums[found.end] - sums[found.start]) * down[found.start])
 
 
@@ -125,3 +126,57 @@ def shingles(hashed: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarra
     keep[rows[:-1][(counts > 0) & (counts < size)]] = True
     bounds = np.concatenate([[0], np.cumsum(keep)])[rows]
     return mix(total[keep]), bounds
+
+
+def lists(values: list[np.ndarray], kind: type = np.int64) -> pa.Array:
+    """An Arrow list column with one list for each array."""
+    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
+    flat = np.concatenate(values) if values else np.zeros(0)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.astype(kind, copy=False)))
+
+
+def parts(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """The lists of an Arrow list column without nulls, as views of one array."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    flat, cut = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+    return [flat[cut[i] : cut[i + 1]] for i in range(len(column))]
+
+
+def gathered(flat: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs ``flat[bounds[i]:bounds[i + 1]]`` for each ``i`` in ``chosen``, joined, and their bounds."""
+    lengths = np.diff(bounds)[chosen]
+    new = np.concatenate([[0], np.cumsum(lengths)])
+    return flat[np.arange(new[-1]) + np.repeat(bounds[:-1][chosen] - new[:-1], lengths)], new
+
+
+def n_shared(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``a`` shares with each of ``b``, as a product of 0/1 matrices."""
+    sizes = [len(x) for x in (*a, *b)]
+    _, column = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    often = np.bincount(column, minlength=1)[column] > 1  # the others are in no intersection
+    column, row = column[often], row[often]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    total = np.zeros((len(a), len(b)), np.float32)
+    start = 0
+    while start < len(column):
+        stop = int(np.searchsorted(column, column[start] + 2048))
+        _, local = np.unique(column[start:stop], return_inverse=True)
+        member = np.zeros((len(sizes), local.max() + 1), np.float32)
+        member[row[start:stop], local] = 1
+        total += member[: len(a)] @ member[len(a) :].T
+        start = stop
+    return total
+
+
+def first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix the first row of its component."""
+    label = np.arange(len(linked))
+    while True:
+        least = np.minimum(label, np.where(linked, label, len(label)).min(axis=1))
+        least = np.minimum(least, least[least])
+        if (least == label).all():
+            return label
+        label = least

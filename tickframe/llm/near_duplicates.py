@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.arrays import hashes, mix, shingles, slices, words
+from tickframe.llm.arrays import first_linked, hashes, lists, mix, n_shared, parts, shingles, slices, words
+from tickframe.llm.blocks import block_pairs, with_blocks
 from tickframe.llm.components import components
 from tickframe.llm.tables import saved
 
@@ -44,12 +45,6 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
             yield texts.first + row, np.unique(grams[rows[row] : rows[row + 1]])
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(v) for v in values])]).astype(np.int32)
-    flat = np.concatenate(values) if values else np.zeros(0, np.uint64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
-
-
 def _signed(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,9 +59,9 @@ def _signed(size: int):
                         hashed = grams * _SEEDS[k]
                         signature[row, k] = (hashed ^ (hashed >> np.uint64(32))).min()
             # The coordinate's number goes into its value, so one long names a posting.
-            signature = list(mix(signature ^ _SEEDS))
+            signature = list(mix(signature ^ _SEEDS).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(count), *map(pa.array, key.view(np.int64)), _lists(signature)],
+                [batch.column("doc_id"), pa.array(count), *map(pa.array, key.view(np.int64)), lists(signature)],
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"],
             )
 
@@ -76,61 +71,23 @@ def _signed(size: int):
 def _shingled(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = _lists([grams for _, grams in _sets(batch, size)])
+            sets = lists([grams.view(np.int64) for _, grams in _sets(batch, size)])
             rest = [batch.column(c) for c in ("node", "family", "blocks", "signature")]
             yield pa.RecordBatch.from_arrays([*rest, sets], ["node", "family", "blocks", "signature", "grams"])
 
     return run
 
 
-def _shared(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """How many values each set of ``a`` shares with each of ``b``, as a product of 0/1 matrices."""
-    sizes = [len(x) for x in (*a, *b)]
-    _, column = np.unique(np.concatenate([*a, *b]), return_inverse=True)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    often = np.bincount(column)[column] > 1  # the others are in no intersection
-    column, row = column[often], row[often]
-    order = np.argsort(column, kind="stable")
-    column, row = column[order], row[order]
-    total = np.zeros((len(a), len(b)), np.float32)
-    start = 0
-    while start < len(column):
-        stop = int(np.searchsorted(column, column[start] + 2048))
-        _, local = np.unique(column[start:stop], return_inverse=True)
-        member = np.zeros((len(sizes), local.max() + 1), np.float32)
-        member[row[start:stop], local] = 1
-        total += member[: len(a)] @ member[len(a) :].T
-        start = stop
-    return total
-
-
-def _least_linked(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix the first row of its component."""
-    label = np.arange(len(linked))
-    while True:
-        least = np.minimum(label, np.where(linked, label, len(label)).min(axis=1))
-        least = np.minimum(least, least[least])
-        if (least == label).all():
-            return label
-        label = least
-
-
 def _compared(percent: int):
     def run(table: pa.Table) -> pa.Table:
         """Link each document of a cell to the first of its component there."""
-        table = table.combine_chunks()
-        node = table.column("node").to_numpy()
-        lists = {}
-        for name in ("signature", "grams"):
-            column = table.column(name).chunk(0)
-            flat, cut = column.values.to_numpy(), column.offsets.to_numpy()
-            lists[name] = [flat[cut[i] : cut[i + 1]] for i in range(len(column))]
-        size = np.array([len(x) for x in lists["grams"]])
-        collisions = _shared(lists["signature"], lists["signature"])
-        both = _shared(lists["grams"], lists["grams"]).astype(np.int64)
+        node, grams = table.column("node").to_numpy(), parts(table.column("grams"))
+        signatures = parts(table.column("signature"))
+        size = np.array([len(x) for x in grams])
+        both = n_shared(grams, grams).astype(np.int64)
         union = size[:, None] + size[None, :] - both
-        linked = (collisions >= MATCHES) & (100 * both >= percent * union)
-        first = _least_linked(linked)
+        linked = (n_shared(signatures, signatures) >= MATCHES) & (100 * both >= percent * union)
+        first = first_linked(linked)
         moved = first != np.arange(len(node))
         return pa.table({"a": node[moved], "b": node[first[moved]]})
 
@@ -194,22 +151,14 @@ def _families(nodes: DataFrame) -> DataFrame:
 
 
 def _cells(docs: DataFrame, nodes: DataFrame, families: DataFrame, shingle_words: int) -> DataFrame:
-    """The members of each family with their shingles, dealt into cells of bounded size.
-
-    A large family is cut into blocks, and a cell holds two of them, so that all members meet
-    without one task ever holding the family.
-    """
-    members = families.join(nodes, "node")
-    sizes = members.groupBy("family").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
-    )
-    members = members.join(sizes, "family").select("node", "family", "blocks", "signature")
-    texts = docs.withColumnRenamed("doc_id", "node").join(members, "node")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    others = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
-        lambda other: F.least(other, block) * F.col("blocks") + F.greatest(other, block),
+    """The members of each family with their shingles, dealt into cells of bounded size."""
+    members = with_blocks(families.join(nodes, "node"), "family", BLOCK_ROWS, F.col("n_shingles") / BLOCK_SHINGLES)
+    members = members.select("node", "family", "blocks", "signature")
+    shingled = (
+        docs.withColumnRenamed("doc_id", "node")
+        .join(members, "node")
+        .mapInArrow(
+            _shingled(shingle_words), "node long, family long, blocks long, signature array<long>, grams array<long>"
+        )
     )
-    return texts.mapInArrow(
-        _shingled(shingle_words), "node long, family long, blocks long, signature array<long>, grams array<long>"
-    ).select("node", "family", "signature", "grams", F.explode(others).alias("cell"))
+    return block_pairs(shingled, "node").drop("blocks", "block")

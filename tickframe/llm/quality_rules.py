@@ -124,3 +124,9 @@ def ablation(ledger_rows: DataFrame, policy: int) -> DataFrame:
 def judged(docs: DataFrame, policy: int = 2) -> DataFrame:
     """The ledger with ``base_failed`` (version 1 rejects) and ``kept`` (``policy`` and version 1 accept)."""
     return ledger(docs).withColumn("base_failed", ~passes(1)).withColumn("kept", passes(1) & passes(policy))
+
+
+def accepted(docs: DataFrame, policy: int = 2) -> DataFrame:
+    """The rows of ``docs`` that version 1 and ``policy`` both accept, with all their columns."""
+    rows = ledger(docs.select(F.struct("*").alias("doc_id"), "text"))
+    return rows.where(passes(1) & passes(policy)).select("doc_id.*")

@@ -52,8 +52,9 @@ def _joined(spans: Column) -> Column:
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     """Personal data of each document: counts by kind, all places, and a digest of those found by form."""
     found = personal_data.personal_data(documents(spark, root))
+    kinds = F.transform("spans", lambda span: span.kind)
     counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}")
+        (F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
         for kind in personal_data.KINDS
     ]
     return found.select(

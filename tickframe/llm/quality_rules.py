@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.tables import saved
+
 #: Rule names and the condition under which a document fails, over the ledger's measurements.
 #: A rule's bit is its place in this list; new rules go to the end, so that stored bits stay valid.
 RULES = {
@@ -56,14 +58,16 @@ def _covered(places: Column) -> Column:
 def ledger(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with its measurements and ``failed_rules``, a bit for each rule.
 
-    Takes ``doc_id`` and ``text`` and returns one row per row, repeated rows included; a null
-    text counts as empty. Words are runs of characters other than space and the control
+    The ledger is stored when it is made, so that policies read a few numbers for each text and
+    never measure one again. Takes ``doc_id`` and ``text`` and returns one row per row, repeated
+    rows included, with ``text_key``, a hash of the text; a null text counts as empty. Words are runs of characters other than space and the control
     characters 9 to 13. A line counts if it has a word, and repeats if it equals an earlier
     one. A word repeats if it lies in a window of five words that the text holds twice or more.
     """
     text = F.coalesce("text", F.lit(""))
     measured = docs.select("doc_id", text.alias("text")).select(
         "doc_id",
+        F.xxhash64("text").alias("text_key"),
         _without(F.col("text"), _WHITE).cast("long").alias("word_chars"),
         (F.length("text") - _without(F.col("text"), "#*$%&|<>")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace("text", r"[^\p{L}]+", "")).cast("long").alias("n_letters"),
@@ -88,11 +92,11 @@ def ledger(docs: DataFrame) -> DataFrame:
         "ordered", lambda w, k: (w.h == F.get("ordered", k - 1).h) | (w.h == F.get("ordered", k + 1).h)
     )
     measured = measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_letters", "n_upper", "n_lines", "n_dup_lines",
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_letters", "n_upper", "n_lines", "n_dup_lines", "text_key",
         F.coalesce(_covered(F.array_sort(again.i)), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
     failed = sum(F.when(F.expr(rule), 1 << bit).otherwise(0) for bit, rule in enumerate(RULES.values()))
-    return measured.withColumn("failed_rules", failed.cast("long"))
+    return saved(measured.withColumn("failed_rules", failed.cast("long")), "quality-ledger")
 
 
 def passes(policy: int) -> Column:
@@ -128,5 +132,6 @@ def judged(docs: DataFrame, policy: int = 2) -> DataFrame:
 
 def accepted(docs: DataFrame, policy: int = 2) -> DataFrame:
     """The rows of ``docs`` that version 1 and ``policy`` both accept, with all their columns."""
-    rows = ledger(docs.select(F.struct("*").alias("doc_id"), "text"))
-    return rows.where(passes(1) & passes(policy)).select("doc_id.*")
+    rejected = ledger(docs).where(~(passes(1) & passes(policy))).select(F.col("doc_id").alias("id"), "text_key")
+    key = F.xxhash64(F.coalesce("text", F.lit("")))
+    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("id")) & (key == F.col("text_key")), "left_anti")

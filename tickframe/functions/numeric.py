@@ -6,9 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def lenient_double(text: Column) -> Column:
-    """A number cell read leniently: empty, ``NaN``, ``-`` or unreadable text gives null."""
-    v = F.trim(text).try_cast("double")
+    """A number cell read leniently: empty, ``NaN``, ``-`` or unreadable text gives null.
+
+    Only plain decimal numbers are readable, with or without an exponent: a cast alone would
+    also take the number formats of program code, such as ``12d`` or ``0x1p3``.
+    """
+    v = F.when(F.trim(text).rlike(PLAIN_NUMBER), F.trim(text).try_cast("double"))
     finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     return F.when(finite, v)
 

@@ -16,9 +16,9 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 MARKET_OFFSET_HOURS = 7
 
 # ISO date-time as commands write it: date, T or space, time, up to six fraction digits.
-ISO_LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # ISO date-time as order events write it: as above, optionally followed by Z or an offset.
-ISO_ZONED_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_ZONED_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 
 
 def floor_micros(ts: Column, width_seconds: int, offset_seconds: int = 0) -> Column:

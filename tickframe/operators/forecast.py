@@ -19,12 +19,8 @@ from pyspark.sql import functions as F
 LOOKBACK = 60
 MIN_SERIES = 70
 TRAIN_SHARE = 0.8
-# Ridge strengths tried for the change model, and the smallest validation gain (as a share of
-# the naive error) that a fitted correction must show to be preferred over repeating the
-# last close.
-RIDGE_GRID = (1e-3, 1e-2, 1e-1, 1.0, 10.0, 100.0)
-MIN_GAIN = 0.02
-CHANGE_LAGS = 10
+# Ridge strengths tried, from hardly any pull towards the last close to nothing but that.
+RIDGE_GRID = tuple(10.0**k for k in range(-6, 7))
 
 MODEL_SCHEMA = (
     "stock_symbol STRING, grain STRING, n_train BIGINT, scale_min DOUBLE, scale_max DOUBLE, "
@@ -96,36 +92,32 @@ def unscaled(x: Column, lo: Column, hi: Column) -> Column:
     return lo + x * (hi - lo)
 
 
-def _fit_weights(x: np.ndarray, y: np.ndarray, lam: float) -> np.ndarray:
-    """Weights over the 60 inputs of ``y = last + ridge(changes)``; lam=inf is the naive model."""
+def _fit_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights over the 60 inputs of ``y = last + changes @ coefficients``, fitted by ridge regression.
+
+    The penalty pulls the coefficients towards 0, that is the forecast towards the last close, and
+    its strength is the one with the least leave-one-out error. Without samples nothing pulls away.
+    """
     w = np.zeros(x.shape[1])
     w[-1] = 1.0
-    if not math.isfinite(lam) or len(y) == 0:
+    if len(y) < 2:
         return w
-    d = np.diff(x[:, -(CHANGE_LAGS + 1):], axis=1)[:, ::-1]  # d[:, j] = x[-1-j] - x[-2-j]
-    target = y - x[:, -1]
-    coef = np.linalg.solve(d.T @ d + lam * np.eye(CHANGE_LAGS), d.T @ target)
-    for j, c in enumerate(coef):
-        w[-1 - j] += c
-        w[-2 - j] -= c
+    changes, target = np.diff(x, axis=1), y - x[:, -1]
+    u, s, vt = np.linalg.svd(changes, full_matrices=False)
+    along = u.T @ target
+
+    def left_out_error(strength: float) -> float:
+        share = s**2 / (s**2 + strength)
+        residual = target - u @ (share * along)
+        return float(np.mean((residual / (1 - np.minimum((u**2) @ share, 1 - 1e-9))) ** 2))
+
+    strength = min(RIDGE_GRID, key=left_out_error)
+    coefficients = vt.T @ (s / (s**2 + strength) * along)
+    w[1:] += coefficients
+    w[:-1] -= coefficients
     return w
 
 
-def _choose_ridge(x: np.ndarray, y: np.ndarray) -> float:
-    """Pick a ridge strength by a time-ordered validation split of the training samples."""
-    cut = int(len(y) * 0.75)
-    if cut < CHANGE_LAGS * 2 or len(y) - cut < 5:
-        return math.inf
-    xa, ya, xv, yv = x[:cut], y[:cut], x[cut:], y[cut:]
-    naive = np.mean(np.abs(xv[:, -1] - yv))
-    best, best_err = math.inf, naive
-    for lam in RIDGE_GRID:
-        err = np.mean(np.abs(xv @ _fit_weights(xa, ya, lam) - yv))
-        if err < best_err and err <= naive * (1 - MIN_GAIN):
-            best, best_err = lam, err
-    return best
-
-
 def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
     """Fit one (symbol, grain) series: scale, build 61-close samples, fit on the first 80 %,
     report held-out errors of the model and of repeating the last close, in price units."""
@@ -138,7 +130,7 @@ def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
     win = np.lib.stride_tricks.sliding_window_view(s, LOOKBACK + 1)
     x, y = win[:, :LOOKBACK], win[:, LOOKBACK]
     n_train = int(math.floor(TRAIN_SHARE * len(y)))
-    w = _fit_weights(x[:n_train], y[:n_train], _choose_ridge(x[:n_train], y[:n_train]))
+    w = _fit_weights(x[:n_train], y[:n_train])
     span = hi - lo
     pred = lo + (x[n_train:] @ w) * span
     actual = lo + y[n_train:] * span

@@ -14,14 +14,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tickframe.functions.joins import join_null_safe
 from tickframe.operators.sequence import SeriesLayout, own, series, series_window, trailing
 
 BUY, SELL, HOLD = "BUY", "SELL", "HOLD"
 
-# Halo of 1,000 rows: the longest row frame needs 19 earlier rows, and after 1,000 steps the
-# slowest average here (period 26) keeps (25/27)^1000 < 1e-33 of its starting value, far below
-# double precision, so a chunk's averages equal those of one pass over the whole series.
-DEFAULT_LAYOUT = SeriesLayout(key="stock_symbol", order=("trade_timestamp", "seq"))
+
+def lead_in(*averages: int, frame: int = 1) -> int:
+    """Earlier rows that a chunk needs for row frames and exponential averages of these periods.
+
+    An average of period p keeps ((p - 1) / (p + 1)) ** n of its starting value after n rows. 20
+    rows for each of the periods, one after the other, take that below double precision, so that
+    a chunk's averages equal those of one pass over the whole series.
+    """
+    return max(frame - 1, 20 * (sum(averages) + len(averages)))
+
+
+def layout_for(*averages: int, frame: int = 1, **options) -> SeriesLayout:
+    """A layout of trades per symbol whose chunks see enough earlier rows for these periods."""
+    return SeriesLayout(
+        key="stock_symbol", order=("trade_timestamp", "seq"), halo_rows=max(1_000, lead_in(*averages, frame=frame)), **options
+    )
+
+
+DEFAULT_LAYOUT = layout_for(26, 9, frame=20)
+
+
+def _enough(layout: SeriesLayout, rows: int) -> None:
+    if layout.halo_rows < rows:
+        raise ValueError(f"chunks see {layout.halo_rows} earlier rows but need {rows}: make the layout with layout_for")
 
 
 def trade_series(trades: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -40,6 +61,7 @@ def with_sma(s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, period: int =
     Also keeps the frame's price sum in whole cents and its row count (``_frame_cents``,
     ``_frame_n``), which the SMA vote compares exactly.
     """
+    _enough(layout, period - 1)
     w = trailing(layout, period)
     return (
         s.withColumn(out, F.avg("price").over(w))
@@ -53,6 +75,7 @@ def with_bollinger(
     s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, period: int = 20, k: float = 2.0
 ) -> DataFrame:
     """Mid band = mean of ``period`` rows; bands = mid +- k sample standard deviations."""
+    _enough(layout, period - 1)
     w = trailing(layout, period)
     return (
         s.withColumn("mid_band", F.avg("price").over(w))
@@ -69,6 +92,7 @@ def with_rsi(s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, period: int =
     The first change of a series counts as 0, and a zero mean loss is replaced by 1e-9, so a
     flat start gives an RSI of 0.
     """
+    _enough(layout, period)
     w = trailing(layout, period + 1)
     change = F.coalesce(F.col("price") - F.lag("price").over(series_window(layout)), F.lit(0.0))
     loss = F.avg("_loss").over(w)
@@ -112,7 +136,7 @@ def with_vwap(s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     q_sum = F.col("_off_q") + F.coalesce(F.sum(own(F.col("quantity").cast("bigint"))).over(running), F.lit(0))
     pq_sum = F.col("_off_pq") + F.coalesce(F.sum(own(pq)).over(running), F.lit(0.0))
     return (
-        s.join(offsets, [key, "_chunk"], "left")
+        join_null_safe(s, offsets, [key, "_chunk"], "left")
         .withColumn("_cum_pq", pq_sum)
         .withColumn("_cum_q", q_sum)
         .withColumn("vwap", F.when(F.col("_cum_q") != 0, F.col("_cum_pq") / F.col("_cum_q")))
@@ -146,14 +170,14 @@ def with_ema_family(
         pdf = pdf.sort_values("_rn", kind="stable")
         price = pdf["price"].astype("float64")
         if ema_period:
-            pdf["ema"] = price.ewm(alpha=2.0 / (ema_period + 1), adjust=False).mean()
+            pdf["ema"] = price.ewm(alpha=2.0 / (ema_period + 1), adjust=False, ignore_na=True).mean()
         if macd_periods:
             fast, slow, sig = macd_periods
             line = (
-                price.ewm(alpha=2.0 / (fast + 1), adjust=False).mean()
-                - price.ewm(alpha=2.0 / (slow + 1), adjust=False).mean()
+                price.ewm(alpha=2.0 / (fast + 1), adjust=False, ignore_na=True).mean()
+                - price.ewm(alpha=2.0 / (slow + 1), adjust=False, ignore_na=True).mean()
             )
-            signal = line.ewm(alpha=2.0 / (sig + 1), adjust=False).mean()
+            signal = line.ewm(alpha=2.0 / (sig + 1), adjust=False, ignore_na=True).mean()
             pdf["macd"], pdf["macd_signal"], pdf["macd_hist"] = line, signal, line - signal
         return pdf[names]
 

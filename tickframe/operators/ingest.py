@@ -25,7 +25,7 @@ def vendor_date(time_cell: F.Column) -> F.Column:
     """The bar date: the first ten characters of the time cell when they are a valid
     ``YYYY-MM-DD`` date, else null (dates, dates with midnight and zoned times all work)."""
     head = F.substring(time_cell, 1, 10)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def normalize_vendor_bars(raw: DataFrame) -> DataFrame:

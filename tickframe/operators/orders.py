@@ -9,7 +9,7 @@ from tickframe.functions.time import parse_zoned_time
 from tickframe.operators.sequence import SeriesLayout, number_rows
 
 OPEN_STATUSES = ("PENDING", "PARTIALLY_FILLED")
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def user_orders(orders: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -111,19 +111,20 @@ def history_log(counted: DataFrame) -> DataFrame:
 def order_state(orders: DataFrame, log: DataFrame) -> DataFrame:
     """Every stored order after applying its history in event order.
 
-    The last event sets the last update and, when it has one, the status; fills come from the
-    last event that is not a cancellation (a cancel changes no fills). A missing value in an
-    event leaves that field as it was, so applying the history in parts, as a stream does,
-    gives the same orders as applying it at once. Orders without events keep their stored
-    values; remaining = ordered quantity - filled. Per order these are ``max_by``
+    Events that lack a status, a filled quantity or an average price are not applied. The last
+    of the others sets the status and the last update; fills come from the last one that is not
+    a cancellation (a cancel changes no fills). Orders without such events keep their stored
+    values; remaining = ordered quantity - filled. As events apply in arrival order, a stream
+    that applies them in parts gives the same orders. Per order these are ``max_by``
     aggregations, so an order with many events still aggregates map-side.
     """
-    fill = (F.col("status") != "CANCELLED")
-    last = log.groupBy(F.col("order_id").alias("_oid")).agg(
+    fill = F.when(F.col("status") != "CANCELLED", F.col("event_seq"))
+    applied = log.dropna(subset=["status", "filled_quantity", "filled_price_avg"])
+    last = applied.groupBy(F.col("order_id").alias("_oid")).agg(
         F.max_by("event_ts", "event_seq").alias("_ts"),
-        F.max_by("status", F.when(F.col("status").isNotNull(), F.col("event_seq"))).alias("_status"),
-        F.max_by("filled_quantity", F.when(fill & F.col("filled_quantity").isNotNull(), F.col("event_seq"))).alias("_fq"),
-        F.max_by("filled_price_avg", F.when(fill & F.col("filled_price_avg").isNotNull(), F.col("event_seq"))).alias("_fp"),
+        F.max_by("status", "event_seq").alias("_status"),
+        F.max_by("filled_quantity", fill).alias("_fq"),
+        F.max_by("filled_price_avg", fill).alias("_fp"),
     )
     j = orders.join(last, orders["order_id"] == F.col("_oid"), "left")
     filled_q = F.coalesce(F.col("_fq"), F.col("filled_quantity"))
@@ -139,5 +140,15 @@ def order_state(orders: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def order_details(orders: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """The stored orders whose ids appear in ``order_ids`` (an ``order_id`` column)."""
-    return orders.join(order_ids.select("order_id").distinct(), "order_id", "left_semi")
+    """What is stored of each order asked for in ``order_ids`` (an ``order_id`` column).
+
+    One row per distinct id: ``invalid_id`` when it is no UUID, ``found`` with the stored order,
+    or ``not_found``.
+    """
+    asked = order_ids.select(F.col("order_id").alias("requested_id")).dropna().distinct()
+    valid = F.col("requested_id").rlike(UUID_PATTERN)
+    outcome = F.when(~valid, "invalid_id").when(F.col("order_id").isNotNull(), "found").otherwise("not_found")
+    stored = ["user_id", "stock_symbol", "order_type", "price", "quantity", "filled_quantity", "filled_price_avg",
+              "status", "created_timestamp", "last_updated_timestamp"]
+    joined = asked.join(orders, valid & (F.col("requested_id") == F.col("order_id")), "left")
+    return joined.select("requested_id", outcome.alias("outcome"), *stored)

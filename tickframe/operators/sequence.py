@@ -76,8 +76,8 @@ def number_rows(df: DataFrame, layout: SeriesLayout, out: str = "_rn") -> DataFr
     )
     tagged = spark.read.parquet(folder)
     # Keys are sorted inside each range partition, so only the first key of a partition can
-    # continue from earlier partitions: the table holds at most partitions + keys rows, which
-    # is what makes the broadcast below safe.
+    # continue from earlier partitions: the table holds at most partitions + keys rows. Spark
+    # broadcasts it if that proves small, and else joins by partition and key.
     counts = tagged.groupBy("_pid", key).agg(
         F.min("_local").alias("_first_local"), F.count(F.lit(1)).alias("_n")
     )
@@ -88,7 +88,7 @@ def number_rows(df: DataFrame, layout: SeriesLayout, out: str = "_rn") -> DataFr
     )
     on = (F.col("_pid") == F.col("_s_pid")) & F.col(key).eqNullSafe(F.col("_s_key"))
     return (
-        tagged.join(F.broadcast(starts), on)
+        tagged.join(starts, on)
         .withColumn(out, F.col("_start") + F.col("_local") - F.col("_first_local"))
         .drop("_pid", "_local", "_s_pid", "_s_key", "_first_local", "_start")
     )

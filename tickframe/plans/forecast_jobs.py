@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,16 +34,29 @@ def _monthly(spark: SparkSession, root: str) -> DataFrame:
     return B.monthly_average(_stored(spark, root), divisor="calendar")
 
 
-def model_series(spark: SparkSession, root: str) -> DataFrame:
-    """Close series per symbol at the minute, daily and monthly grain, ordered by ``t``."""
-    minute = _minutes(spark, root).select("stock_symbol", F.lit("minute").alias("grain"),
+GRAINS = ("minute", "daily", "monthly")
+
+
+def model_series(spark: SparkSession, root: str, grains: tuple[str, ...] = GRAINS) -> DataFrame:
+    """Close series per symbol at the given grains, ordered by ``t``; only their tables are read."""
+    series = {"minute": _minute_series, "daily": _daily_series, "monthly": _monthly_series}
+    return functools.reduce(DataFrame.unionByName, (series[grain](spark, root) for grain in grains))
+
+
+def _minute_series(spark: SparkSession, root: str) -> DataFrame:
+    return _minutes(spark, root).select("stock_symbol", F.lit("minute").alias("grain"),
                                           F.unix_micros("bar_time").alias("t"), F.col("close").cast("double"))
-    daily = _stored(spark, root).select("stock_symbol", F.lit("daily").alias("grain"),
+
+
+def _daily_series(spark: SparkSession, root: str) -> DataFrame:
+    return _stored(spark, root).select("stock_symbol", F.lit("daily").alias("grain"),
                                         F.unix_date("date").cast("bigint").alias("t"),
                                         F.col("close_price").cast("double").alias("close"))
-    monthly = _monthly(spark, root).select("stock_symbol", F.lit("monthly").alias("grain"),
+
+
+def _monthly_series(spark: SparkSession, root: str) -> DataFrame:
+    return _monthly(spark, root).select("stock_symbol", F.lit("monthly").alias("grain"),
                                            F.unix_date("date").cast("bigint").alias("t"), "close")
-    return minute.unionByName(daily).unionByName(monthly)
 
 
 def last_closes(spark: SparkSession, root: str) -> DataFrame:
@@ -60,9 +74,9 @@ def scale_closes(spark: SparkSession, root: str) -> DataFrame:
     return FC.scale_closes(_stored(spark, root))
 
 
-def fit_forecast_models(spark: SparkSession, root: str) -> DataFrame:
+def fit_forecast_models(spark: SparkSession, root: str, grains: tuple[str, ...] = GRAINS) -> DataFrame:
     """One next-close model per symbol and grain."""
-    return FC.fit_models(model_series(spark, root))
+    return FC.fit_models(model_series(spark, root, grains))
 
 
 def _model(models: DataFrame, grain: str) -> DataFrame:
@@ -88,22 +102,23 @@ def _months(spark: SparkSession, root: str, models: DataFrame, steps: int) -> Da
 
 def forecast_short_term(spark: SparkSession, root: str) -> DataFrame:
     """Recursive 15-day close forecast from each symbol's latest 60 daily closes."""
-    return _short(spark, root, fit_forecast_models(spark, root))
+    return _short(spark, root, fit_forecast_models(spark, root, ("daily",)))
 
 
 def forecast_medium_term(spark: SparkSession, root: str) -> DataFrame:
     """Recursive 5-month close forecast from each symbol's latest 60 monthly closes."""
-    return _months(spark, root, fit_forecast_models(spark, root), 5)
+    return _months(spark, root, fit_forecast_models(spark, root, ("monthly",)), 5)
 
 
 def forecast_long_term(spark: SparkSession, root: str) -> DataFrame:
     """Recursive 12-month close forecast from each symbol's latest 60 monthly closes."""
-    return _months(spark, root, fit_forecast_models(spark, root), 12)
+    return _months(spark, root, fit_forecast_models(spark, root, ("monthly",)), 12)
 
 
 def forecast_timeline(spark: SparkSession, root: str) -> DataFrame:
     """The last 60 actual daily closes followed by the 15-day forecast, each dated."""
-    forecast = forecast_short_term(spark, root)
+    # Both parts below need the forecast: stored, it is made once.
+    forecast = spark.read.parquet(write_table(forecast_short_term(spark, root), new_folder(spark, "forecast")))
     actual = (
         FC.last_closes(_stored(spark, root)).where(F.col("status") == "ok")
         .join(forecast.select("stock_symbol").distinct(), "stock_symbol", "left_semi")

@@ -195,29 +195,23 @@ ORDER_HISTORY_LOG_SQL = _COUNTING_EVENTS + "\nSELECT * FROM log\n"
 
 # Stored orders after applying their counting events; a missing value leaves a field unchanged.
 ORDER_STATE_SNAPSHOT_SQL = _COUNTING_EVENTS + """,
-last_event AS (
-  SELECT * FROM log QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_seq DESC) = 1
-), last_status AS (
-  SELECT * FROM log WHERE status IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_seq DESC) = 1
-), last_qty AS (
-  SELECT * FROM log WHERE status <> 'CANCELLED' AND filled_quantity IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_seq DESC) = 1
-), last_avg AS (
-  SELECT * FROM log WHERE status <> 'CANCELLED' AND filled_price_avg IS NOT NULL
+applied AS (
+  SELECT * FROM log WHERE status IS NOT NULL AND filled_quantity IS NOT NULL AND filled_price_avg IS NOT NULL
+), last_event AS (
+  SELECT * FROM applied QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_seq DESC) = 1
+), last_fill AS (
+  SELECT * FROM applied WHERE status <> 'CANCELLED'
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_seq DESC) = 1
 )
 SELECT o.order_id, o.user_id, o.stock_symbol, o.order_type, o.price, o.quantity,
-       coalesce(q.filled_quantity, o.filled_quantity) AS filled_quantity,
-       coalesce(a.filled_price_avg, o.filled_price_avg) AS filled_price_avg,
-       o.quantity - coalesce(q.filled_quantity, o.filled_quantity) AS remaining_quantity,
-       coalesce(s.status, o.status) AS status, o.created_timestamp,
+       coalesce(f.filled_quantity, o.filled_quantity) AS filled_quantity,
+       coalesce(f.filled_price_avg, o.filled_price_avg) AS filled_price_avg,
+       o.quantity - coalesce(f.filled_quantity, o.filled_quantity) AS remaining_quantity,
+       coalesce(l.status, o.status) AS status, o.created_timestamp,
        coalesce(l.event_ts, o.last_updated_timestamp) AS last_updated_timestamp
 FROM placed_orders o
 LEFT JOIN last_event l ON l.order_id = o.order_id
-LEFT JOIN last_status s ON s.order_id = o.order_id
-LEFT JOIN last_qty q ON q.order_id = o.order_id
-LEFT JOIN last_avg a ON a.order_id = o.order_id
+LEFT JOIN last_fill f ON f.order_id = o.order_id
 """
 
 _NORMALIZED = """

@@ -74,13 +74,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read table ``name`` under ``root`` as a file stream: every file in ``root`` named
-    ``<name>*.parquet`` is read once, oldest first, and new files become new micro-batches."""
-    reader = (
-        spark.readStream.schema(schema_of(name))
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("latestFirst", "false")
-    )
+    """Read table ``name`` under ``root`` as a file stream, each file once and oldest first.
+
+    The table is every file in ``root`` named ``<name>*.parquet``, and every file in folders of
+    such names, as Spark writes a table. New files become new micro-batches. A table that isn't
+    there is an error, as it is in a batch.
+    """
+    files = f"{root.rstrip('/')}/{name}*.parquet"
+    spark.read.schema(schema_of(name)).parquet(files)
+    reader = spark.readStream.schema(schema_of(name)).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root.rstrip("/"))
+    return reader.parquet(files)

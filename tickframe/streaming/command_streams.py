@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.joins import join_null_safe
 from tickframe.operators import matching as M
 from tickframe.streaming.state import BatchTables, run_batches
 from tickframe.streaming.trade_streams import publish_batch
@@ -27,9 +28,9 @@ def current_books(tables: BatchTables, symbols: DataFrame, before: int) -> DataF
     last = touched.groupBy("stock_symbol").agg(F.max("batch_id").alias("_last"))
     books = tables.read("books", M.BOOK_STATE, before=before)
     return (
-        books.join(last, "stock_symbol")
+        books.transform(join_null_safe, last, "stock_symbol")
         .where(F.col("batch_id") == F.col("_last"))
-        .join(symbols, "stock_symbol", "left_semi")
+        .transform(join_null_safe, symbols, "stock_symbol", "left_semi")
         .drop("batch_id", "_last")
     )
 
@@ -59,7 +60,7 @@ def run_order_matching(commands: DataFrame, folder: str, processing_time: str |
         if tables.due(batch_id):
             last = tables.read("book_symbols", "stock_symbol STRING", before=batch_id + 1).groupBy(
                 "stock_symbol").agg(F.max("batch_id").alias("_last"))
-            live = tables.read("books", M.BOOK_STATE, before=batch_id + 1).join(last, "stock_symbol").where(
+            live = tables.read("books", M.BOOK_STATE, before=batch_id + 1).transform(join_null_safe, last, "stock_symbol").where(
                 F.col("batch_id") == F.col("_last")).drop("_last")
             tables.compact("books", M.BOOK_STATE, batch_id, rows=live)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.functions.joins import join_null_safe
 from tickframe.functions.time import MICROS_PER_SECOND, shift_seconds, tumble_start
 from tickframe.operators.alerts import price_alerts
 from tickframe.operators.sequence import SeriesLayout, own_rows, running_max_before
@@ -70,7 +71,7 @@ def candle_handler(tables: BatchTables, width_seconds: int = 60, lateness_second
             F.max("matched_price").alias("high"), F.min("matched_price").alias("low"),
             F.sum("matched_quantity").cast("bigint").alias("volume"),
         )
-        prior = tables.latest("candles", CANDLE_STATE, keys, before=batch_id).join(fresh.select(*keys), keys, "left_semi")
+        prior = tables.latest("candles", CANDLE_STATE, keys, before=batch_id).transform(join_null_safe, fresh.select(*keys), keys, "left_semi")
         both = prior.select(
             *keys,
             F.when(F.col("open").isNotNull(), F.struct(F.col("open_ts").alias("t"), F.col("open").alias("p"))).alias("_o"),
@@ -110,25 +111,28 @@ def final_candles(tables: BatchTables) -> DataFrame:
 
 
 def run_volume_alert_stream(trades: DataFrame, folder: str, threshold: int = 1000, processing_time: str | None = None):
-    """Per symbol and minute volume totals kept in Spark's state store (update mode); every
-    total above ``threshold`` is upserted into the alert log and published. Late trades still
-    count: there is no watermark, as the alerts have no lateness limit."""
+    """Per symbol and minute volume totals; every total above ``threshold`` that changes is
+    upserted into the alert log and published. Of a trade's copies only the first delivered
+    counts. Late trades still count: the alerts have no lateness limit."""
     tables = BatchTables(trades.sparkSession, folder)
-    totals = (
-        trades.where(F.col("trade_id").isNotNull()).dropDuplicates(["trade_id"])
-        .where(F.col("trade_timestamp").isNotNull())
-        .groupBy(F.window("trade_timestamp", "1 minute").alias("w"), "stock_symbol")
-        .agg(F.sum("matched_quantity").cast("bigint").alias("total_volume"))
-    )
+    keys = ["stock_symbol", "window_start"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        alerts = batch.where(F.col("total_volume") > threshold).select(
-            "stock_symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_volume")
-        written = tables.write(alerts, "alerts", batch_id)
+        new = fresh_trades(batch, tables, batch_id).where(F.col("trade_timestamp").isNotNull())
+        added = new.withColumn("window_start", tumble_start(F.col("trade_timestamp"), 60)).groupBy(*keys).agg(
+            F.sum("matched_quantity").cast("bigint").alias("total_volume"))
+        before = join_null_safe(tables.latest("totals", VOLUME_STATE, keys, before=batch_id), added.select(*keys), keys, "left_semi")
+        totals = before.select(*keys, "total_volume").unionByName(added).groupBy(*keys).agg(
+            F.sum("total_volume").cast("bigint").alias("total_volume"))
+        totals = tables.write(totals.select(
+            *keys, shift_seconds(F.col("window_start"), 60).alias("window_end"), "total_volume"), "totals", batch_id)
+        written = tables.write(totals.where(F.col("total_volume") > threshold), "alerts", batch_id)
         publish_batch(tables, written, "stock_symbol", "volume_alerts", batch_id)
-        tables.compact("alerts", VOLUME_STATE, batch_id, ["stock_symbol", "window_start"])
+        tables.compact("trades", TRADES_STATE, batch_id)
+        tables.compact("totals", VOLUME_STATE, batch_id, keys)
+        tables.compact("alerts", VOLUME_STATE, batch_id, keys)
 
-    return run_batches(totals, handle, f"{folder}/checkpoint", processing_time, output_mode="update")
+    return run_batches(trades, handle, f"{folder}/checkpoint", processing_time)
 
 
 def final_volume_alerts(tables: BatchTables) -> DataFrame:
@@ -220,13 +224,13 @@ def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str |
         last_touch = meta.groupBy("stock_symbol").agg(F.max("batch_id").alias("_last"),
                                                       F.max_by("n_total", "batch_id").alias("n_total"))
         cache = (
-            tables.read("recent", RECENT_STATE, before=batch_id).join(last_touch, "stock_symbol")
+            tables.read("recent", RECENT_STATE, before=batch_id).transform(join_null_safe, last_touch, "stock_symbol")
             .where(F.col("batch_id") == F.col("_last")).drop("batch_id", "_last", "n_total")
-            .join(start.select("stock_symbol", "_start"), "stock_symbol").withColumn("_key", order)
+            .transform(join_null_safe, start.select("stock_symbol", "_start"), "stock_symbol").withColumn("_key", order)
         )
         before = cache.groupBy("stock_symbol").agg(F.count_if(F.col("_key") < F.col("_start")).alias("_n_before"))
         if tables.has("recent_meta"):
-            plan = start.join(last_touch.select("stock_symbol", "n_total"), "stock_symbol", "left").join(
+            plan = start.transform(join_null_safe, last_touch.select("stock_symbol", "n_total"), "stock_symbol", "left").transform(join_null_safe, 
                 before, "stock_symbol", "left")
             from_cache = F.col("n_total").isNull() | (F.col("n_total") <= keep) | (F.col("_n_before") >= halo)
             # One small row per touched symbol, written once so the branches below share it.
@@ -238,10 +242,10 @@ def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str |
             ok, late, any_late = start.select("stock_symbol"), None, False
 
         # Symbols whose earliest new trade falls inside their cache.
-        cached = cache.join(ok, "stock_symbol", "left_semi")
+        cached = cache.transform(join_null_safe, ok, "stock_symbol", "left_semi")
         lead_ok = newest(cached.where(F.col("_key") < F.col("_start")), halo)
         tail_ok = cached.where(F.col("_key") >= F.col("_start")).select(*_TRADE_FIELDS).unionByName(
-            new.join(ok, "stock_symbol", "left_semi").select(*_TRADE_FIELDS))
+            new.transform(join_null_safe, ok, "stock_symbol", "left_semi").select(*_TRADE_FIELDS))
         offsets = offsets_from(lead_ok)
         tail = tail_ok
         segment = tail.unionByName(lead_ok.select(*_TRADE_FIELDS))
@@ -249,16 +253,16 @@ def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str |
             # Symbols with a trade later than the cache reaches: read their full trade log.
             history = (
                 tables.read("trades", TRADES_STATE).where(F.col("batch_id") <= batch_id).drop("batch_id")
-                .join(late, "stock_symbol").withColumn("_key", order)
+                .transform(join_null_safe, late, "stock_symbol").withColumn("_key", order)
             )
-            emitted = tables.latest("rows", FEED_STATE_SUMS, ["seq"], before=batch_id).join(
+            emitted = tables.latest("rows", FEED_STATE_SUMS, ["seq"], before=batch_id).transform(join_null_safe, 
                 late.select("stock_symbol"), "stock_symbol", "left_semi").select("seq", "_cum_pq", "_cum_q")
             lead_late = newest(history.where(F.col("_key") < F.col("_start")), halo).join(emitted, "seq", "left")
             tail_late = history.where(F.col("_key") >= F.col("_start")).select(*_TRADE_FIELDS)
             offsets = offsets.unionByName(offsets_from(lead_late))
             tail = tail.unionByName(tail_late)
             segment = segment.unionByName(tail_late).unionByName(lead_late.select(*_TRADE_FIELDS))
-        frame = own_rows(indicator_frame(segment)).join(offsets, "stock_symbol", "left")
+        frame = own_rows(indicator_frame(segment)).transform(join_null_safe, offsets, "stock_symbol", "left")
         cum_pq = F.coalesce(F.col("_o_pq"), F.lit(0.0)) + F.col("_cum_pq")
         cum_q = F.coalesce(F.col("_o_q"), F.lit(0)) + F.col("_cum_q")
         rows = (
@@ -277,13 +281,13 @@ def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str |
         pieces = kept_before.unionByName(recomputed)
         if any_late:
             pieces = pieces.unionByName(
-                tables.latest("rows", FEED_STATE_SUMS, ["seq"], before=batch_id).join(late, "stock_symbol")
+                tables.latest("rows", FEED_STATE_SUMS, ["seq"], before=batch_id).transform(join_null_safe, late, "stock_symbol")
                 .withColumn("_key", order).where(F.col("_key") < F.col("_start"))
                 .select("stock_symbol", "seq", "trade_timestamp", F.col("price").alias("matched_price"),
                         F.col("quantity").alias("matched_quantity"), "_cum_pq", "_cum_q"))
         recent = newest(pieces.withColumn("_key", order), keep)
         tables.write(recent.drop("_key"), "recent", batch_id)
-        counts = start.join(last_touch.select("stock_symbol", "n_total"), "stock_symbol", "left").select(
+        counts = start.transform(join_null_safe, last_touch.select("stock_symbol", "n_total"), "stock_symbol", "left").select(
             "stock_symbol", (F.coalesce("n_total", F.lit(0)) + F.col("_n_new")).alias("n_total"))
         tables.write(counts, "recent_meta", batch_id)
         tables.compact("trades", TRADES_STATE, batch_id)
@@ -292,7 +296,7 @@ def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str |
         if tables.due(batch_id):
             touch = tables.read("recent_meta", RECENT_META, before=batch_id + 1).groupBy("stock_symbol").agg(
                 F.max("batch_id").alias("_last"))
-            live = tables.read("recent", RECENT_STATE, before=batch_id + 1).join(touch, "stock_symbol").where(
+            live = tables.read("recent", RECENT_STATE, before=batch_id + 1).transform(join_null_safe, touch, "stock_symbol").where(
                 F.col("batch_id") == F.col("_last")).drop("_last")
             tables.compact("recent", RECENT_STATE, batch_id, rows=live)
 

@@ -87,10 +87,13 @@ def entities(text: str) -> list[tuple[str, int, int]]:
 def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, str]]:
     """For each entity and word near it: the entity's value, the word and the words around."""
     found = []
+    plain = text
+    for _, start, stop in spans:  # parts of one entity don't count as words near another
+        plain = plain[:start] + " " * (stop - start) + plain[stop:]
     for kind, start, stop in spans:
         value = text[start:stop].lower() if kind == "email" else _NOT_DIGITS.sub("", text[start:stop])
-        before = [w for w in _TERM.findall(text[max(0, start - 200) : start].lower())][-NEAR:]
-        after = _TERM.findall(text[stop : stop + 200].lower())[:NEAR]
+        before = _TERM.findall(plain[max(0, start - 200) : start].lower())[-NEAR:]
+        after = _TERM.findall(plain[stop : stop + 200].lower())[:NEAR]
         around = " ".join([*before, "", *after])
         found += [(f"{kind}:{value}", term, around) for term in {*before, *after}]
     return found

@@ -8,6 +8,7 @@ next, so words are searched one by one, each distinct word once in a task.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -88,10 +89,16 @@ def _chunks(texts) -> Words:
     return Words(start, np.append(start[1:], len(data)) if len(start) else start, np.searchsorted(start, texts.offsets))
 
 
+@functools.lru_cache(maxsize=1)
+def _vocabulary(model_file: str) -> tuple[Vocabulary, WordIds]:
+    """A vocabulary and the words cut by it, shared by all tasks of a Python worker."""
+    vocabulary = Vocabulary(model_file)
+    return vocabulary, WordIds(lambda words: [vocabulary.encode(word) for word in words])
+
+
 def _encoded(model_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(model_file)
-        known = WordIds(lambda words: [vocabulary.encode(word) for word in words])
+        _, known = _vocabulary(model_file)
         for batch in batches:
             for texts in slices(batch.column("marked")):
                 found = _chunks(texts)
@@ -106,7 +113,7 @@ def _encoded(model_file: str):
 
 def _decoded(model_file: str, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Vocabulary(model_file).bytes_of
+        pieces = _vocabulary(model_file)[0].bytes_of
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
         flat = np.frombuffer(b"".join(pieces), np.uint8)
         for batch in batches:

@@ -8,6 +8,7 @@ the blocks, and each block names it by its hash.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import zlib
@@ -35,15 +36,17 @@ _BLOCK = (
 )
 
 
-def _ids(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
-    """Each document's id and its token ids with the end id."""
+@functools.lru_cache(maxsize=1)
+def _known_words(tokenizer_file: str) -> WordIds:
+    """Word ids that all tasks of a Python worker share."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    return WordIds(lambda distinct: [x.ids for x in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)])
 
-    def encode(distinct: list[str]) -> list[list[int]]:
-        return [x.ids for x in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
 
-    known = WordIds(encode)
+def _ids(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
+    """Each document's id and its token ids with the end id."""
+    known = _known_words(tokenizer_file)
     end = np.array([end_id], "<u4")
     for batch in batches:
         names = batch.column("doc_id").to_pylist()

@@ -1,4 +1,4 @@
-"""Ids of words, worked out once for each distinct word that a task meets."""
+"""Ids of words, worked out once for each distinct word that a Python worker meets."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ import numpy as np
 
 from tickframe.llm.arrays import gathered
 
-#: Distinct words a task remembers; beyond that it starts afresh, which costs time only.
-MOST_WORDS = 1 << 20
+#: Distinct words a worker remembers, about 40 bytes each; beyond that it starts afresh, which
+#: costs time only.
+MOST_WORDS = 1 << 22
 
 
 class WordIds:

@@ -118,7 +118,8 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCS).distinct()
-    sample = docs.join(chosen, "doc_id").coalesce(1).mapInArrow(_trained(tokenizer_file, end_id), "hash string, bytes binary")
+    # Only the sample meets in one task; the documents are read by as many as ever.
+    sample = docs.join(chosen, "doc_id").repartition(1).mapInArrow(_trained(tokenizer_file, end_id), "hash string, bytes binary")
     sample.write.parquet(f"{path}/dictionary")
     made = docs.sparkSession.read.parquet(f"{path}/dictionary").first()
     ordered = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id")

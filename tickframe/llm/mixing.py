@@ -114,7 +114,11 @@ def drawn_blocks(sources: DataFrame, block_words: int = 64, shard_blocks: int =
     runs = counts.unionByName(last).withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     runs = runs.join(sources, "number").withColumn("stop", F.least(F.col("first") + F.col("n"), F.col("quota")))
     slot = F.explode(F.sequence(F.col("first"), F.col("stop") - 1)).alias("slot")
-    picked = runs.where("first < stop").select("shard", "number", "n_blocks", slot)
+    # A run is one short row that stands for thousands of slots: without a fixed number of partitions
+    # Spark would judge them by their size and put all in one.
+    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = runs.where("first < stop").repartition(partitions, "shard", "number")
+    picked = runs.select("shard", "number", "n_blocks", slot)
     return picked.select(
         "shard", "number", F.floor(F.col("slot") / F.col("n_blocks")).alias("turn"),
         _permuted(F.col("slot") % F.col("n_blocks"), F.col("n_blocks"), F.col("number"), F.lit(seed)).alias("block"),

@@ -23,6 +23,8 @@ from tickframe.llm.arrays import Words, gathered, hashes, slices
 from tickframe.llm.word_ids import WordIds
 
 _SPACE = "▁"
+#: Texts decoded at a time, which bounds the memory that their bytes take.
+_DECODED_ROWS = 256
 
 
 class Vocabulary:
@@ -119,10 +121,12 @@ def _decoded(model_file: str, column: str):
         for batch in batches:
             lists = batch.column(column).fill_null([])
             cut = lists.offsets.to_numpy()
-            ids = lists.values.to_numpy()[cut[0] : cut[-1]]
-            data, ends = gathered(flat, bounds, ids)
-            data, ends = data.tobytes(), ends[cut - cut[0]]
-            texts = [data[a:b].decode(errors="replace")[1:] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            ids, texts = lists.values.to_numpy(), []
+            for row in range(0, len(lists), _DECODED_ROWS):
+                own = cut[row : row + _DECODED_ROWS + 1]
+                data, ends = gathered(flat, bounds, ids[own[0] : own[-1]])
+                data, ends = data.tobytes(), ends[own - own[0]]
+                texts += [data[a:b].decode(errors="replace")[1:] for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return run

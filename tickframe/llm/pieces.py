@@ -41,16 +41,15 @@ class Vocabulary:
         scores = [model.get_score(i) for i in range(size)]
         ranked = all(score == int(score) for score in scores)
         self.automaton = ahocorasick.Automaton()
-        self.byte_ids, self.bytes_of = np.zeros(256, np.int32), [b""] * size
+        self.byte_ids = np.zeros(256, np.int32)
         worst = 0.0
         for i in range(size):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                self.byte_ids[int(piece[3:5], 16)], self.bytes_of[i] = i, bytes([int(piece[3:5], 16)])
+                self.byte_ids[int(piece[3:5], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 score = -math.log(2 - scores[i]) if ranked else scores[i]
                 worst = min(worst, score)
-                self.bytes_of[i] = piece.replace(_SPACE, " ").encode()
                 self.automaton.add_word(piece, (len(piece), i, score))
         self.automaton.make_automaton()
         self.byte_score = worst - 10
@@ -80,6 +79,18 @@ class Vocabulary:
         return ids[::-1]
 
 
+def piece_bytes(model_file: str) -> list[bytes]:
+    """What each id stands for in a text; ids that mark something else stand for nothing."""
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    found = []
+    for i in range(model.vocab_size()):
+        piece = model.id_to_piece(i)
+        marks = model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+        text = bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace(_SPACE, " ").encode()
+        found.append(b"" if marks else text)
+    return found
+
+
 def _chunks(texts) -> Words:
     """Cut texts before runs of spaces and around line ends, so that every byte is in one chunk."""
     data = texts.data
@@ -92,15 +103,15 @@ def _chunks(texts) -> Words:
 
 
 @functools.lru_cache(maxsize=1)
-def _vocabulary(model_file: str) -> tuple[Vocabulary, WordIds]:
-    """A vocabulary and the words cut by it, shared by all tasks of a Python worker."""
+def _known_words(model_file: str) -> WordIds:
+    """Words cut into pieces, shared by all tasks of a Python worker."""
     vocabulary = Vocabulary(model_file)
-    return vocabulary, WordIds(lambda words: [vocabulary.encode(word) for word in words])
+    return WordIds(lambda words: [vocabulary.encode(word) for word in words])
 
 
 def _encoded(model_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, known = _vocabulary(model_file)
+        known = _known_words(model_file)
         for batch in batches:
             for texts in slices(batch.column("marked")):
                 found = _chunks(texts)
@@ -115,7 +126,7 @@ def _encoded(model_file: str):
 
 def _decoded(model_file: str, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _vocabulary(model_file)[0].bytes_of
+        pieces = piece_bytes(model_file)
         bounds = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
         flat = np.frombuffer(b"".join(pieces), np.uint8)
         for batch in batches:

@@ -12,6 +12,7 @@ from tickframe.operators.trades import distinct_trades
 from tickframe.session import new_folder, use_utc
 from tickframe.sources.tables import read_stream, read_table
 from tickframe.streaming import command_streams as CS
+from tickframe.streaming import lifecycle_streams as LS
 from tickframe.streaming import order_streams as OS
 from tickframe.streaming import trade_streams as TS
 from tickframe.streaming.state import BatchTables
@@ -83,6 +84,17 @@ def order_matching_stream_job(spark: SparkSession, root: str, folder: str | None
     return CS.final_trades(BatchTables(spark, folder))
 
 
+def order_lifecycle_job(spark: SparkSession, root: str, folder: str | None = None,
+                        kafka_servers: str | None = None) -> DataFrame:
+    """Carry order requests from entry through matching to stored orders; every placed order as it ends."""
+    use_utc(spark)
+    folder = folder or new_folder(spark, "order_lifecycle")
+    accounts, instruments = read_table(spark, root, "accounts"), read_table(spark, root, "instruments")
+    LS.run_order_lifecycle(read_stream(spark, root, "command_log"), accounts, instruments, folder,
+                           kafka_servers=kafka_servers)
+    return LS.final_lifecycle_orders(BatchTables(spark, folder))
+
+
 # Which 5-second push each distinct trade goes out in.
 TRADE_RELAY_BATCHES_SQL = """
 WITH t AS (

@@ -35,34 +35,41 @@ def current_books(tables: BatchTables, symbols: DataFrame, before: int) -> DataF
     )
 
 
-def run_order_matching(commands: DataFrame, folder: str, processing_time: str | None = None):
+def match_batch(tables: BatchTables, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Match a batch of commands against the saved books; writes and returns the tagged outputs."""
+    copies = tables.read("seen_copies", COPY_STATE, before=batch_id).drop("batch_id")
+    news = tables.read("seen_new", "order_id STRING, seq BIGINT", before=batch_id).drop("batch_id")
+    reasons = tables.write(M.command_reasons(batch, copies, news), "reasons", batch_id)
+    tables.write(reasons.where(F.col("reason").isNotNull()).select("seq", "order_id", "action", "reason"),
+                 "ignored", batch_id)
+    tables.write(batch.select(*M.CONTENT, "seq"), "seen_copies", batch_id)
+    tables.write(reasons.where(F.col("action") == "NEW").select("order_id", "seq"), "seen_new", batch_id)
+    accepted = reasons.where(F.col("reason").isNull())
+    symbols = accepted.select(F.col("symbol").alias("stock_symbol")).distinct()
+    tagged = tables.write(M.match_commands(accepted, current_books(tables, symbols, batch_id)), "matched", batch_id)
+    tables.write(M.saved_book(tagged), "books", batch_id)
+    tables.write(symbols, "book_symbols", batch_id)
+    tables.write(M.trades_of(tagged), "trades", batch_id)
+    tables.write(M.events_of(tagged), "order_events", batch_id)
+    tables.compact("seen_copies", COPY_STATE, batch_id)
+    tables.compact("seen_new", "order_id STRING, seq BIGINT", batch_id)
+    tables.compact("book_symbols", "stock_symbol STRING", batch_id, ["stock_symbol"])
+    if tables.due(batch_id):
+        last = tables.read("book_symbols", "stock_symbol STRING", before=batch_id + 1).groupBy(
+            "stock_symbol").agg(F.max("batch_id").alias("_last"))
+        live = tables.read("books", M.BOOK_STATE, before=batch_id + 1).transform(join_null_safe, last, "stock_symbol").where(
+            F.col("batch_id") == F.col("_last")).drop("_last")
+        tables.compact("books", M.BOOK_STATE, batch_id, rows=live)
+    return tagged
+
+
+def run_order_matching(commands: DataFrame, folder: str, processing_time: str | None = None,
+                       kafka_servers: str | None = None):
     tables = BatchTables(commands.sparkSession, folder)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        copies = tables.read("seen_copies", COPY_STATE, before=batch_id).drop("batch_id")
-        news = tables.read("seen_new", "order_id STRING, seq BIGINT", before=batch_id).drop("batch_id")
-        reasons = tables.write(M.command_reasons(batch, copies, news), "reasons", batch_id)
-        tables.write(reasons.where(F.col("reason").isNotNull()).select("seq", "order_id", "action", "reason"),
-                     "ignored", batch_id)
-        tables.write(batch.select(*M.CONTENT, "seq"), "seen_copies", batch_id)
-        tables.write(reasons.where(F.col("action") == "NEW").select("order_id", "seq"), "seen_new", batch_id)
-        accepted = reasons.where(F.col("reason").isNull())
-        symbols = accepted.select(F.col("symbol").alias("stock_symbol")).distinct()
-        tagged = tables.write(M.match_commands(accepted, current_books(tables, symbols, batch_id)), "matched", batch_id)
-        tables.write(M.saved_book(tagged), "books", batch_id)
-        tables.write(symbols, "book_symbols", batch_id)
-        trades = tables.write(M.trades_of(tagged), "trades", batch_id)
-        tables.write(M.events_of(tagged), "order_events", batch_id)
-        publish_batch(tables, trades, "stock_symbol", "trades", batch_id)
-        tables.compact("seen_copies", COPY_STATE, batch_id)
-        tables.compact("seen_new", "order_id STRING, seq BIGINT", batch_id)
-        tables.compact("book_symbols", "stock_symbol STRING", batch_id, ["stock_symbol"])
-        if tables.due(batch_id):
-            last = tables.read("book_symbols", "stock_symbol STRING", before=batch_id + 1).groupBy(
-                "stock_symbol").agg(F.max("batch_id").alias("_last"))
-            live = tables.read("books", M.BOOK_STATE, before=batch_id + 1).transform(join_null_safe, last, "stock_symbol").where(
-                F.col("batch_id") == F.col("_last")).drop("_last")
-            tables.compact("books", M.BOOK_STATE, batch_id, rows=live)
+        tagged = match_batch(tables, batch, batch_id)
+        publish_batch(tables, M.trades_of(tagged), "stock_symbol", "trades", batch_id, kafka_servers)
 
     return run_batches(commands, handle, f"{folder}/checkpoint", processing_time)
 

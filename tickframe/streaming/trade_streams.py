@@ -15,7 +15,7 @@ from tickframe.operators.alerts import price_alerts
 from tickframe.operators.sequence import SeriesLayout, own_rows, running_max_before
 from tickframe.operators.trades import distinct_trades
 from tickframe.plans.indicator_jobs import FEED_COLUMNS, indicator_frame
-from tickframe.sources.sinks import as_messages
+from tickframe.sources.sinks import as_messages, publish_json
 from tickframe.streaming.state import BatchTables, run_batches
 
 TRADE_COLUMNS = ("received_at", "stock_symbol", "matched_price", "matched_quantity", "trade_timestamp")
@@ -32,9 +32,15 @@ FEED_STATE = ("stock_symbol STRING, seq BIGINT, trade_timestamp TIMESTAMP, price
 FEED_STATE_SUMS = FEED_STATE + ", _cum_pq DOUBLE, _cum_q BIGINT"
 
 
-def publish_batch(tables: BatchTables, df: DataFrame, key: str, topic: str, batch_id: int) -> None:
-    """Publish a batch's rows as JSON keyed by ``key``; a re-run batch rewrites the same file."""
+def publish_batch(tables: BatchTables, df: DataFrame, key: str, topic: str, batch_id: int,
+                  kafka_servers: str | None = None) -> None:
+    """Publish a batch's rows as JSON keyed by ``key``; a re-run batch rewrites the same file.
+
+    With ``kafka_servers`` they also go to that broker's topic, where a re-run batch repeats them.
+    """
     tables.write(as_messages(df, key), f"published/{topic}", batch_id)
+    if kafka_servers:
+        publish_json(df, key, topic, kafka_servers)
 
 
 def fresh_trades(batch: DataFrame, tables: BatchTables, batch_id: int) -> DataFrame:

@@ -23,8 +23,10 @@ from tickframe.llm.arrays import Words, gathered, hashes, slices
 from tickframe.llm.word_ids import WordIds
 
 _SPACE = "▁"
-#: Texts decoded at a time, which bounds the memory that their bytes take.
+#: Texts decoded and passed on at a time, which bounds the memory that their bytes take.
 _DECODED_ROWS = 256
+#: Distinct words that a worker remembers; they are cheap to cut anew, so few are kept.
+_KNOWN_WORDS = 1 << 19
 
 
 class Vocabulary:
@@ -106,7 +108,7 @@ def _chunks(texts) -> Words:
 def _known_words(model_file: str) -> WordIds:
     """Words cut into pieces, shared by all tasks of a Python worker."""
     vocabulary = Vocabulary(model_file)
-    return WordIds(lambda words: [vocabulary.encode(word) for word in words])
+    return WordIds(lambda words: [vocabulary.encode(word) for word in words], _KNOWN_WORDS)
 
 
 def _encoded(model_file: str):
@@ -132,13 +134,14 @@ def _decoded(model_file: str, column: str):
         for batch in batches:
             lists = batch.column(column).fill_null([])
             cut = lists.offsets.to_numpy()
-            ids, texts = lists.values.to_numpy(), []
+            ids = lists.values.to_numpy()
             for row in range(0, len(lists), _DECODED_ROWS):
                 own = cut[row : row + _DECODED_ROWS + 1]
                 data, ends = gathered(flat, bounds, ids[own[0] : own[-1]])
                 data, ends = data.tobytes(), ends[own - own[0]]
-                texts += [data[a:b].decode(errors="replace")[1:] for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+                texts = [data[a:b].decode(errors="replace")[1:] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                rest = batch.slice(row, _DECODED_ROWS)
+                yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(texts, pa.string())], [*rest.schema.names, "decoded"])
 
     return run
 

@@ -16,8 +16,8 @@ MOST_WORDS = 1 << 22
 class WordIds:
     """Turns runs of bytes into ids with ``encode``, a function from distinct words to their ids."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most_words: int = MOST_WORDS) -> None:
+        self.encode, self.most_words = encode, most_words
         self._clear()
 
     def _clear(self) -> None:
@@ -35,7 +35,7 @@ class WordIds:
         inside = at < len(self.known)
         new[inside] = self.known[at[inside]] != distinct[inside]
         if new.any():
-            if len(self.known) + new.sum() > MOST_WORDS and len(self.known):
+            if len(self.known) + new.sum() > self.most_words and len(self.known):
                 self._clear()
                 return self.of(data, start, end, hashed)
             words = [data[start[i] : end[i]].tobytes().decode() for i in first[new]]

@@ -45,8 +45,8 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each text, with the text as it decodes from them."""
     model = jobs.tokenizer_file(jobs.PIECE_MODEL)
-    ids = pieces.encoded(docs.select("doc_id", "lang", "source", "text"), model)
-    return pieces.decoded(ids, model).withColumnRenamed("decoded", "text")
+    texts = docs.select("doc_id", "lang", "source", "text")
+    return pieces.encoded_and_decoded(texts, model).withColumnRenamed("decoded", "text")
 
 
 STAGES = [

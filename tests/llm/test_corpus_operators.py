@@ -210,6 +210,7 @@ def test_piece_ids_are_the_best_and_decode_exactly(docs, empty):
     model = jobs.tokenizer_file(jobs.PIECE_MODEL)
     rows = pieces.decoded(pieces.encoded(docs, model), model).collect()
     assert {r.doc_id: r.decoded for r in rows} == {i: text or "" for i, text in enumerate(texts())}
+    assert sorted(pieces.encoded_and_decoded(docs, model).collect()) == sorted(rows)
     vocabulary = pieces.Vocabulary(model)
     score = {piece: value for _, piece, value in vocabulary.automaton.values()}
     for word in (" understanding", " internationalisation", "  xx", " Straße"):

@@ -91,8 +91,8 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """Each document's SentencePiece ids, and the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL)
-    ids = pieces.encoded(documents(spark, root).select("doc_id", "text"), model)
-    return pieces.decoded(ids, model).withColumn("n_pieces", F.size("piece_ids"))
+    texts = documents(spark, root).select("doc_id", "text")
+    return pieces.encoded_and_decoded(texts, model).withColumn("n_pieces", F.size("piece_ids"))
 
 
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:

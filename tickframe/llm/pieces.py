@@ -146,6 +146,13 @@ def _decoded(model_file: str, column: str):
     return run
 
 
+def _marked(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``marked``, the text as it is encoded, in place of ``text`` and columns to be made anew."""
+    rest = [F.col(c) for c in docs.columns if c not in ("text", "piece_ids", "marked")]
+    # As its authors define the format, a space goes before the text.
+    return docs.select(*rest, F.concat(F.lit(" "), F.coalesce("text", F.lit(""))).alias("marked"))
+
+
 def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``piece_ids``, the SentencePiece ids of ``text``, in place of ``text``.
 
@@ -153,9 +160,7 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     lone space, which every text starts with, so that all rows decode; a null text reads back as
     empty. A column ``piece_ids`` that ``docs`` has is replaced.
     """
-    rest = [F.col(c) for c in docs.columns if c not in ("text", "piece_ids", "marked")]
-    # As its authors define the format, a space goes before the text.
-    marked = docs.select(*rest, F.concat(F.lit(" "), F.coalesce("text", F.lit(""))).alias("marked"))
+    marked = _marked(docs)
     schema = marked.drop("marked").withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
     return marked.mapInArrow(_encoded(model_file), schema)
 
@@ -164,3 +169,16 @@ def decoded(ids: DataFrame, model_file: str, column: str = "piece_ids") -> DataF
     """``ids`` with ``decoded``, the text that the ids in ``column`` stand for; null ids give an empty text."""
     ids = ids.drop("decoded")
     return ids.mapInArrow(_decoded(model_file, column), ids.withColumn("decoded", F.lit("").cast("string")).schema)
+
+
+def encoded_and_decoded(docs: DataFrame, model_file: str) -> DataFrame:
+    """What ``decoded`` gives for ``encoded`` texts, in one pass.
+
+    A task then needs one Python worker rather than two at a time, and ids do not travel
+    between them.
+    """
+    marked = _marked(docs.drop("decoded"))
+    ids, text = F.lit(None).cast("array<int>"), F.lit("").cast("string")
+    schema = marked.drop("marked").withColumn("piece_ids", ids).withColumn("decoded", text).schema
+    encode, decode = _encoded(model_file), _decoded(model_file, "piece_ids")
+    return marked.mapInArrow(lambda batches: decode(encode(batches)), schema)

@@ -172,6 +172,7 @@ def test_ledger_measures_and_policies(docs, empty):
         lines = [line for line in (text or "").split("\n") if WORD.search(line)]
         assert (rows[i].n_words, rows[i].n_repeat_words, rows[i].n_dup_lines) == (
             len(words), len(covered), len(lines) - len(set(lines)))
+        assert rows[i].n_stutters == sum(a == b for a, b in zip(words, words[1:]))
         assert rows[i].base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
     assert {r.doc_id for r in quality_rules.accepted(docs).collect()} == {i for i, r in rows.items() if r.kept}
     found = {r.rule: r for r in quality_rules.ablation(quality_rules.ledger(docs), 1).collect()}

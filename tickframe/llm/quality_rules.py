@@ -22,12 +22,16 @@ RULES = {
     "shouting": "10 * n_upper > 7 * n_letters",
     "long_words": "word_chars > 20 * n_words",
     "few_letters": "2 * n_letters < word_chars",
+    "stuttering": "5 * n_stutters > n_words",
 }
 
 #: Versions of the policy: the rules that reject a document.
 POLICIES = {
     1: ("few_words", "repeated_words"),
-    2: tuple(RULES),
+    2: (
+        "few_words", "repeated_words", "many_symbols", "repeated_lines", "shouting", "long_words", "few_letters",
+    ),
+    3: tuple(RULES),
 }
 
 _WHITE = " \t\n\x0b\f\r"
@@ -60,9 +64,10 @@ def ledger(docs: DataFrame) -> DataFrame:
 
     The ledger is stored when it is made, so that policies read a few numbers for each text and
     never measure one again. Takes ``doc_id`` and ``text`` and returns one row per row, repeated
-    rows included, with ``text_key``, a hash of the text; a null text counts as empty. Words are runs of characters other than space and the control
-    characters 9 to 13. A line counts if it has a word, and repeats if it equals an earlier
-    one. A word repeats if it lies in a window of five words that the text holds twice or more.
+    rows included, with ``text_key``, a hash of the text; a null text counts as empty. Words are
+    runs of characters other than space and the control characters 9 to 13. A line counts if it
+    has a word, and repeats if it equals an earlier one. A word repeats if it lies in a window of
+    five words that the text holds twice or more, and stutters if it equals the word before it.
     """
     text = F.coalesce("text", F.lit(""))
     measured = docs.select("doc_id", text.alias("text")).select(
@@ -82,6 +87,7 @@ def ledger(docs: DataFrame) -> DataFrame:
         n.cast("long").alias("n_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        F.size(F.filter("words", lambda word, i: word == F.get("words", i - 1))).cast("long").alias("n_stutters"),
         F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, _WINDOW))).alias("windows"),
     )
     # Only texts that repeat a window at all are worth sorting; equal windows are then neighbours.
@@ -92,7 +98,8 @@ def ledger(docs: DataFrame) -> DataFrame:
         "ordered", lambda w, k: (w.h == F.get("ordered", k - 1).h) | (w.h == F.get("ordered", k + 1).h)
     )
     measured = measured.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_letters", "n_upper", "n_lines", "n_dup_lines", "text_key",
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_letters", "n_upper", "n_lines", "n_dup_lines",
+        "n_stutters", "text_key",
         F.coalesce(_covered(F.array_sort(again.i)), F.lit(0)).cast("long").alias("n_repeat_words"),
     )
     failed = sum(F.when(F.expr(rule), 1 << bit).otherwise(0) for bit, rule in enumerate(RULES.values()))
@@ -125,12 +132,12 @@ def ablation(ledger_rows: DataFrame, policy: int) -> DataFrame:
     )
 
 
-def judged(docs: DataFrame, policy: int = 2) -> DataFrame:
+def judged(docs: DataFrame, policy: int = 3) -> DataFrame:
     """The ledger with ``base_failed`` (version 1 rejects) and ``kept`` (``policy`` and version 1 accept)."""
     return ledger(docs).withColumn("base_failed", ~passes(1)).withColumn("kept", passes(1) & passes(policy))
 
 
-def accepted(docs: DataFrame, policy: int = 2) -> DataFrame:
+def accepted(docs: DataFrame, policy: int = 3) -> DataFrame:
     """The rows of ``docs`` that version 1 and ``policy`` both accept, with all their columns."""
     rejected = ledger(docs).where(~(passes(1) & passes(policy))).select(F.col("doc_id").alias("id"), "text_key")
     key = F.xxhash64(F.coalesce("text", F.lit("")))

@@ -166,6 +166,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
         .agg(F.collect_set("term").alias("terms"))
     )
+    # Once stored, their size is known: few of them are broadcast, and no text is shuffled.
+    terms = saved(terms, "personal-data")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     marked = docs.join(terms, same).select("doc_id", "text_key", "text", "terms")
     marked = marked.mapInArrow(_marked, f"doc_id {kept}, text_key long, terms {_SPAN}").distinct()

@@ -197,6 +197,25 @@ def test_repeated_passages_stay_once(docs, empty):
     assert repeated_lines.without_repeated_lines(empty).count() == 0
 
 
+def test_repeated_passages_go_from_within_lines(spark):
+    passage = "Ka le mi no. Pu ra so te! (Vu wa xo yi.) Za be ci do?"
+    rows = [
+        f"First one. {passage} Then more.",
+        f"Another start. {passage} Another end.\nNext line.",
+        "Half of it. Ka le mi no.\nPu ra so te!\n\n(Vu wa xo yi.) The rest.",
+        f"Alone\n{passage}",
+        "甲乙。丙丁。戊己。庚辛。",
+        "壬癸。丙丁。戊己。庚辛。子丑",
+        "Ka le mi no. Pu ra so te! Not the third.",
+    ]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in repeated_lines.without_repeated_lines(table).collect()}
+    assert got == {
+        0: (rows[0], 0), 1: ("Another start. Another end.\nNext line.", 4), 2: ("Half of it. \nThe rest.", 3),
+        3: ("Alone", 4), 4: (rows[4], 0), 5: ("壬癸。子丑", 3), 6: (rows[6], 0),
+    }
+
+
 def best_score(vocabulary, word):
     """The best sum of scores over all ways to cut a word into pieces, by trying them all."""
     shown, best = word.replace(" ", "▁"), [0.0]

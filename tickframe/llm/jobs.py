@@ -104,5 +104,5 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
-    """All documents, without passages of three lines or more that stand earlier in the corpus."""
+    """All documents, without passages of three lines or sentences or more that stand earlier in the corpus."""
     return repeated_lines.without_repeated_lines(documents(spark, root))

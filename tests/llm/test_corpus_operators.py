@@ -163,6 +163,21 @@ def test_trees_and_language_models_tell_good_from_bad(spark, empty):
     assert quality_trees.quality_scores(table, none).agg(F.avg("score")).first()[0] == 0.5
 
 
+def test_language_models_know_phrases(spark):
+    # Made-up texts: both kinds have the same words and letters, and differ in the order of words.
+    r, rows = random.Random(5), []
+    for i in range(400):
+        pairs = [r.sample(range(0, 400, 2), 1)[0] for _ in range(40)]
+        rows.append((i, " ".join(f"{WORDS[k]} {WORDS[k + 1]}" if i % 2 else f"{WORDS[k + 1]} {WORDS[k]}" for k in pairs)))
+    table = spark.createDataFrame([*rows, (None, "w1 w2"), (7, rows[7][1])], "doc_id long, text string")
+    known = table.where("doc_id % 2 = 1 AND doc_id % 5 > 0").select("doc_id")
+    got = language_models.scored_texts(table, known).collect()
+    scores = {r.doc_id: r.score for r in got}
+    assert len(got) == 402 and all(r.n_tokens == 80 for r in got if r.doc_id is not None)
+    held_out = range(0, 400, 5)
+    assert max(scores[i] for i in held_out if i % 2) < min(scores[i] for i in held_out if i % 2 == 0)
+
+
 def test_ledger_measures_and_policies(docs, empty):
     rows = {r.doc_id: r for r in quality_rules.judged(docs).collect()}
     for i, text in enumerate(texts()):

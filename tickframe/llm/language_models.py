@@ -2,9 +2,11 @@
 
 One model is trained on texts of the wanted kind and one on the rest. A text that the first
 finds easier to predict than the second resembles the wanted kind, whatever its language or
-topic. Both are n-gram models over bytes, A-Z in lower case: their common vocabulary is complete,
-so no token is unknown to either, and has a fixed size, so that a task can hold both models
-however large the corpus is that they were counted on.
+topic. Both models hold rates of words and of pairs of neighbouring words over one vocabulary,
+which is that of the whole corpus and grows with it. So their counts are held by no single task:
+words and pairs are dealt into buckets by hash, with the texts they stand in, and each bucket
+counts its own and adds up what they cost each text. Only those that stand in very many texts
+are counted beforehand, since each would fill a bucket; their number is bounded.
 """
 
 from __future__ import annotations
@@ -13,80 +15,140 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.arrays import slices
+from tickframe.llm.arrays import Texts, hashes, shingles, slices, words
 from tickframe.llm.tables import saved
 
-#: How much each order counts in a prediction: a byte after two, after one, and by itself. The
-#: rest is spread evenly, so that no byte is impossible.
-WEIGHTS = (0.7, 0.2, 0.09)
-_EVEN = (1 - sum(WEIGHTS)) / 256
-_FOLD = np.arange(256, dtype=np.uint32)
-_FOLD[65:91] += 32
-
-
-def _trigrams(texts) -> np.ndarray:
-    """For each byte its number among all runs of three; two line ends go before every text."""
-    data = _FOLD[texts.data]
-    one = np.concatenate([[10], data[:-1]]).astype(np.uint32) if len(data) else data
-    two = np.concatenate([[10], one[:-1]]).astype(np.uint32) if len(data) else data
-    starts = texts.offsets[:-1][np.diff(texts.offsets) > 0]
-    one[starts] = two[starts] = 10
-    second = starts + 1
-    two[second[second < len(data)]] = 10
-    return (two << 16) | (one << 8) | data
-
-
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Trigram counts of a partition; odd keys are those of the target."""
-    keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+#: What stands in a hundredth of so many texts is taken to be common. This decides only where a
+#: word or pair is counted, not its count.
+SAMPLE_TEXTS = 2000
+#: Entries of a bucket, one for each text that a word or pair stands in. With 40 bits of hash
+#: beside the bucket's number, a few in a million share their counts with another.
+BUCKET_ENTRIES = 3_000_000
+
+
+def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's different words and pairs as ``row, gram, n``, and the texts' words."""
+    found = words(texts)
+    single = hashes(texts, found)
+    pairs, bounds = shingles(single, found.rows, 2)
+    row = np.concatenate([np.repeat(np.arange(len(texts)), np.diff(x)) for x in (found.rows, bounds)])
+    gram = np.concatenate([single, pairs])
+    order = np.lexsort((gram, row))
+    row, gram = row[order], gram[order]
+    new = np.flatnonzero(np.concatenate([np.ones(min(len(row), 1), bool), (np.diff(row) > 0) | (gram[1:] != gram[:-1])]))
+    return row[new], gram[new], np.diff(np.append(new, len(row))), np.diff(found.rows)
+
+
+def _found(common: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """The place of each gram in ``common``, or the length of that."""
+    at = np.searchsorted(common, gram)
+    at[np.append(common, np.uint64(0))[at] != gram] = len(common)
+    return at
+
+
+def _bits(n: np.ndarray, wanted: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """What ``n`` occurrences in a text cost under the background's and the target's model.
+
+    The text's own occurrences are not counted, or each text would resemble the side it is on.
+    A side's rate is drawn to that of the whole corpus, as if one occurrence more had been both
+    expected and found: what is too rare to tell the sides apart costs the same on both.
+    """
+    counts = counts - n * np.stack([~wanted, wanted])
+    # There are no more different grams than grams, so these rates add up to at most 1.
+    rate = (counts.sum(axis=0) + 1) / (2 * totals.sum())
+    return -n * np.log2(rate * (counts + 1) / (totals[:, None] * rate + 1))
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each gram stands."""
     for batch in batches:
-        wanted = batch.column("wanted").to_numpy(zero_copy_only=False).astype(np.uint32)
         for texts in slices(batch.column("text")):
-            flag = np.repeat(wanted[texts.first : texts.first + len(texts)], np.diff(texts.offsets))
-            own, n = np.unique(_trigrams(texts) * np.uint32(2) + flag, return_counts=True)
-            keys, place = np.unique(np.concatenate([keys, own]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, n]), minlength=len(keys)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["gram", "n"])
+            gram, n = np.unique(_grams(texts)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
 
 
-class Model:
-    """Losses, in bits, of an interpolated trigram model, held for the trigrams ``seen`` and all pairs."""
+def _counted(common: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each common gram stands on either side, and after them all others together."""
+        counts = np.zeros((2, len(common) + 1))
+        for batch in batches:
+            wanted = batch.column("wanted").to_numpy(zero_copy_only=False)
+            for texts in slices(batch.column("text")):
+                row, gram, n, _ = _grams(texts)
+                at, side = _found(common, gram), wanted[texts.first + row]
+                for k in range(2):
+                    counts[k] += np.bincount(at, n * (side == k), minlength=len(common) + 1)
+        at = np.arange(len(common) + 1)
+        yield pa.RecordBatch.from_arrays([pa.array(at), *map(pa.array, counts.astype(np.int64))], ["at", "rest", "wanted"])
 
-    def __init__(self, seen: np.ndarray, counts: np.ndarray) -> None:
-        pairs = np.bincount(seen & 0xFFFF, counts, minlength=1 << 16).reshape(256, 256)
-        contexts = np.bincount(seen >> 8, counts, minlength=1 << 16)
-        after, single = pairs.sum(axis=1, keepdims=True), pairs.sum(axis=0)
-        lower = WEIGHTS[1] * pairs / np.maximum(after, 1) + WEIGHTS[2] * single / max(single.sum(), 1) + _EVEN
-        lower = lower.reshape(-1)
-        upper = WEIGHTS[0] * counts / np.maximum(contexts[seen >> 8], 1)
-        self.seen = -np.log2(upper + lower[seen & 0xFFFF]).astype(np.float32)
-        self.unseen = -np.log2(lower).astype(np.float32)
+    return run
 
 
-def _scored(seen: np.ndarray, target: Model, background: Model):
+def _dealt(common: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = np.full(1 << 24, -1, np.int32)
-        place[seen] = np.arange(len(seen))
+        """The grams of a slice of texts by bucket; one bucket also gets the texts' own figures."""
+        first = TaskContext.get().partitionId() << 40
         for batch in batches:
-            sizes, losses = np.zeros(batch.num_rows, np.int64), np.zeros((2, batch.num_rows))
+            flags = batch.column("wanted").to_numpy(zero_copy_only=False)
             for texts in slices(batch.column("text")):
-                grams = _trigrams(texts)
-                at = place[grams]
-                rows = slice(texts.first, texts.first + len(texts))
-                sizes[rows] = np.diff(texts.offsets)
-                for model, loss in zip((target, background), losses, strict=True):
-                    bits = model.unseen[grams & 0xFFFF]
-                    bits[at >= 0] = model.seen[at[at >= 0]]
-                    sums = np.concatenate([[0.0], np.cumsum(bits, dtype=np.float64)])
-                    loss[rows] = np.diff(sums[texts.offsets])
-            losses /= np.maximum(sizes, 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *map(pa.array, (sizes, *losses, losses[0] - losses[1]))],
-                ["doc_id", "n_tokens", "target_loss", "background_loss", "score"],
-            )
+                row, gram, n, sizes = _grams(texts)
+                at, side = _found(common, gram), flags[texts.first + row]
+                known = at < len(common)
+                bits = _bits(n[known], side[known], counts[:, at[known]], totals)
+                bits = [np.bincount(row[known], b, minlength=len(texts)) for b in bits]
+                n_grams = np.bincount(row, n, minlength=len(texts)).astype(np.int64)
+                row, gram, n = row[~known], gram[~known], np.where(side, -n, n)[~known]
+                bucket = ((gram >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                own = np.zeros(buckets + 1, np.int64)
+                own[first // 64 % buckets + 1 :] = len(texts)
+                dealt = lambda x, cuts: pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), x)
+                low, high = gram.astype(np.uint32).view(np.int32), (gram >> np.uint64(32)).astype(np.uint8).view(np.int8)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.arange(buckets, dtype=np.int32)),
+                        pa.array(np.full(buckets, first)),
+                        *(dealt(pa.array(x[order]), cuts) for x in (row.astype(np.int32), n.astype(np.int32), low, high)),
+                        dealt(batch.column("doc_id").slice(texts.first, len(texts)), own),
+                        *(dealt(pa.array(x), own) for x in (sizes, n_grams, *bits)),
+                    ],
+                    ["bucket", "first", "place", "n", "low", "high", "doc_id", "n_tokens", "n_grams", "rest", "wanted"],
+                )
+                first += len(texts)
+
+    return run
+
+
+def _summed(totals: np.ndarray):
+    def run(table: pa.Table) -> pa.Table:
+        """What the grams of a bucket cost each text, and the figures of texts that it was given."""
+        flat = lambda name: table.column(name).combine_chunks().flatten()
+        first = table.column("first").to_numpy()
+        firsts = lambda name: np.repeat(first, [len(x) for x in table.column(name)])
+        gram = flat("high").to_numpy().view(np.uint8).astype(np.uint64) << np.uint64(32) | flat("low").to_numpy().view(np.uint32)
+        n, key = flat("n").to_numpy(), firsts("place") + flat("place").to_numpy()
+        wanted, n = n < 0, np.abs(n)
+        _, at = np.unique(gram, return_inverse=True)
+        counts = np.stack([np.bincount(at, n * (wanted == k)) for k in range(2)])
+        keys, place = np.unique(key, return_inverse=True)
+        bits = [np.bincount(place, b, minlength=len(keys)) for b in _bits(n, wanted, counts[:, at], totals)]
+        given = firsts("doc_id")
+        start = np.flatnonzero(np.diff(given, prepend=-1))
+        given = given + np.arange(len(given)) - np.repeat(start, np.diff(np.append(start, len(given))))
+        ids, none = flat("doc_id"), np.zeros(len(keys), np.int64)
+        return pa.table(
+            {
+                "key": np.concatenate([keys, given]),
+                "doc_id": pa.concat_arrays([pa.nulls(len(keys), ids.type), ids]),
+                **{c: np.concatenate([none, flat(c).to_numpy()]) for c in ("n_tokens", "n_grams")},
+                **{c: np.concatenate([b, flat(c).to_numpy()]).astype(np.float32) for c, b in zip(("rest", "wanted"), bits, strict=True)},
+            }
+        )
 
     return run
 
@@ -95,20 +157,33 @@ def scored_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """How much more each text resembles the ``wanted`` documents than all others.
 
     Takes ``doc_id, text`` of ``docs`` and ``doc_id`` of ``wanted``. Both models are counted on
-    every text of ``docs``, the target's on the wanted ones and the background's on the rest.
-    Returns one row per row: ``doc_id, n_tokens``, each model's loss in bits a token, and
-    ``score``, the target's less the background's: the lower, the nearer. Null and empty texts
-    have no tokens and score 0, as do all texts if no text is wanted and none isn't.
+    every text of ``docs``, the target's on the wanted ones and the background's on the rest, but
+    for the text that is scored. Words are told apart without regard to the case of A-Z. Returns
+    one row per row: ``doc_id``; ``n_tokens``, its words; each model's mean loss in bits over its
+    words and pairs; and ``score``, the target's less the background's: the lower, the nearer.
+    Null, empty and blank texts have no tokens and score 0.
     """
     docs = docs.select("doc_id", "text")
+    spark, kind = docs.sparkSession, dict(docs.dtypes)["doc_id"]
     wanted = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True))
-    flagged = docs.join(wanted, "doc_id", "left").select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
-    counts = flagged.mapInArrow(_counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    # There are at most 2 * 256 ** 3 different rows, and a few hundred thousand in natural text.
-    counts = saved(counts, "language-models").toArrow()
-    keys, n = counts.column("gram").to_numpy(), counts.column("n").to_numpy()
-    seen, place = np.unique(keys >> 1, return_inverse=True)
-    models = [Model(seen, np.bincount(place[keys % 2 == side], n[keys % 2 == side], minlength=len(seen))) for side in (1, 0)]
-    kept = dict(docs.dtypes)["doc_id"]
-    schema = f"doc_id {kept}, n_tokens long, target_loss double, background_loss double, score double"
-    return docs.mapInArrow(_scored(seen, *models), schema)
+    docs = saved(docs.join(wanted, "doc_id", "left").withColumn("wanted", F.coalesce("wanted", F.lit(False))), "language-models")
+    share = min(1.0, SAMPLE_TEXTS / max(docs.count(), 1))
+    spread = docs.sample(share, seed=7).select("text").mapInArrow(_spread, "gram long, n long")
+    common = spread.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= SAMPLE_TEXTS // 100).toArrow()
+    common = np.sort(common.column("gram").to_numpy().view(np.uint64))
+    counts = docs.select("text", "wanted").mapInArrow(_counted(common), "at long, rest long, wanted long")
+    counts = counts.groupBy("at").agg(F.sum("rest").alias("rest"), F.sum("wanted").alias("wanted")).orderBy("at").toArrow()
+    counts = np.stack([counts.column(c).to_numpy() for c in ("rest", "wanted")]).astype(float)
+    totals = counts.sum(axis=1)
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts[:, -1:].sum() / BUCKET_ENTRIES))
+    figures = f"doc_id array<{kind}>, n_tokens array<long>, n_grams array<long>, rest array<double>, wanted array<double>"
+    entries = "bucket int, first long, place array<int>, n array<int>, low array<int>, high array<tinyint>"
+    dealt = docs.mapInArrow(_dealt(common, counts, totals, buckets), f"{entries}, {figures}")
+    sums = dealt.groupBy("bucket").applyInArrow(
+        _summed(totals), f"key long, doc_id {kind}, n_tokens long, n_grams long, rest float, wanted float"
+    )
+    texts = sums.groupBy("key").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_grams", "rest", "wanted")))
+    target, background = (F.col(c) / F.greatest("n_grams", F.lit(1)) for c in ("wanted", "rest"))
+    return texts.select(
+        "doc_id", "n_tokens", target.alias("target_loss"), background.alias("background_loss"), (target - background).alias("score")
+    )

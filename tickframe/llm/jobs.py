@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import (
+    byte_pairs,
     embedding_duplicates,
     language_models,
     mixing,
@@ -23,6 +24,7 @@ from tickframe.llm.tables import documents
 from tickframe.session import new_folder
 
 PIECE_MODEL, WORD_TOKENIZER, END_ID = "piece_bpe_32k.model", "word_bpe_49k.json", 2
+BYTE_PAIRS = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -106,3 +108,15 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """All documents, without passages of three lines or sentences or more that stand earlier in the corpus."""
     return repeated_lines.without_repeated_lines(documents(spark, root))
+
+
+def byte_pair_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's byte-pair ids and of the text that they decode to."""
+    texts = documents(spark, root).select("doc_id", "text")
+    found = byte_pairs.encoded(texts, tokenizer_file(BYTE_PAIRS), decode=True)
+    return found.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

@@ -13,8 +13,8 @@ from tickframe.operators.alerts import price_alerts
 from tickframe.operators.sequence import SeriesLayout, own_rows
 from tickframe.operators.trades import distinct_trades
 
-# Tiny chunks so that almost every frame crosses a chunk boundary.
-TINY = SeriesLayout(key="stock_symbol", order=("trade_timestamp", "seq"), chunk_rows=7, halo_rows=1000, partitions=5)
+# Tiny chunks so that almost every frame crosses a chunk boundary, and averages run through many chunks.
+TINY = SeriesLayout(key="stock_symbol", order=("trade_timestamp", "seq"), chunk_rows=7, halo_rows=20, partitions=5)
 T0 = dt.datetime(2025, 6, 2, 2, 0, tzinfo=dt.timezone.utc)
 
 

@@ -2,17 +2,21 @@
 
 Every function here takes the output of ``trade_series`` (rows carrying ``_rn``, ``_chunk``
 and ``_halo``) and adds columns. Row frames are Spark window frames over
-``(symbol, chunk)``; exponential averages are a true recurrence and run in one grouped
-pandas pass per chunk, warmed up over the chunk's halo. ``own_rows`` removes the halo at the
-end. Frames count rows, not time, and are shorter at the start of a series.
+``(symbol, chunk)``; exponential averages are a true recurrence, which runs through each chunk
+from the averages that the chunks before it end with. ``own_rows`` removes the halo at the end.
+Frames count rows, not time, and are shorter at the start of a series.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickframe.functions.joins import join_null_safe
 from tickframe.operators.sequence import SeriesLayout, own, series, series_window, trailing
@@ -20,29 +24,12 @@ from tickframe.operators.sequence import SeriesLayout, own, series, series_windo
 BUY, SELL, HOLD = "BUY", "SELL", "HOLD"
 
 
-def lead_in(*averages: int, frame: int = 1) -> int:
-    """Earlier rows that a chunk needs for row frames and exponential averages of these periods.
-
-    An average of period p keeps ((p - 1) / (p + 1)) ** n of its starting value after n rows. 20
-    rows for each of the periods, one after the other, take that below double precision, so that
-    a chunk's averages equal those of one pass over the whole series.
-    """
-    return max(frame - 1, 20 * (sum(averages) + len(averages)))
-
-
-def layout_for(*averages: int, frame: int = 1, **options) -> SeriesLayout:
-    """A layout of trades per symbol whose chunks see enough earlier rows for these periods."""
-    return SeriesLayout(
-        key="stock_symbol", order=("trade_timestamp", "seq"), halo_rows=max(1_000, lead_in(*averages, frame=frame)), **options
-    )
-
-
-DEFAULT_LAYOUT = layout_for(26, 9, frame=20)
+DEFAULT_LAYOUT = SeriesLayout(key="stock_symbol", order=("trade_timestamp", "seq"), halo_rows=20)
 
 
 def _enough(layout: SeriesLayout, rows: int) -> None:
     if layout.halo_rows < rows:
-        raise ValueError(f"chunks see {layout.halo_rows} earlier rows but need {rows}: make the layout with layout_for")
+        raise ValueError(f"chunks see {layout.halo_rows} earlier rows but need {rows}")
 
 
 def trade_series(trades: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -144,44 +131,99 @@ def with_vwap(s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> DataFrame:
     )
 
 
-def with_ema_family(
-    s: DataFrame,
-    layout: SeriesLayout = DEFAULT_LAYOUT,
-    ema_period: int | None = 10,
-    macd_periods: tuple[int, int, int] | None = (12, 26, 9),
-) -> DataFrame:
-    """Exponential averages: ``ema`` and/or ``macd``, ``macd_signal``, ``macd_hist``.
+@dataclass(frozen=True)
+class Averages:
+    """Exponential averages of a price series, continued from where an earlier part of it ended.
 
-    ema_p = a * price + (1 - a) * previous, a = 2 / (p + 1), seeded with the first price; the
-    MACD line is ema_fast - ema_slow and its signal the same average over the line, seeded with
-    the first line value. One grouped pandas pass per (symbol, chunk) runs the recurrence in
-    compiled code (pandas ``ewm`` with ``adjust=False``).
+    ema_p = a * price + (1 - a) * previous, a = 2 / (p + 1), seeded with the first price; the MACD
+    line is ema_fast - ema_slow and its signal the same average over the line, seeded with the first
+    line value. At a missing price an average stays as it is. The state after a row is
+    ``(ema, fast, slow, signal)``.
     """
-    fields = list(s.schema.fields)
-    added: list[str] = []
-    if ema_period:
-        added.append("ema")
-    if macd_periods:
-        added += ["macd", "macd_signal", "macd_hist"]
-    schema = StructType(fields + [StructField(c, DoubleType()) for c in added])
-    names = [f.name for f in schema.fields]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_rn", kind="stable")
-        price = pdf["price"].astype("float64")
-        if ema_period:
-            pdf["ema"] = price.ewm(alpha=2.0 / (ema_period + 1), adjust=False, ignore_na=True).mean()
-        if macd_periods:
-            fast, slow, sig = macd_periods
-            line = (
-                price.ewm(alpha=2.0 / (fast + 1), adjust=False, ignore_na=True).mean()
-                - price.ewm(alpha=2.0 / (slow + 1), adjust=False, ignore_na=True).mean()
-            )
-            signal = line.ewm(alpha=2.0 / (sig + 1), adjust=False, ignore_na=True).mean()
-            pdf["macd"], pdf["macd_signal"], pdf["macd_hist"] = line, signal, line - signal
-        return pdf[names]
-
-    return s.groupBy(layout.key, "_chunk").applyInPandas(run, schema)
+
+    ema: int = 10
+    fast: int = 12
+    slow: int = 26
+    signal: int = 9
+
+    def run(self, price: pd.Series, state: np.ndarray | None) -> np.ndarray:
+        """The states after each of ``price``, going on from ``state`` or starting afresh."""
+        start = np.full(4, np.nan) if state is None else state
+
+        def average(values: pd.Series, period: int, before: float) -> np.ndarray:
+            values = np.concatenate([[before], values])
+            return pd.Series(values).ewm(alpha=2.0 / (period + 1), adjust=False, ignore_na=True).mean().to_numpy()[1:]
+
+        ema, fast, slow = (average(price, p, start[i]) for i, p in enumerate((self.ema, self.fast, self.slow)))
+        return np.column_stack([ema, fast, slow, average(fast - slow, self.signal, start[3])])
+
+    def effect(self, price: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How ``price`` ends a series: on its own, after a state of zeros, and what it leaves of other states.
+
+        As a row changes the state linearly, after any state it ends as after zeros, plus what is
+        left of that state.
+        """
+        left = [self.run(price * 0, unit)[-1] for unit in np.eye(4)]
+        return self.run(price, None)[-1], self.run(price, np.zeros(4))[-1], np.column_stack(left)
+
+
+def _seeds(s: DataFrame, layout: SeriesLayout, averages: Averages) -> DataFrame:
+    """``key, _chunk, _seed`` for every chunk but a key's first: the averages just before it."""
+    key = layout.key
+    last = s.groupBy(key).agg(F.max("_chunk").alias("_last"))
+    early = join_null_safe(s.where(~F.col("_halo")).select(key, "_chunk", "_rn", "price"), last, key).where("_chunk < _last")
+
+    def end(pdf: pd.DataFrame) -> pd.DataFrame:
+        alone, added, left = averages.effect(pdf.sort_values("_rn")["price"].astype("float64"))
+        first = pdf[[key, "_chunk"]].iloc[:1]
+        return first.assign(alone=[alone.tolist()], added=[added.tolist()], left=[left.ravel().tolist()])
+
+    def composed(pdf: pd.DataFrame) -> pd.DataFrame:
+        state, seeds = np.full(4, np.nan), []
+        pdf = pdf.sort_values("_chunk")
+        for alone, added, left in zip(pdf["alone"], pdf["added"], pdf["left"], strict=True):
+            state = np.array(alone) if np.isnan(state).all() else np.reshape(left, (4, 4)) @ state + added
+            seeds.append(state.tolist())
+        return pd.DataFrame({key: pdf[key], "_chunk": pdf["_chunk"] + 1, "_seed": seeds})
+
+    name = f"{key} {s.schema[key].dataType.simpleString()}, _chunk bigint"
+    ends = early.groupBy(key, "_chunk").applyInPandas(end, f"{name}, alone array<double>, added array<double>, left array<double>")
+    return ends.groupBy(key).applyInPandas(composed, f"{name}, _seed array<double>")
+
+
+def with_ema_family(s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, averages: Averages = Averages()) -> DataFrame:
+    """Exponential averages ``ema``, ``macd``, ``macd_signal`` and ``macd_hist`` (see ``Averages``).
+
+    Only prices go to Python, in order and chunk after chunk; each chunk starts from the composed
+    effect of those before it, so the result is that of one pass over the series.
+    """
+    seeded = join_null_safe(s, _seeds(s, layout, averages), [layout.key, "_chunk"], "left")
+    first = F.col("_rn") == F.col("_chunk") * layout.chunk_rows
+    ordered = (
+        seeded.withColumn("_first", first).withColumn("_seed", F.when(first, F.col("_seed")))
+        .repartition(layout.key, "_chunk").sortWithinPartitions(layout.key, "_chunk", "_rn")
+    )
+
+    @F.pandas_udf("ema double, macd double, macd_signal double, macd_hist double")
+    def run(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        state = None
+        for price, starts, seeds in batches:
+            price = price.astype("float64")
+            cuts = np.flatnonzero(starts.to_numpy(dtype=bool)).tolist()
+            parts = []
+            for begin, stop in itertools.pairwise([0, *cuts, len(price)]):
+                if begin in cuts:
+                    state = seeds.iloc[begin]
+                if begin < stop:
+                    parts.append(averages.run(price.iloc[begin:stop], state))
+                    state = parts[-1][-1]
+            ema, fast, slow, signal = np.concatenate(parts).T if parts else np.zeros((4, 0))
+            yield pd.DataFrame({"ema": ema, "macd": fast - slow, "macd_signal": signal, "macd_hist": fast - slow - signal})
+
+    found = ordered.withColumn("_averages", run(own(F.col("price")), "_first", "_seed"))
+    # Pandas has no null among numbers: before the first price there is no average.
+    names = ("ema", "macd", "macd_signal", "macd_hist")
+    return found.select("*", *(F.nanvl(f"_averages.{n}", F.lit(None)).alias(n) for n in names)).drop("_averages", "_first", "_seed")
 
 
 def _vote(buy, sell):

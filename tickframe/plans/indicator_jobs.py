@@ -41,7 +41,7 @@ def sma_series(spark: SparkSession, root: str) -> DataFrame:
 
 def ema_series(spark: SparkSession, root: str) -> DataFrame:
     """Exponential moving average of trade prices per symbol, period 10."""
-    s = ind.with_ema_family(ind.trade_series(load_trades(spark, root)), macd_periods=None)
+    s = ind.with_ema_family(ind.trade_series(load_trades(spark, root)))
     return own_rows(s).select(*KEY, "ema")
 
 
@@ -59,7 +59,7 @@ def rsi_series(spark: SparkSession, root: str) -> DataFrame:
 
 def macd_series(spark: SparkSession, root: str) -> DataFrame:
     """MACD line, signal and histogram per trade with periods 12, 26 and 9."""
-    s = ind.with_ema_family(ind.trade_series(load_trades(spark, root)), ema_period=None)
+    s = ind.with_ema_family(ind.trade_series(load_trades(spark, root)))
     return own_rows(s).select(*KEY, "macd", "macd_signal", "macd_hist")
 
 

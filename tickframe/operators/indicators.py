@@ -43,19 +43,9 @@ def trade_series(trades: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT) -> Da
 
 
 def with_sma(s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, period: int = 10, out: str = "sma") -> DataFrame:
-    """Mean price over the current trade and the ``period - 1`` before it.
-
-    Also keeps the frame's price sum in whole cents and its row count (``_frame_cents``,
-    ``_frame_n``), which the SMA vote compares exactly.
-    """
+    """Mean price over the current trade and the ``period - 1`` before it."""
     _enough(layout, period - 1)
-    w = trailing(layout, period)
-    return (
-        s.withColumn(out, F.avg("price").over(w))
-        .withColumn("_cents", F.round(F.col("price") * 100).cast("bigint"))
-        .withColumn("_frame_cents", F.sum("_cents").over(w))
-        .withColumn("_frame_n", F.count("_cents").over(w))
-    )
+    return s.withColumn(out, F.avg("price").over(trailing(layout, period)))
 
 
 def with_bollinger(
@@ -197,12 +187,13 @@ def with_ema_family(s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, average
     Only prices go to Python, in order and chunk after chunk; each chunk starts from the composed
     effect of those before it, so the result is that of one pass over the series.
     """
-    seeded = join_null_safe(s, _seeds(s, layout, averages), [layout.key, "_chunk"], "left")
-    first = F.col("_rn") == F.col("_chunk") * layout.chunk_rows
-    ordered = (
-        seeded.withColumn("_first", first).withColumn("_seed", F.when(first, F.col("_seed")))
-        .repartition(layout.key, "_chunk").sortWithinPartitions(layout.key, "_chunk", "_rn")
-    )
+    seed = F.lit(None).cast("array<double>")
+    if not s.where(F.col("_chunk") > 0).isEmpty():
+        s, seed = join_null_safe(s, _seeds(s, layout, averages), [layout.key, "_chunk"], "left"), F.col("_seed")
+    # The window puts the rows of each chunk together and in order, and the sort keeps them so.
+    first = F.coalesce(F.lag(F.col("_halo")).over(series_window(layout)), F.lit(True)) & ~F.col("_halo")
+    ordered = s.withColumn("_first", first).withColumn("_seed", F.when(F.col("_first"), seed)).sortWithinPartitions(
+        layout.key, "_chunk", "_rn")
 
     @F.pandas_udf("ema double, macd double, macd_signal double, macd_hist double")
     def run(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -230,20 +221,42 @@ def _vote(buy, sell):
     return F.when(buy, F.lit(BUY)).when(sell, F.lit(SELL)).otherwise(F.lit(HOLD))
 
 
-def with_votes(s: DataFrame) -> DataFrame:
+def with_votes(
+    s: DataFrame, layout: SeriesLayout = DEFAULT_LAYOUT, sma_period: int = 10, rsi_period: int = 14, band_period: int = 20
+) -> DataFrame:
     """Four level votes: SMA, RSI, MACD and bands, each BUY, SELL or HOLD (HOLD on null).
 
-    Needs ``with_sma``, ``with_rsi``, ``with_ema_family`` and ``with_bollinger`` first. The SMA
-    vote compares price * rows with the frame's price sum in whole cents, so a price equal to
-    its average never votes through floating-point noise.
+    Needs ``with_ema_family`` first. The other three compare whole cents in exact arithmetic, so a
+    price or index exactly at its threshold never votes through floating-point noise:
+
+    * SMA: price * rows against the frame's price sum.
+    * RSI below 30 or above 70: gains are less than 3/7 or more than 7/3 of the losses. A frame
+      without any change has an RSI of 0.
+    * Bands: with n rows, price sum S and square sum Q, the price is over two sample standard
+      deviations from the mean when (S - n * price)^2 * (n - 1) > 4 * n * (n * Q - S^2).
     """
-    lhs = F.col("_cents") * F.col("_frame_n")
+    _enough(layout, max(sma_period, rsi_period + 1, band_period) - 1)
+    exact = "decimal(38,0)"
+    near, moves, wide = trailing(layout, sma_period), trailing(layout, rsi_period + 1), trailing(layout, band_period)
+    s = s.withColumn("_cents", F.round(F.col("price") * 100).cast("bigint"))
+    change = F.coalesce(F.col("_cents") - F.lag("_cents").over(series_window(layout)), F.lit(0))
+    s = s.withColumn("_change", change).withColumns({
+        "_over": F.col("_cents") * F.count("_cents").over(near) - F.sum("_cents").over(near),
+        "_gains": F.sum(F.greatest(F.col("_change"), F.lit(0))).over(moves),
+        "_losses": F.sum(F.greatest(-F.col("_change"), F.lit(0))).over(moves),
+        "_n": F.count("_cents").over(wide), "_sum": F.sum("_cents").over(wide),
+        "_squares": F.sum(F.col("_cents").cast("decimal(18,0)") * F.col("_cents").cast("decimal(18,0)")).over(wide),
+    })
+    below = F.col("_sum") - F.col("_n") * F.col("_cents")
+    spread = F.col("_n") * F.col("_squares") - F.col("_sum").cast("decimal(18,0)") * F.col("_sum").cast("decimal(18,0)")
+    outside = (below.cast("decimal(18,0)") * below.cast("decimal(18,0)")).cast(exact) * (F.col("_n") - 1) > (spread.cast(exact) * (4 * F.col("_n")))
+    gains, losses = F.col("_gains"), F.col("_losses")
     return (
-        s.withColumn("sma_vote", _vote(lhs > F.col("_frame_cents"), lhs < F.col("_frame_cents")))
-        .withColumn("rsi_vote", _vote(F.col("rsi") < 30, F.col("rsi") > 70))
+        s.withColumn("sma_vote", _vote(F.col("_over") > 0, F.col("_over") < 0))
+        .withColumn("rsi_vote", _vote((7 * gains < 3 * losses) | (gains + losses == 0), 3 * gains > 7 * losses))
         .withColumn("macd_vote", _vote(F.col("macd") > F.col("macd_signal"), F.col("macd") < F.col("macd_signal")))
-        .withColumn("band_vote", _vote(F.col("price") < F.col("lower_band"), F.col("price") > F.col("upper_band")))
-        .drop("_cents", "_frame_cents", "_frame_n")
+        .withColumn("band_vote", _vote(outside & (below > 0), outside & (below < 0)))
+        .drop("_cents", "_change", "_over", "_gains", "_losses", "_n", "_sum", "_squares")
     )
 
 

@@ -16,16 +16,19 @@ FEED_COLUMNS = KEY[:4] + [
 ]
 
 
-def indicator_frame(trades: DataFrame, layout: SeriesLayout = ind.DEFAULT_LAYOUT) -> DataFrame:
-    """All indicators, votes and the signal for every trade (still chunked)."""
+def voted_frame(trades: DataFrame, layout: SeriesLayout = ind.DEFAULT_LAYOUT) -> DataFrame:
+    """The indicators that vote, their votes and the signal for every trade (still chunked)."""
     s = ind.trade_series(trades, layout)
     s = ind.with_sma(s, layout)
     s = ind.with_bollinger(s, layout)
     s = ind.with_rsi(s, layout)
-    s = ind.with_vwap(s, layout)
     s = ind.with_ema_family(s, layout)
-    s = ind.with_votes(s)
-    return ind.with_signal(s)
+    return ind.with_signal(ind.with_votes(s, layout))
+
+
+def indicator_frame(trades: DataFrame, layout: SeriesLayout = ind.DEFAULT_LAYOUT) -> DataFrame:
+    """All indicators, votes and the signal for every trade (still chunked)."""
+    return ind.with_vwap(voted_frame(trades, layout), layout)
 
 
 def indicator_rows(trades: DataFrame, layout: SeriesLayout = ind.DEFAULT_LAYOUT) -> DataFrame:
@@ -71,13 +74,12 @@ def bollinger_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def indicator_votes(spark: SparkSession, root: str) -> DataFrame:
     """The four per-trade votes: SMA, RSI, MACD and bands."""
-    frame = indicator_frame(load_trades(spark, root))
-    return own_rows(frame).select(*KEY, "sma_vote", "rsi_vote", "macd_vote", "band_vote")
+    return own_rows(voted_frame(load_trades(spark, root))).select(*KEY, "sma_vote", "rsi_vote", "macd_vote", "band_vote")
 
 
 def trading_signals(spark: SparkSession, root: str) -> DataFrame:
     """BUY if any vote is BUY, else SELL if any is SELL, else HOLD."""
-    return own_rows(indicator_frame(load_trades(spark, root))).select(*KEY, "signal")
+    return own_rows(voted_frame(load_trades(spark, root))).select(*KEY, "signal")
 
 
 def indicator_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -190,25 +192,33 @@ SELECT l.stock_symbol, l.seq, l.trade_timestamp, l.price, l.macd, g.sig AS macd_
 FROM l JOIN g ON l.stock_symbol IS NOT DISTINCT FROM g.stock_symbol AND l.rn = g.rn
 """
 
-# SMA frame sums in whole cents, for the exact SMA vote.
-_SMA_CENTS_SQL = DISTINCT_TRADES_SQL + f"""
-SELECT seq, matched_quantity AS quantity, CAST(round(matched_price * 100) AS BIGINT) AS cents,
-       sum(CAST(round(matched_price * 100) AS BIGINT)) OVER ({_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS frame_cents,
-       count(matched_price) OVER ({_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS frame_n
-FROM trades
+# What the votes compare, in whole cents: sums over 10, 15 and 20 trades.
+_CENTS_SQL = DISTINCT_TRADES_SQL + f""",
+p AS (SELECT *, CAST(round(matched_price * 100) AS HUGEINT) AS cents FROM trades),
+d AS (SELECT *, coalesce(cents - lag(cents) OVER ({_W}), 0) AS chg FROM p)
+SELECT seq, matched_quantity AS quantity, cents,
+       sum(cents) OVER ({_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS sum10,
+       count(cents) OVER ({_W} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS n10,
+       sum(greatest(chg, 0)) OVER ({_W} ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) AS gains,
+       sum(greatest(-chg, 0)) OVER ({_W} ROWS BETWEEN 14 PRECEDING AND CURRENT ROW) AS losses,
+       sum(cents) OVER ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sum20,
+       sum(cents * cents) OVER ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS squares20,
+       count(cents) OVER ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS n20
+FROM d
 """
 
 _VOTES = f"""
-WITH s AS ({SMA_SERIES_SQL}), c AS ({_SMA_CENTS_SQL}), e AS ({EMA_SERIES_SQL}), v AS ({VWAP_SERIES_SQL}),
+WITH s AS ({SMA_SERIES_SQL}), c AS ({_CENTS_SQL}), e AS ({EMA_SERIES_SQL}), v AS ({VWAP_SERIES_SQL}),
      r AS ({RSI_SERIES_SQL}), m AS ({MACD_SERIES_SQL}), b AS ({BOLLINGER_BANDS_SQL}),
 f AS (
   SELECT s.stock_symbol, s.seq, s.trade_timestamp, s.price, c.quantity, s.sma, e.ema, v.vwap, r.rsi,
          m.macd, m.macd_signal, m.macd_hist, b.upper_band, b.lower_band,
-         CASE WHEN c.cents * c.frame_n > c.frame_cents THEN 'BUY' WHEN c.cents * c.frame_n < c.frame_cents THEN 'SELL'
-              ELSE 'HOLD' END AS sma_vote,
-         CASE WHEN r.rsi < 30 THEN 'BUY' WHEN r.rsi > 70 THEN 'SELL' ELSE 'HOLD' END AS rsi_vote,
+         CASE WHEN cents * n10 > sum10 THEN 'BUY' WHEN cents * n10 < sum10 THEN 'SELL' ELSE 'HOLD' END AS sma_vote,
+         CASE WHEN 7 * gains < 3 * losses OR gains + losses = 0 THEN 'BUY' WHEN 3 * gains > 7 * losses THEN 'SELL'
+              ELSE 'HOLD' END AS rsi_vote,
          CASE WHEN m.macd > m.macd_signal THEN 'BUY' WHEN m.macd < m.macd_signal THEN 'SELL' ELSE 'HOLD' END AS macd_vote,
-         CASE WHEN s.price < b.lower_band THEN 'BUY' WHEN s.price > b.upper_band THEN 'SELL' ELSE 'HOLD' END AS band_vote
+         CASE WHEN (sum20 - n20 * cents) * (sum20 - n20 * cents) * (n20 - 1) <= 4 * n20 * (n20 * squares20 - sum20 * sum20) THEN 'HOLD'
+              WHEN n20 * cents < sum20 THEN 'BUY' WHEN n20 * cents > sum20 THEN 'SELL' ELSE 'HOLD' END AS band_vote
   FROM s JOIN c USING (seq) JOIN e USING (seq) JOIN v USING (seq) JOIN r USING (seq) JOIN m USING (seq) JOIN b USING (seq)
 ), g AS (
   SELECT *, CASE WHEN 'BUY' IN (sma_vote, rsi_vote, macd_vote, band_vote) THEN 'BUY'

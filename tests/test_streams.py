@@ -50,9 +50,9 @@ def made_up_tape(n=240, seed=11):
         ts = T0 + dt.timedelta(seconds=2 * i - (rnd.randint(15, 300) if late else 0))
         sym = rnd.choice(["AAA", "AAA", "BBB"])
         price = 0.0 if i == 50 else round(rnd.uniform(9, 11), 2)
-        rows.append((seq, ts + dt.timedelta(seconds=1), f"T{i}", sym, "b", "s", "1", "2", price, rnd.randint(1, 400), ts))
+        rows.append((seq, T0 + dt.timedelta(seconds=2 * i + 1), f"T{i}", sym, "b", "s", "1", "2", price, rnd.randint(1, 400), ts))
         if rnd.random() < 0.05 and rows:
-            rows.append((seq + 10_000, ts, f"T{i}", sym, "b", "s", "1", "2", price, rows[-1][9], ts))
+            rows.append((seq + 10_000, T0 + dt.timedelta(seconds=2 * (n + i)), f"T{i}", sym, "b", "s", "1", "2", price, rows[-1][9], ts))
     rows.append((99_999, T0, None, None, None, None, None, None, None, None, None))
     return sorted(rows, key=lambda r: r[0])
 
@@ -186,16 +186,12 @@ def test_matching_stream_equals_batch_across_restart(spark, tmp_path):
     same(CS.final_trades(BatchTables(spark, out)), want)
 
 
-def test_indicator_stream_with_short_halo_continues_vwap_and_frames(spark, tape_dir, tmp_path):
+def test_late_trades_are_replayed_from_checkpoints(spark, tape_dir, tmp_path):
     folder, rows = tape_dir
     tape = spark.createDataFrame(rows, schema_of("trade_tape"))
     out = str(tmp_path / "ind_short")
-    # A 25-row halo covers every row frame (at most 20 rows) but not the whole history, and a
-    # 15-row margin sends trades arriving further back than the cache to the full log.
-    TS.run_indicator_stream(stream_of(spark, folder), out, halo=25, late_margin=15)
-    cols = ["stock_symbol", "seq", "price", "sma", "vwap", "rsi", "upper_band", "lower_band"]
-    same(TS.final_indicator_rows(BatchTables(spark, out)).select(*cols),
-         indicator_rows(distinct_trades(tape)).select(*cols))
+    TS.run_indicator_stream(stream_of(spark, folder), out, part_rows=7)
+    same(TS.final_indicator_rows(BatchTables(spark, out)), indicator_rows(distinct_trades(tape)))
 
 
 def test_batch_scope_restarts_indicators_each_batch(spark, tape_dir, tmp_path):
@@ -209,6 +205,36 @@ def test_batch_scope_restarts_indicators_each_batch(spark, tape_dir, tmp_path):
     same(got.join(want.select("seq"), "seq", "left_semi"), want)
 
 
+def test_pushes_and_holdings_survive_restart(spark, tape_dir, tmp_path):
+    from tickframe.streaming import holding_streams as HS
+
+    folder, rows = tape_dir
+    # Made-up accounts: user 2, who sells, is unknown.
+    accounts = spark.createDataFrame([(1, "An")], "user_id bigint, user_name string")
+    stocks = spark.createDataFrame([(7, "AAA")], "stock_id bigint, stock_symbol string")
+    first = tmp_path / "first"
+    first.mkdir()
+    files = sorted(folder.iterdir())
+    push, hold = str(tmp_path / "push"), str(tmp_path / "hold")
+    for part in (files[:3], files[3:]):
+        for f in part:
+            copy_file(f, first / f.name)
+        TS.run_trade_push(stream_of(spark, first), push)
+        HS.run_holdings(stream_of(spark, first), accounts, stocks, hold)
+    sent = TS.final_pushes(BatchTables(spark, push), T0 + dt.timedelta(days=1)).collect()
+    assert len({r.push_start for r in sent}) == len(sent) == BatchTables(spark, push).read("pushes", TS.PUSHES).count() + 1
+    assert sorted(s for r in sent for s in r.seqs) == [r[0] for r in rows if r[2]]
+    assert all(r.push_start <= rows_by_seq[s][1].replace(tzinfo=None) < r.push_end for rows_by_seq in [{r[0]: r for r in rows}]
+               for r in sent for s in r.seqs)
+    trades = {r[2]: r for r in reversed(rows) if r[2] and r[3] == "AAA"}.values()
+    shares = sum(r[9] for r in trades)
+    held = HS.final_holdings(BatchTables(spark, hold)).collect()
+    assert [(r.user_id, r.stock_id, r.quantity) for r in held] == [(1, 7, shares)]
+    assert float(held[0].mean_price) == pytest.approx(sum(r[8] * r[9] for r in trades) / shares, abs=0.005001)
+    reasons = BatchTables(spark, hold).read("unsettled", "trade_id STRING, side STRING, reason STRING").groupBy("reason").count().collect()
+    assert {r.reason for r in reasons} == {"unknown_user", "unknown_stock"}
+
+
 def test_order_persistence_stream_equals_snapshot_across_restart(spark, data_root, tmp_path):
     from tickframe.operators import orders as O
     from tickframe.sources.tables import read_table

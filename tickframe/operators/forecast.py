@@ -2,13 +2,15 @@
 
 Models are linear in the 60 scaled input closes: ``next = params[0] + sum(params[1:] * x)``.
 Fitting runs once per (symbol, grain) series in a grouped pandas pass, since a series is one
-row per bar of its grain and is bounded by its time span. Applying a model is pure Spark:
+row per bar of its grain and is bounded by its time span; it needs only sums of products of price
+changes, never the samples themselves. Applying a model is pure Spark:
 the window recursion is an ``aggregate`` over ``sequence(1, steps)``, a dot product is
 ``zip_with`` + ``aggregate``, and dates come from ``date_add``/``add_months``.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -19,8 +21,11 @@ from pyspark.sql import functions as F
 LOOKBACK = 60
 MIN_SERIES = 70
 TRAIN_SHARE = 0.8
-# Ridge strengths tried, from hardly any pull towards the last close to nothing but that.
-RIDGE_GRID = tuple(10.0**k for k in range(-6, 7))
+# Ridge strengths tried, as multiples of the inputs' mean square, from hardly any pull towards the
+# last close to nothing but that.
+RIDGE_GRID = 10.0 ** np.arange(-4, 7)
+# Consecutive parts of the training samples, each predicted from the others to choose a strength.
+FOLDS = 5
 
 MODEL_SCHEMA = (
     "stock_symbol STRING, grain STRING, n_train BIGINT, scale_min DOUBLE, scale_max DOUBLE, "
@@ -92,58 +97,129 @@ def unscaled(x: Column, lo: Column, hi: Column) -> Column:
     return lo + x * (hi - lo)
 
 
-def _fit_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights over the 60 inputs of ``y = last + changes @ coefficients``, fitted by ridge regression.
+def change_products(closes: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """Sums of products of the changes in samples ``start`` to ``stop``: all that a linear fit needs.
 
-    The penalty pulls the coefficients towards 0, that is the forecast towards the last close, and
-    its strength is the one with the least leave-one-out error. Without samples nothing pulls away.
+    A sample is ``LOOKBACK`` consecutive changes, the last of which is the one to predict. Samples
+    are views of the series and taken in slices, so memory stays small however long it is.
     """
-    w = np.zeros(x.shape[1])
-    w[-1] = 1.0
-    if len(y) < 2:
-        return w
-    changes, target = np.diff(x, axis=1), y - x[:, -1]
-    u, s, vt = np.linalg.svd(changes, full_matrices=False)
-    along = u.T @ target
-
-    def left_out_error(strength: float) -> float:
-        share = s**2 / (s**2 + strength)
-        residual = target - u @ (share * along)
-        return float(np.mean((residual / (1 - np.minimum((u**2) @ share, 1 - 1e-9))) ** 2))
-
-    strength = min(RIDGE_GRID, key=left_out_error)
-    coefficients = vt.T @ (s / (s**2 + strength) * along)
-    w[1:] += coefficients
-    w[:-1] -= coefficients
-    return w
+    changes = np.diff(closes)
+    total = np.zeros((LOOKBACK, LOOKBACK))
+    for at in range(start, stop, 1 << 14):
+        part = np.lib.stride_tricks.sliding_window_view(changes[at : min(at + (1 << 14), stop) + LOOKBACK - 1], LOOKBACK)
+        total += part.T @ part
+    return total
+
+
+def fit_changes(folds: list[np.ndarray], counts: list[int]) -> np.ndarray:
+    """Ridge coefficients that predict the next change from the 59 before it.
+
+    ``folds`` are the sums of ``change_products`` over consecutive parts of the training samples and
+    ``counts`` their sizes. Each part is predicted from the others at every strength, and the
+    strongest one whose error is within one standard error of the least is taken. So few or noisy
+    samples keep the forecast at the last close.
+    """
+    parts = [(fold, n) for fold, n in zip(folds, counts, strict=True) if n]
+    total = sum(fold for fold, _ in parts) if parts else np.zeros((LOOKBACK, LOOKBACK))
+    scale = np.trace(total[:-1, :-1]) / (LOOKBACK - 1)
+    if len(parts) < 2 or not scale:
+        return np.zeros(LOOKBACK - 1)
+
+    def coefficients(sums: np.ndarray, strengths: np.ndarray) -> np.ndarray:
+        values, vectors = np.linalg.eigh(sums[:-1, :-1])
+        along = vectors.T @ sums[:-1, -1]
+        return vectors @ (along[:, None] / (np.maximum(values, 0)[:, None] + strengths * scale))
+
+    errors = []
+    for fold, n in parts:
+        found = coefficients(total - fold, RIDGE_GRID)
+        inputs, shared, target = fold[:-1, :-1], fold[:-1, -1], fold[-1, -1]
+        errors.append((target - 2 * shared @ found + np.einsum("ik,ij,jk->k", found, inputs, found)) / n)
+    mean = np.mean(errors, axis=0)
+    best = int(np.argmin(mean))
+    # Errors of the parts differ for their own reasons too; what counts is how the gain over no fit varies.
+    spread = np.std([e[best] - e[-1] for e in errors], ddof=1) / math.sqrt(len(parts))
+    strongest = np.flatnonzero(mean <= mean[best] + spread)[-1]
+    # With few samples even a good fit may be luck: count as many more that say nothing as there are inputs.
+    trust = sum(counts) / (sum(counts) + LOOKBACK - 1)
+    return trust * coefficients(total, RIDGE_GRID[strongest : strongest + 1])[:, 0]
+
+
+def fitted_changes(closes: np.ndarray, n_train: int) -> np.ndarray:
+    """``fit_changes`` on the first ``n_train`` samples of a series."""
+    cuts = np.linspace(0, n_train, FOLDS + 1).astype(int)
+    return fit_changes([change_products(closes, a, b) for a, b in itertools.pairwise(cuts)], np.diff(cuts).tolist())
+
+
+def predicted_changes(closes: np.ndarray, coefficients: np.ndarray, steps: int) -> np.ndarray:
+    """The next ``steps`` closes after ``closes``, each predicted from those before it."""
+    changes = np.diff(closes[-LOOKBACK:]).tolist()
+    for _ in range(steps):
+        changes.append(float(np.dot(changes[1 - LOOKBACK :], coefficients)))
+    return closes[-1] + np.cumsum(changes[LOOKBACK - 1 :])
 
 
 def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fit one (symbol, grain) series: scale, build 61-close samples, fit on the first 80 %,
-    report held-out errors of the model and of repeating the last close, in price units."""
+    """Fit one (symbol, grain) series on its first 80 % of 61-close samples, and report held-out
+    errors of the model and of repeating the last close, in price units."""
     pdf = pdf.sort_values("t", kind="stable")
     c = pdf["close"].to_numpy(dtype="float64")
     if len(c) < MIN_SERIES:
         return pd.DataFrame(columns=[f.split()[0] for f in MODEL_SCHEMA.split(", ")])
-    lo, hi = float(c.min()), float(c.max())
-    s = (c - lo) / (hi - lo) if hi > lo else np.zeros_like(c)
-    win = np.lib.stride_tricks.sliding_window_view(s, LOOKBACK + 1)
-    x, y = win[:, :LOOKBACK], win[:, LOOKBACK]
-    n_train = int(math.floor(TRAIN_SHARE * len(y)))
-    w = _fit_weights(x[:n_train], y[:n_train])
-    span = hi - lo
-    pred = lo + (x[n_train:] @ w) * span
-    actual = lo + y[n_train:] * span
-    naive = lo + x[n_train:, -1] * span
-    held = len(actual) > 0
+    samples = len(c) - LOOKBACK
+    n_train = int(math.floor(TRAIN_SHARE * samples))
+    coefficients = fitted_changes(c, n_train)
+    actual = np.diff(c)[n_train + LOOKBACK - 1 :]
+    # A convolution turns the coefficients over: the last change has the last one.
+    pred = np.convolve(np.diff(c)[n_train:-1], coefficients[::-1], mode="valid")
+    # As weights over the 60 closes: the last one, plus the changes between them.
+    weights = np.concatenate([[0.0], coefficients]) - np.concatenate([coefficients, [0.0]])
+    weights[-1] += 1.0
     return pd.DataFrame({
         "stock_symbol": [pdf["stock_symbol"].iloc[0]], "grain": [pdf["grain"].iloc[0]], "n_train": [n_train],
-        "scale_min": [lo], "scale_max": [hi], "params": [[0.0] + w.tolist()],
-        "holdout_mae": [float(np.mean(np.abs(pred - actual))) if held else None],
-        "naive_mae": [float(np.mean(np.abs(naive - actual))) if held else None],
+        "scale_min": [float(c.min())], "scale_max": [float(c.max())], "params": [[0.0] + weights.tolist()],
+        "holdout_mae": [float(np.mean(np.abs(pred - actual)))], "naive_mae": [float(np.mean(np.abs(actual)))],
     })
 
 
+BACKTEST_SCHEMA = (
+    "stock_symbol STRING, horizon STRING, origin_date DATE, step INT, target_date DATE, origin_close DOUBLE, "
+    "predicted DOUBLE, actual DOUBLE"
+)
+
+
+def backtest_series(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Forecasts of one series (``stock_symbol, horizon, steps, date, close``) from each past month end.
+
+    An origin is a month's last bar with ``MIN_SERIES`` closes up to it and one after it. Its model
+    knows the closes up to the origin only: the sums over each month's samples are made once, and
+    those of the months so far, in up to ``FOLDS`` parts, give the fit.
+    """
+    pdf = pdf.sort_values("date", ignore_index=True)
+    closes, dates = pdf["close"].to_numpy(dtype="float64"), pd.to_datetime(pdf["date"])
+    ends = np.flatnonzero((dates.dt.to_period("M") != dates.shift(-1).dt.to_period("M")).to_numpy())
+    ends = ends[ends < len(closes) - 1]
+    steps, found, running, cuts = int(pdf["steps"].iloc[0]) if len(pdf) else 0, [], [np.zeros((LOOKBACK, LOOKBACK))], [0]
+    for end in ends:
+        samples = max(0, end + 1 - LOOKBACK)
+        if samples > cuts[-1]:
+            running.append(running[-1] + change_products(closes, cuts[-1], samples))
+            cuts.append(samples)
+        if end + 1 < MIN_SERIES:
+            continue
+        chosen = np.unique(np.searchsorted(cuts, np.linspace(0, samples, FOLDS + 1)))
+        parts = [running[b] - running[a] for a, b in itertools.pairwise(chosen)]
+        coefficients = fit_changes(parts, np.diff(np.array(cuts)[chosen]).tolist())
+        ahead = slice(end + 1, end + 1 + steps)
+        actual = closes[ahead]
+        found.append(pd.DataFrame({
+            "stock_symbol": pdf["stock_symbol"].iloc[0], "horizon": pdf["horizon"].iloc[0], "origin_date": pdf["date"].iloc[end],
+            "step": np.arange(1, len(actual) + 1), "target_date": pdf["date"].iloc[ahead].to_numpy(), "origin_close": closes[end],
+            "predicted": predicted_changes(closes[: end + 1], coefficients, steps)[: len(actual)], "actual": actual,
+        }))
+    return pd.concat(found) if found else pd.DataFrame(columns=[f.split()[0] for f in BACKTEST_SCHEMA.split(", ")])
+
+
 def fit_models(series: DataFrame) -> DataFrame:
     """One model row per (symbol, grain) of ``series`` (stock_symbol, grain, t, close)."""
     return series.groupBy("stock_symbol", "grain").applyInPandas(fit_series, MODEL_SCHEMA)

@@ -268,3 +268,65 @@ def with_signal(s: DataFrame, use_macd: bool = True) -> DataFrame:
         "signal",
         F.when(F.array_contains(arr, BUY), F.lit(BUY)).when(F.array_contains(arr, SELL), F.lit(SELL)).otherwise(F.lit(HOLD)),
     )
+
+
+#: Rows before a trade that its frames reach back to.
+FRAME_ROWS = 19
+
+
+def continued(lead: pd.DataFrame, rows: pd.DataFrame, state: np.ndarray | None, averages: Averages = Averages()) -> pd.DataFrame:
+    """All indicators, the signal and the averages' ``state`` for one symbol's next ``rows``.
+
+    ``rows`` and the ``lead`` before them have ``price``, ``quantity``, ``_cum_pq`` and ``_cum_q``;
+    the last two, VWAP's running sums, are made anew for ``rows``. The rules are those of the
+    functions above, for the few rows that a stream adds at a time.
+    """
+    n, both = len(lead), pd.concat([lead, rows], ignore_index=True)
+    price = both["price"].astype("float64").to_numpy()
+    known = ~np.isnan(price)
+    cents = np.where(known, np.round(np.nan_to_num(price) * 100), 0).astype("int64")
+
+    def frames(values: np.ndarray, size: int) -> np.ndarray:
+        padding = np.zeros(size - 1, values.dtype) if values.dtype != float else np.full(size - 1, np.nan)
+        return np.lib.stride_tricks.sliding_window_view(np.concatenate([padding, values]), size)[n:]
+
+    def sums(values: np.ndarray, size: int) -> np.ndarray:
+        return frames(values, size).sum(axis=1).astype(object)  # whole numbers of any size from here on
+
+    def mean(values: np.ndarray, count: np.ndarray) -> np.ndarray:
+        return np.divide(np.nansum(values, axis=1), count, out=np.full(len(count), np.nan), where=count > 0)
+
+    count10, count20 = (frames(known.astype("int64"), size).sum(axis=1) for size in (10, 20))
+    mid = mean(frames(price, 20), count20)
+    squares = np.nansum((frames(price, 20) - mid[:, None]) ** 2, axis=1)
+    spread = 2 * np.sqrt(np.divide(squares, count20 - 1, out=np.full(len(mid), np.nan), where=count20 > 1))
+    # A change to or from a missing price, and a series' first, count as none.
+    moved = np.concatenate([[False], known[1:] & known[:-1]])
+    change = np.where(moved, np.diff(price, prepend=np.nan), 0.0)
+    whole = np.where(moved, np.diff(cents, prepend=0), 0)
+    rows_seen = np.minimum(np.arange(n, len(both)) + 1, 15)
+    gain, loss = (np.nansum(frames(np.maximum(sign * change, 0), 15), axis=1) / rows_seen for sign in (1, -1))
+    states = averages.run(both["price"].iloc[n:].astype("float64"), state)
+    line = states[:, 1] - states[:, 2]
+
+    traded = (both["price"] * both["quantity"]).fillna(0).to_numpy(dtype=float)[n:]
+    before = lead[["_cum_pq", "_cum_q"]].iloc[-1] if n else (0.0, 0)
+    cum_pq = before[0] + np.cumsum(traded)
+    cum_q = int(before[1]) + np.cumsum(both["quantity"].fillna(0).to_numpy(dtype="int64")[n:])
+
+    own_cents, own_known = cents[n:].astype(object), known[n:]
+    over = own_cents * count10 - sums(cents, 10)
+    gains, losses = (sums(np.maximum(sign * whole, 0), 15) for sign in (1, -1))
+    total, n20 = sums(cents, 20), count20.astype(object)
+    below = total - n20 * own_cents
+    outside = below * below * (n20 - 1) > 4 * n20 * (n20 * sums(cents * cents, 20) - total * total)
+    buys = (own_known & (over > 0)) | (7 * gains < 3 * losses) | (gains + losses == 0) | (line > states[:, 3]) | (own_known & outside & (below > 0))
+    sells = (own_known & (over < 0)) | (3 * gains > 7 * losses) | (line < states[:, 3]) | (own_known & outside & (below < 0))
+    return rows.assign(
+        sma=mean(frames(price, 10), count10), ema=states[:, 0],
+        vwap=np.divide(cum_pq, cum_q, out=np.full(len(rows), np.nan), where=cum_q != 0),
+        rsi=100 - 100 / (1 + gain / np.where(loss == 0, 1e-9, loss)),
+        macd=line, macd_signal=states[:, 3], macd_hist=line - states[:, 3], upper_band=mid + spread, lower_band=mid - spread,
+        signal=np.where(buys.astype(bool), BUY, np.where(sells.astype(bool), SELL, HOLD)),
+        _cum_pq=cum_pq, _cum_q=cum_q, _state=states.tolist(),
+    )

@@ -6,12 +6,15 @@ state and outputs, and returns the job's final table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators.trades import distinct_trades
 from tickframe.session import new_folder, use_utc
 from tickframe.sources.tables import read_stream, read_table
 from tickframe.streaming import command_streams as CS
+from tickframe.streaming import holding_streams as HS
 from tickframe.streaming import lifecycle_streams as LS
 from tickframe.streaming import order_streams as OS
 from tickframe.streaming import trade_streams as TS
@@ -57,6 +60,20 @@ def trade_relay_batches(spark: SparkSession, root: str) -> DataFrame:
     return TS.relay_batches(distinct_trades(read_table(spark, root, "trade_tape")))
 
 
+def trade_push_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Push the trade stream to clients, one message for every five seconds with trades; all messages."""
+    folder = folder or new_folder(spark, "trade_push")
+    TS.run_trade_push(_trades(spark, root), folder)
+    return TS.final_pushes(BatchTables(spark, folder), dt.datetime.now(dt.timezone.utc))
+
+
+def holdings_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Settle the trade stream into holdings; each user's position in each stock as it ends."""
+    folder = folder or new_folder(spark, "holdings")
+    HS.run_holdings(_trades(spark, root), read_table(spark, root, "accounts"), read_table(spark, root, "instruments"), folder)
+    return HS.final_holdings(BatchTables(spark, folder))
+
+
 def order_persistence_job(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Consume the order-event stream into the history log and the current orders table."""
     use_utc(spark)
@@ -108,6 +125,34 @@ SELECT to_timestamp(floor(epoch_us(received_at) / 5000000) * 5) AS push_start,
 FROM t
 """
 
+# The messages pushed to clients: trades by five seconds of arrival.
+TRADE_PUSH_JOB_SQL = """
+SELECT to_timestamp(floor(epoch_us(received_at) / 5000000) * 5) AS push_start,
+       to_timestamp(floor(epoch_us(received_at) / 5000000) * 5 + 5) AS push_end,
+       count(*) AS trades, list(seq ORDER BY seq) AS seqs
+FROM trade_tape WHERE trade_id IS NOT NULL GROUP BY ALL
+"""
+
+# Shares held and mean purchase price per user and stock.
+HOLDINGS_JOB_SQL = """
+WITH t AS (
+  SELECT * FROM trade_tape WHERE trade_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY seq) = 1
+), s AS (
+  SELECT TRY_CAST(buy_user_id AS BIGINT) AS user_id, stock_symbol, CAST(matched_price AS DECIMAL(18,6)) AS price,
+         matched_quantity AS bought, 0 AS sold FROM t
+  UNION ALL
+  SELECT TRY_CAST(sell_user_id AS BIGINT), stock_symbol, CAST(matched_price AS DECIMAL(18,6)), 0, matched_quantity FROM t
+)
+SELECT s.user_id, i.stock_id, s.stock_symbol, CAST(sum(bought - sold) AS BIGINT) AS quantity,
+       CAST(CASE WHEN sum(bought) > 0 THEN
+         CAST((CAST(2 * sum(price * bought) * 1000000 AS HUGEINT) + CAST(sum(bought) AS HUGEINT) * 10000)
+              // (CAST(2 * sum(bought) AS HUGEINT) * 10000) AS DECIMAL(18,0)) / 100 ELSE 0 END AS DECIMAL(10,2)) AS mean_price
+FROM s JOIN (SELECT DISTINCT user_id FROM accounts) a ON a.user_id = s.user_id JOIN instruments i ON i.stock_symbol = s.stock_symbol
+WHERE price IS NOT NULL AND bought IS NOT NULL AND sold IS NOT NULL
+GROUP BY ALL
+"""
+
 # Final candles once late trades (window ended at or before the latest earlier trade time
 # minus 10 seconds, in arrival order) are dropped.
 CANDLE_STREAM_JOB_SQL = """

@@ -13,6 +13,7 @@ with the number of batches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -95,6 +96,31 @@ class BatchTables:
             f"{self.folder}/_snapshots/{table}")
 
 
+def write_once(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write a batch's rows to ``<folder>/batch_id=<n>`` for another stream to read, unless they are there.
+
+    The files appear together, by renaming their folder, so that a reader never sees a part of a
+    batch, and a batch that runs again adds nothing.
+    """
+    jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id={batch_id}")
+    files = target.getFileSystem(conf)
+    if files.exists(target):
+        return
+    staged = f"{folder}_staged/{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    files.mkdirs(target.getParent())
+    files.rename(jvm.org.apache.hadoop.fs.Path(staged), target)
+
+
+def use_key_value_store(spark: SparkSession) -> None:
+    """Let streams started from now on keep their state in RocksDB, which reads only the keys a batch touches."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 processing_time: str | None = None, output_mode: str = "append"):
     """Run ``handle`` on every micro-batch. Without ``processing_time`` the query processes

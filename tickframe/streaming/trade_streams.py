@@ -1,35 +1,37 @@
 """Streaming jobs over the trade topic: candles, volume and price alerts, indicators, relay.
 
-Every job drops undecodable messages and keeps the first delivery (smallest ``seq``) of each
-trade: within a micro-batch by aggregation, across batches against the trades already seen.
+Each job is two streams. The first keeps a trade's first delivery (smallest ``seq``) and drops
+undecodable messages and copies; it writes what is new to the ``trades`` folder. The second reads
+that folder and keeps the job's own state: totals, candles, last prices or whole series. All of this
+is keyed state in Spark's state store, of which a batch reads the keys that it touches. Handlers of
+batches only write results, each under its batch's number, so that a batch that runs again repeats
+nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickframe.functions.joins import join_null_safe
 from tickframe.functions.time import MICROS_PER_SECOND, shift_seconds, tumble_start
-from tickframe.operators.alerts import price_alerts
 from tickframe.operators.sequence import SeriesLayout, own_rows, running_max_before
-from tickframe.operators.trades import distinct_trades
 from tickframe.plans.indicator_jobs import FEED_COLUMNS, indicator_frame
 from tickframe.sources.sinks import as_messages, publish_json
-from tickframe.streaming.state import BatchTables, run_batches
-
-TRADE_COLUMNS = ("received_at", "stock_symbol", "matched_price", "matched_quantity", "trade_timestamp")
-TRADES_STATE = ("trade_id STRING, seq BIGINT, received_at TIMESTAMP, stock_symbol STRING, matched_price DOUBLE, "
-                "matched_quantity INT, trade_timestamp TIMESTAMP")
-CANDLE_STATE = ("stock_symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, open DOUBLE, high DOUBLE, "
-                "low DOUBLE, close DOUBLE, volume BIGINT, open_ts TIMESTAMP, close_ts TIMESTAMP")
-CANDLE_COLUMNS = ("stock_symbol", "window_start", "window_end", "open", "high", "low", "close", "volume")
-ALERT_STATE = "stock_symbol STRING, seq BIGINT, trade_timestamp TIMESTAMP, prev_price DOUBLE, current_price DOUBLE, change_pct DOUBLE"
-VOLUME_STATE = "stock_symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, total_volume BIGINT"
-FEED_STATE = ("stock_symbol STRING, seq BIGINT, trade_timestamp TIMESTAMP, price DOUBLE, quantity INT, sma DOUBLE, "
-              "ema DOUBLE, vwap DOUBLE, rsi DOUBLE, macd DOUBLE, macd_signal DOUBLE, macd_hist DOUBLE, "
-              "upper_band DOUBLE, lower_band DOUBLE, signal STRING")
-FEED_STATE_SUMS = FEED_STATE + ", _cum_pq DOUBLE, _cum_q BIGINT"
+from tickframe.streaming.indicator_state import NO_TIME, OUTPUT, PART_ROWS, IndicatorSeries
+from tickframe.streaming.state import BatchTables, run_batches, use_key_value_store, write_once
+
+TRADES = ("trade_id STRING, seq BIGINT, received_at TIMESTAMP, stock_symbol STRING, matched_price DOUBLE, "
+          "matched_quantity INT, trade_timestamp TIMESTAMP, late BOOLEAN")
+CANDLES = ("stock_symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, open DOUBLE, high DOUBLE, "
+           "low DOUBLE, close DOUBLE, volume BIGINT")
+ALERTS = "stock_symbol STRING, seq BIGINT, trade_timestamp TIMESTAMP, prev_price DOUBLE, current_price DOUBLE, change_pct DOUBLE"
+VOLUMES = "stock_symbol STRING, window_start TIMESTAMP, window_end TIMESTAMP, total_volume BIGINT"
+WINDOW = ["stock_symbol", "window_start"]
 
 
 def publish_batch(tables: BatchTables, df: DataFrame, key: str, topic: str, batch_id: int,
@@ -43,156 +45,146 @@ def publish_batch(tables: BatchTables, df: DataFrame, key: str, topic: str, batc
         publish_json(df, key, topic, kafka_servers)
 
 
-def fresh_trades(batch: DataFrame, tables: BatchTables, batch_id: int) -> DataFrame:
-    """This batch's trades not delivered before, stored in the ``trades`` table."""
-    firsts = distinct_trades(batch, TRADE_COLUMNS)
-    seen = tables.read("trades", TRADES_STATE, before=batch_id).select("trade_id")
-    return tables.write(firsts.join(seen, "trade_id", "left_anti"), "trades", batch_id)
-
+def distinct_trades(trades: DataFrame, folder: str, processing_time: str | None = None,
+                    mark: Callable[[DataFrame, int], DataFrame] | None = None, columns: str = TRADES) -> DataFrame:
+    """The first delivery of every trade, as a stream of its own.
 
-def candle_handler(tables: BatchTables, width_seconds: int = 60, lateness_seconds: int = 10):
-    """Candles with exact lateness: a trade is dropped when its window ends at or before
-    ``W - lateness``, W being the latest trade time among trades that arrived before it."""
-    keys = ["stock_symbol", "window_start"]
+    The state holds each trade's first delivery and the times of the first and last batch that
+    brought it: a trade is new when these are the same. ``mark`` may set ``late`` on a batch's new
+    trades before they are written. ``columns`` are those of the new stream.
+    """
+    use_key_value_store(trades.sparkSession)
+    kept = [c.split()[0] for c in columns.split(", ") if c.split()[0] not in ("trade_id", "late")]
+    timed = trades.where(F.col("trade_id").isNotNull()).withColumn("batch_time", F.current_timestamp())
+    firsts = timed.groupBy("trade_id").agg(
+        F.min(F.struct(*kept)).alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("until"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = fresh_trades(batch, tables, batch_id)
-        seen_max = tables.read("watermark", "w TIMESTAMP", before=batch_id).agg(F.max("w")).first()[0]
-        # Latest trade time among the trades that arrived earlier in this batch, combined with
-        # the latest time of earlier batches.
+        new = batch.where("since = until").select("trade_id", "first.*", F.lit(False).alias("late"))
+        write_once(mark(new, batch_id) if mark else new, f"{folder}/trades", batch_id)
+
+    run_batches(firsts, handle, f"{folder}/checkpoint", processing_time, "update")
+    return trades.sparkSession.readStream.schema(columns).parquet(f"{folder}/trades")
+
+
+def _run(found: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, processing_time: str | None,
+         mode: str = "update"):
+    return run_batches(found, handle, f"{folder}/results_checkpoint", processing_time, mode)
+
+
+def late_marker(tables: BatchTables, width_seconds: int, lateness_seconds: int) -> Callable[[DataFrame, int], DataFrame]:
+    """Mark trades as late whose window ends at or before ``W - lateness``, W being the latest trade
+    time among trades that arrived before them, and count them per batch."""
+
+    def mark(new: DataFrame, batch_id: int) -> DataFrame:
+        latest = tables.read("watermark", "w TIMESTAMP").where(F.col("batch_id") == batch_id - 1).agg(F.max("w")).first()[0]
+        latest = F.lit(latest).cast("timestamp")
         arrival = SeriesLayout(key="_stream", order=("seq",), halo_rows=0)
         before = running_max_before(new.withColumn("_stream", F.lit(0)), "trade_timestamp", arrival).drop("_stream")
-        w = F.greatest(F.col("_max_before"), F.lit(seen_max).cast("timestamp"))
-        start = tumble_start(F.col("trade_timestamp"), width_seconds)
-        marked = before.where(F.col("trade_timestamp").isNotNull()).withColumn("_w", w).withColumn(
-            "_late", F.coalesce(
-                F.unix_micros(shift_seconds(start, width_seconds))
-                <= F.unix_micros("_w") - F.lit(lateness_seconds * MICROS_PER_SECOND), F.lit(False)))
-        tables.write(marked.agg(F.count_if("_late").alias("dropped")), "dropped", batch_id)
-        kept = marked.where(~F.col("_late"))
-        priced = F.col("matched_price").isNotNull()
-        fresh = kept.withColumn("window_start", start).groupBy(*keys).agg(
-            F.min(F.when(priced, F.struct(F.col("trade_timestamp").alias("t"), F.col("matched_price").alias("p")))).alias("_o"),
-            F.max(F.when(priced, F.struct(F.col("trade_timestamp").alias("t"), F.col("matched_price").alias("p")))).alias("_c"),
-            F.max("matched_price").alias("high"), F.min("matched_price").alias("low"),
-            F.sum("matched_quantity").cast("bigint").alias("volume"),
-        )
-        prior = tables.latest("candles", CANDLE_STATE, keys, before=batch_id).transform(join_null_safe, fresh.select(*keys), keys, "left_semi")
-        both = prior.select(
-            *keys,
-            F.when(F.col("open").isNotNull(), F.struct(F.col("open_ts").alias("t"), F.col("open").alias("p"))).alias("_o"),
-            F.when(F.col("close").isNotNull(), F.struct(F.col("close_ts").alias("t"), F.col("close").alias("p"))).alias("_c"),
-            "high", "low", "volume",
-        ).unionByName(fresh)
-        merged = both.groupBy(*keys).agg(
-            F.min("_o").alias("_o"), F.max("_c").alias("_c"), F.max("high").alias("high"),
-            F.min("low").alias("low"), F.sum("volume").cast("bigint").alias("volume"),
-        ).select(
-            *keys, shift_seconds(F.col("window_start"), width_seconds).alias("window_end"),
-            F.col("_o.p").alias("open"), "high", "low", F.col("_c.p").alias("close"), "volume",
-            F.col("_o.t").alias("open_ts"), F.col("_c.t").alias("close_ts"),
-        )
-        changed = tables.write(merged, "candles", batch_id)
-        publish_batch(tables, changed.select(*CANDLE_COLUMNS), "stock_symbol", "candles", batch_id)
-        tables.write(new.agg(F.greatest(F.max("trade_timestamp"), F.lit(seen_max).cast("timestamp")).alias("w")),
-                     "watermark", batch_id)
-        tables.compact("trades", TRADES_STATE, batch_id)
-        tables.compact("candles", CANDLE_STATE, batch_id, keys)
-        tables.compact("watermark", "w TIMESTAMP", batch_id)
-
-    return handle
+        end = shift_seconds(tumble_start(F.col("trade_timestamp"), width_seconds), width_seconds)
+        limit = shift_seconds(F.greatest("_max_before", latest), -lateness_seconds)
+        marked = tables.write(before.withColumn("late", F.coalesce(end <= limit, F.lit(False))).drop("_max_before"), "marked", batch_id)
+        tables.write(marked.agg(F.count_if("late").alias("dropped")), "dropped", batch_id)
+        tables.write(marked.agg(F.greatest(F.max("trade_timestamp"), latest).alias("w")), "watermark", batch_id)
+        return marked
+
+    return mark
 
 
 def run_candle_stream(trades: DataFrame, folder: str, width_seconds: int = 60, lateness_seconds: int = 10,
                       processing_time: str | None = None):
     """Live candles over a trade stream; candles are upserted by (symbol, window) and each
-    change is published keyed by symbol."""
+    change is published keyed by symbol. Late trades are dropped."""
     tables = BatchTables(trades.sparkSession, folder)
-    return run_batches(trades, candle_handler(tables, width_seconds, lateness_seconds), f"{folder}/checkpoint",
-                       processing_time)
+    new = distinct_trades(trades, folder, processing_time, late_marker(tables, width_seconds, lateness_seconds))
+    priced = F.when(F.col("matched_price").isNotNull(), F.struct("trade_timestamp", "matched_price"))
+    found = (
+        new.where("trade_timestamp IS NOT NULL AND NOT late")
+        .groupBy("stock_symbol", tumble_start(F.col("trade_timestamp"), width_seconds).alias("window_start"))
+        .agg(F.min(priced).alias("first"), F.max(priced).alias("last"), F.max("matched_price").alias("high"),
+             F.min("matched_price").alias("low"), F.sum("matched_quantity").alias("volume"))
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        end = shift_seconds(F.col("window_start"), width_seconds).alias("window_end")
+        changed = batch.select(*WINDOW, end, F.col("first.matched_price").alias("open"), "high", "low",
+                               F.col("last.matched_price").alias("close"), "volume")
+        publish_batch(tables, tables.write(changed, "candles", batch_id), "stock_symbol", "candles", batch_id)
+
+    return _run(found, handle, folder, processing_time)
 
 
 def final_candles(tables: BatchTables) -> DataFrame:
-    return tables.latest("candles", CANDLE_STATE, ["stock_symbol", "window_start"]).select(*CANDLE_COLUMNS)
+    return tables.latest("candles", CANDLES, WINDOW).select(*(c.split()[0] for c in CANDLES.split(", ")))
 
 
 def run_volume_alert_stream(trades: DataFrame, folder: str, threshold: int = 1000, processing_time: str | None = None):
     """Per symbol and minute volume totals; every total above ``threshold`` that changes is
-    upserted into the alert log and published. Of a trade's copies only the first delivered
-    counts. Late trades still count: the alerts have no lateness limit."""
+    upserted into the alert log and published. Late trades still count: the alerts have no
+    lateness limit."""
     tables = BatchTables(trades.sparkSession, folder)
-    keys = ["stock_symbol", "window_start"]
+    found = (
+        distinct_trades(trades, folder, processing_time).where("trade_timestamp IS NOT NULL")
+        .groupBy("stock_symbol", tumble_start(F.col("trade_timestamp"), 60).alias("window_start"))
+        .agg(F.sum("matched_quantity").alias("total_volume"))
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = fresh_trades(batch, tables, batch_id).where(F.col("trade_timestamp").isNotNull())
-        added = new.withColumn("window_start", tumble_start(F.col("trade_timestamp"), 60)).groupBy(*keys).agg(
-            F.sum("matched_quantity").cast("bigint").alias("total_volume"))
-        before = join_null_safe(tables.latest("totals", VOLUME_STATE, keys, before=batch_id), added.select(*keys), keys, "left_semi")
-        totals = before.select(*keys, "total_volume").unionByName(added).groupBy(*keys).agg(
-            F.sum("total_volume").cast("bigint").alias("total_volume"))
-        totals = tables.write(totals.select(
-            *keys, shift_seconds(F.col("window_start"), 60).alias("window_end"), "total_volume"), "totals", batch_id)
-        written = tables.write(totals.where(F.col("total_volume") > threshold), "alerts", batch_id)
-        publish_batch(tables, written, "stock_symbol", "volume_alerts", batch_id)
-        tables.compact("trades", TRADES_STATE, batch_id)
-        tables.compact("totals", VOLUME_STATE, batch_id, keys)
-        tables.compact("alerts", VOLUME_STATE, batch_id, keys)
-
-    return run_batches(trades, handle, f"{folder}/checkpoint", processing_time)
+        above = batch.where(F.col("total_volume") > threshold).select(
+            *WINDOW, shift_seconds(F.col("window_start"), 60).alias("window_end"), "total_volume")
+        publish_batch(tables, tables.write(above, "alerts", batch_id), "stock_symbol", "volume_alerts", batch_id)
+
+    return _run(found, handle, folder, processing_time)
 
 
 def final_volume_alerts(tables: BatchTables) -> DataFrame:
-    return tables.latest("alerts", VOLUME_STATE, ["stock_symbol", "window_start"])
+    return tables.latest("alerts", VOLUMES, WINDOW)
+
+
+def _price_moves(threshold_pct: float):
+    def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs)).sort_values("seq", ignore_index=True)
+        before = state.get[0] if state.exists else None
+        price = pdf["matched_price"].astype("float64")
+        previous = price.shift(1)
+        previous.iloc[0] = before
+        pct = (price - previous) / previous.where(previous != 0) * 100.0
+        last = price.iloc[-1]
+        state.update((None if pd.isna(last) else float(last),))
+        found = pd.DataFrame({"stock_symbol": key[0], "seq": pdf["seq"], "trade_timestamp": pdf["trade_timestamp"],
+                              "prev_price": previous, "current_price": price, "change_pct": pct})
+        yield found[pct.abs() > threshold_pct]
+
+    return run
 
 
 def run_price_alert_stream(trades: DataFrame, folder: str, threshold_pct: float = 1.0, processing_time: str | None = None):
-    """Price-move alerts with each symbol's last price carried across batches and restarts."""
+    """Price-move alerts, with each symbol's last price kept across batches and restarts.
+
+    The first trade never alerts, and a previous price of 0 or none gives no alert.
+    """
     tables = BatchTables(trades.sparkSession, folder)
+    found = distinct_trades(trades, folder, processing_time).groupBy("stock_symbol").applyInPandasWithState(
+        _price_moves(threshold_pct), ALERTS, "price DOUBLE", "append", GroupStateTimeout.NoTimeout)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = fresh_trades(batch, tables, batch_id)
-        last = tables.latest("last_price", "stock_symbol STRING, seq BIGINT, matched_price DOUBLE", ["stock_symbol"],
-                             before=batch_id)
-        # The previous batch's last trade of each symbol leads its series; a series' first row
-        # never alerts, so every alert belongs to this batch.
-        seeded = last.select("stock_symbol", "seq", F.lit(None).cast("timestamp").alias("trade_timestamp"),
-                             "matched_price").unionByName(new.select("stock_symbol", "seq", "trade_timestamp", "matched_price"))
-        alerts = tables.write(price_alerts(seeded, threshold_pct), "alerts", batch_id)
-        publish_batch(tables, alerts, "stock_symbol", "price_alerts", batch_id)
-        tail = seeded.groupBy("stock_symbol").agg(F.max_by(F.struct("seq", "matched_price"), "seq").alias("_r"))
-        tables.write(tail.select("stock_symbol", "_r.*"), "last_price", batch_id)
-        tables.compact("trades", TRADES_STATE, batch_id)
-        tables.compact("last_price", "stock_symbol STRING, seq BIGINT, matched_price DOUBLE", batch_id, ["stock_symbol"])
-
-    return run_batches(trades, handle, f"{folder}/checkpoint", processing_time)
+        publish_batch(tables, tables.write(batch, "alerts", batch_id), "stock_symbol", "price_alerts", batch_id)
 
+    return _run(found, handle, folder, processing_time, "append")
 
-def final_price_alerts(tables: BatchTables) -> DataFrame:
-    return tables.read("alerts", ALERT_STATE).drop("batch_id")
 
-
-INDICATOR_HALO = 1_000
-# Rows kept per symbol beyond the lead-in, so that trades arriving up to this many trades late
-# are still recomputed from the cache alone.
-LATE_MARGIN = 4_000
-RECENT_STATE = ("stock_symbol STRING, seq BIGINT, trade_timestamp TIMESTAMP, matched_price DOUBLE, "
-                "matched_quantity INT, _cum_pq DOUBLE, _cum_q BIGINT")
-RECENT_META = "stock_symbol STRING, n_total BIGINT"
-_TRADE_FIELDS = ["stock_symbol", "seq", "trade_timestamp", "matched_price", "matched_quantity"]
+def final_price_alerts(tables: BatchTables) -> DataFrame:
+    return tables.read("alerts", ALERTS).drop("batch_id")
 
 
-def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str | None = None,
-                         halo: int = INDICATOR_HALO, scope: str = "continuous", late_margin: int = LATE_MARGIN):
+def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str | None = None, scope: str = "continuous",
+                         part_rows: int = PART_ROWS):
     """Indicators and the signal for every trade with state carried across batches.
 
-    For each symbol in a batch, rows from its earliest new trade on are recomputed (so a late
-    trade corrects the rows after it) over that tail plus the ``halo`` trades before it, which
-    is exact for every frame and for the averages' warm-up; VWAP continues from stored running
-    sums. Rows are upserted by ``seq`` into the indicator log and published.
-
-    The state read per batch is bounded: each symbol keeps its last ``halo + late_margin``
-    trades with their running sums. Only a trade later than that cache reaches back to reads
-    the symbol's full trade log.
+    A late trade takes its place in its symbol's series, and the rows after it are computed again
+    from the nearest checkpoint before it; there is one every ``part_rows`` trades. Rows are upserted
+    by ``seq`` into the indicator log and published. A batch's new trades of one symbol are taken by
+    one task, so limit the files of a batch where much is read at once.
 
     ``scope="batch"`` instead computes each micro-batch's trades on their own, restarting every
     indicator per batch, as dashboards that only chart the latest batch do.
@@ -200,117 +192,26 @@ def run_indicator_stream(trades: DataFrame, folder: str, processing_time: str |
     if scope not in ("continuous", "batch"):
         raise ValueError("scope is 'continuous' or 'batch'")
     tables = BatchTables(trades.sparkSession, folder)
-    order = F.struct(F.col("trade_timestamp").isNull(), F.col("trade_timestamp"), F.col("seq"))
-    keep = halo + late_margin
-
-    def newest(df: DataFrame, n: int) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("stock_symbol").orderBy(F.col("_key").desc()))
-        return df.withColumn("_r", rank).where(F.col("_r") <= n).drop("_r")
-
-    def offsets_from(lead: DataFrame) -> DataFrame:
-        # Sums before the recomputed segment: the stored sums of the last lead-in row less the
-        # lead-in's own share.
-        return lead.groupBy("stock_symbol").agg(
-            F.max_by(F.struct("_cum_pq", "_cum_q"), "_key").alias("_last"),
-            F.sum(F.col("matched_price") * F.col("matched_quantity")).alias("_h_pq"),
-            F.sum("matched_quantity").cast("bigint").alias("_h_q"),
-        ).select("stock_symbol", (F.coalesce("_last._cum_pq", F.lit(0.0)) - F.col("_h_pq")).alias("_o_pq"),
-                 (F.coalesce("_last._cum_q", F.lit(0)) - F.col("_h_q")).alias("_o_q"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = fresh_trades(batch, tables, batch_id)
-        if scope == "batch":
-            alone = own_rows(indicator_frame(new)).select(*FEED_COLUMNS, "_cum_pq", "_cum_q")
-            written = tables.write(alone, "rows", batch_id)
-            publish_batch(tables, written.select(*FEED_COLUMNS), "stock_symbol", "indicators", batch_id)
-            tables.compact("trades", TRADES_STATE, batch_id)
-            return
-        start = new.groupBy("stock_symbol").agg(F.min(order).alias("_start"), F.count(F.lit(1)).alias("_n_new"))
-        meta = tables.read("recent_meta", RECENT_META, before=batch_id)
-        last_touch = meta.groupBy("stock_symbol").agg(F.max("batch_id").alias("_last"),
-                                                      F.max_by("n_total", "batch_id").alias("n_total"))
-        cache = (
-            tables.read("recent", RECENT_STATE, before=batch_id).transform(join_null_safe, last_touch, "stock_symbol")
-            .where(F.col("batch_id") == F.col("_last")).drop("batch_id", "_last", "n_total")
-            .transform(join_null_safe, start.select("stock_symbol", "_start"), "stock_symbol").withColumn("_key", order)
-        )
-        before = cache.groupBy("stock_symbol").agg(F.count_if(F.col("_key") < F.col("_start")).alias("_n_before"))
-        if tables.has("recent_meta"):
-            plan = start.transform(join_null_safe, last_touch.select("stock_symbol", "n_total"), "stock_symbol", "left").transform(join_null_safe, 
-                before, "stock_symbol", "left")
-            from_cache = F.col("n_total").isNull() | (F.col("n_total") <= keep) | (F.col("_n_before") >= halo)
-            # One small row per touched symbol, written once so the branches below share it.
-            plan = tables.write(plan.withColumn("_cached", from_cache), "plan", batch_id)
-            ok = plan.where("_cached").select("stock_symbol")
-            late = plan.where(~F.col("_cached")).select("stock_symbol", "_start")
-            any_late = late.limit(1).count() > 0
-        else:  # the stream's first batch: every symbol starts fresh
-            ok, late, any_late = start.select("stock_symbol"), None, False
-
-        # Symbols whose earliest new trade falls inside their cache.
-        cached = cache.transform(join_null_safe, ok, "stock_symbol", "left_semi")
-        lead_ok = newest(cached.where(F.col("_key") < F.col("_start")), halo)
-        tail_ok = cached.where(F.col("_key") >= F.col("_start")).select(*_TRADE_FIELDS).unionByName(
-            new.transform(join_null_safe, ok, "stock_symbol", "left_semi").select(*_TRADE_FIELDS))
-        offsets = offsets_from(lead_ok)
-        tail = tail_ok
-        segment = tail.unionByName(lead_ok.select(*_TRADE_FIELDS))
-        if any_late:
-            # Symbols with a trade later than the cache reaches: read their full trade log.
-            history = (
-                tables.read("trades", TRADES_STATE).where(F.col("batch_id") <= batch_id).drop("batch_id")
-                .transform(join_null_safe, late, "stock_symbol").withColumn("_key", order)
-            )
-            emitted = tables.latest("rows", FEED_STATE_SUMS, ["seq"], before=batch_id).transform(join_null_safe, 
-                late.select("stock_symbol"), "stock_symbol", "left_semi").select("seq", "_cum_pq", "_cum_q")
-            lead_late = newest(history.where(F.col("_key") < F.col("_start")), halo).join(emitted, "seq", "left")
-            tail_late = history.where(F.col("_key") >= F.col("_start")).select(*_TRADE_FIELDS)
-            offsets = offsets.unionByName(offsets_from(lead_late))
-            tail = tail.unionByName(tail_late)
-            segment = segment.unionByName(tail_late).unionByName(lead_late.select(*_TRADE_FIELDS))
-        frame = own_rows(indicator_frame(segment)).transform(join_null_safe, offsets, "stock_symbol", "left")
-        cum_pq = F.coalesce(F.col("_o_pq"), F.lit(0.0)) + F.col("_cum_pq")
-        cum_q = F.coalesce(F.col("_o_q"), F.lit(0)) + F.col("_cum_q")
-        rows = (
-            frame.join(tail.select("seq"), "seq", "left_semi")
-            .withColumn("_cum_pq", cum_pq).withColumn("_cum_q", cum_q)
-            .withColumn("vwap", F.when(F.col("_cum_q") != 0, F.col("_cum_pq") / F.col("_cum_q")))
-        )
-        written = tables.write(rows.select(*FEED_COLUMNS, "_cum_pq", "_cum_q"), "rows", batch_id)
-        publish_batch(tables, written.select(*FEED_COLUMNS), "stock_symbol", "indicators", batch_id)
-
-        # The new cache of every touched symbol: its last rows before the recomputed tail, then
-        # the tail with its new sums.
-        kept_before = cached.where(F.col("_key") < F.col("_start")).select(*_TRADE_FIELDS, "_cum_pq", "_cum_q")
-        recomputed = written.select("stock_symbol", "seq", "trade_timestamp", F.col("price").alias("matched_price"),
-                                    F.col("quantity").alias("matched_quantity"), "_cum_pq", "_cum_q")
-        pieces = kept_before.unionByName(recomputed)
-        if any_late:
-            pieces = pieces.unionByName(
-                tables.latest("rows", FEED_STATE_SUMS, ["seq"], before=batch_id).transform(join_null_safe, late, "stock_symbol")
-                .withColumn("_key", order).where(F.col("_key") < F.col("_start"))
-                .select("stock_symbol", "seq", "trade_timestamp", F.col("price").alias("matched_price"),
-                        F.col("quantity").alias("matched_quantity"), "_cum_pq", "_cum_q"))
-        recent = newest(pieces.withColumn("_key", order), keep)
-        tables.write(recent.drop("_key"), "recent", batch_id)
-        counts = start.transform(join_null_safe, last_touch.select("stock_symbol", "n_total"), "stock_symbol", "left").select(
-            "stock_symbol", (F.coalesce("n_total", F.lit(0)) + F.col("_n_new")).alias("n_total"))
-        tables.write(counts, "recent_meta", batch_id)
-        tables.compact("trades", TRADES_STATE, batch_id)
-        tables.compact("rows", FEED_STATE_SUMS, batch_id, ["seq"])
-        tables.compact("recent_meta", RECENT_META, batch_id, ["stock_symbol"])
-        if tables.due(batch_id):
-            touch = tables.read("recent_meta", RECENT_META, before=batch_id + 1).groupBy("stock_symbol").agg(
-                F.max("batch_id").alias("_last"))
-            live = tables.read("recent", RECENT_STATE, before=batch_id + 1).transform(join_null_safe, touch, "stock_symbol").where(
-                F.col("batch_id") == F.col("_last")).drop("_last")
-            tables.compact("recent", RECENT_STATE, batch_id, rows=live)
-
-    return run_batches(trades, handle, f"{folder}/checkpoint", processing_time)
+        publish_batch(tables, tables.write(batch, "rows", batch_id), "stock_symbol", "indicators", batch_id)
+
+    if scope == "batch":
+
+        def alone(new: DataFrame, batch_id: int) -> DataFrame:
+            handle(own_rows(indicator_frame(new)).select(*FEED_COLUMNS), batch_id)
+            return new
+
+        return distinct_trades(trades, folder, processing_time, alone)
+    found = distinct_trades(trades, folder, processing_time).select(
+        "stock_symbol", "seq", F.coalesce(F.unix_micros("trade_timestamp"), F.lit(NO_TIME)).alias("t"),
+        F.col("matched_price").alias("price"), F.col("matched_quantity").alias("quantity"),
+    ).groupBy("stock_symbol").transformWithStateInPandas(IndicatorSeries(part_rows), OUTPUT, "Update", "None")
+    return _run(found, handle, folder, processing_time)
 
 
 def final_indicator_rows(tables: BatchTables) -> DataFrame:
-    return tables.latest("rows", FEED_STATE_SUMS, ["seq"]).select(*FEED_COLUMNS)
+    return tables.latest("rows", OUTPUT, ["seq"]).select(*FEED_COLUMNS)
 
 
 def relay_batches(trades: DataFrame, seconds: int = 5) -> DataFrame:
@@ -324,14 +225,50 @@ def relay_batches(trades: DataFrame, seconds: int = 5) -> DataFrame:
     )
 
 
-def run_trade_relay(trades: DataFrame, folder: str, seconds: int = 5, continuous: bool = False):
-    """Push new trades to clients every ``seconds`` seconds, one JSON message per trade keyed
-    by symbol (a topic or folder that the client gateway reads)."""
+PUSHES = "push_start TIMESTAMP, push_end TIMESTAMP, trades BIGINT, seqs ARRAY<BIGINT>, message STRING"
+
+
+def run_trade_push(trades: DataFrame, folder: str, seconds: int = 5, processing_time: str | None = None):
+    """Send clients one message for every ``seconds`` seconds in which trades arrived.
+
+    A message is a JSON array of whole trades in ``seq`` order, copies included; undecodable rows are
+    left out. Spark's state store gathers each interval's trades. As trades come in order of arrival,
+    an interval is over when a trade of a later one is there: the newest interval is held until then,
+    or until ``push_overdue`` finds its time over.
+    """
     tables = BatchTables(trades.sparkSession, folder)
+    start = tumble_start(F.col("received_at"), seconds).alias("push_start")
+    found = trades.where(F.col("trade_id").isNotNull()).groupBy(start).agg(F.collect_list(F.struct(*trades.columns)).alias("rows"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = fresh_trades(batch, tables, batch_id)
-        publish_batch(tables, new, "stock_symbol", "trades", batch_id)
-        tables.compact("trades", TRADES_STATE, batch_id)
+        rows = F.array_sort("rows")  # seq comes first
+        changed = batch.select("push_start", shift_seconds(F.col("push_start"), seconds).alias("push_end"),
+                               F.size("rows").cast("bigint").alias("trades"), rows.seq.alias("seqs"), F.to_json(rows).alias("message"))
+        held = tables.read("held", PUSHES).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        changed = tables.write(changed, "changed", batch_id)
+        # An interval that goes on in this batch comes whole from the state, in place of what was held.
+        known = changed.unionByName(held.join(changed, "push_start", "left_anti"))
+        newest = known.agg(F.max("push_start")).first()[0]
+        sent = tables.write(known.where(F.col("push_start") < F.lit(newest)), "pushes", batch_id)
+        tables.write(sent.select("message"), "published/trade_pushes", batch_id)
+        tables.write(known.where(F.col("push_start") == F.lit(newest)), "held", batch_id)
+
+    return run_batches(found, handle, f"{folder}/checkpoint", processing_time, "update")
+
 
-    return run_batches(trades, handle, f"{folder}/checkpoint", f"{seconds} seconds" if continuous else None)
+def push_overdue(tables: BatchTables, now: dt.datetime) -> DataFrame:
+    """The held message, if its interval was over at ``now``: no trade can arrive in it any more."""
+    held = tables.read("held", PUSHES)
+    last = held.agg(F.max("batch_id").alias("batch_id"))
+    return held.join(last, "batch_id").where(F.col("push_end") <= F.lit(now))
+
+
+def final_pushes(tables: BatchTables, now: dt.datetime) -> DataFrame:
+    """All messages due by ``now``.
+
+    Should a trade come with an earlier arrival time than those before it, its interval was sent
+    again with it, and the later message counts.
+    """
+    sent = tables.read("pushes", PUSHES).unionByName(push_overdue(tables, now))
+    return sent.groupBy("push_start").agg(F.max_by(F.struct("push_end", "trades", "seqs"), "batch_id").alias("m")).select(
+        "push_start", "m.*")

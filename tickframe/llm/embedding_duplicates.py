@@ -136,8 +136,9 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> DataFrame
     classes = vectors.where(usable).groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     classes = saved(classes, "similar-vectors")
     total, width = classes.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-    # Across a random direction, vectors just similar enough lie about so far apart.
-    margin = float(np.sqrt(max(0.0, 2 - 2 * least_cosine) / width))
+    # Across a random direction, vectors just similar enough lie about twice as far apart. Wider
+    # overlaps copy each vector into ever more leaves; a pair that one tree parts meets in another.
+    margin = 0.5 * float(np.sqrt(max(0.0, 2 - 2 * least_cosine) / width))
     sample = classes.orderBy(F.xxhash64("node"), "node").limit(SAMPLE_ROWS).select("embedding").toArrow()
     forest = _forest(_units(parts(sample.column(0)), width) if total else np.zeros((0, width)), total, margin)
     routed = classes.mapInArrow(

@@ -6,7 +6,9 @@ topic. Both models hold rates of words and of pairs of neighbouring words over o
 which is that of the whole corpus and grows with it. So their counts are held by no single task:
 words and pairs are dealt into buckets by hash, with the texts they stand in, and each bucket
 counts its own and adds up what they cost each text. Only those that stand in very many texts
-are counted beforehand, since each would fill a bucket; their number is bounded.
+are counted beforehand, since each would fill a bucket; their number is bounded. Most pairs stand
+in one text alone. These cost the same wherever they are, so every text is charged that for all it
+has, and buckets return only what others cost more or less.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from tickframe.llm.tables import saved
 SAMPLE_TEXTS = 2000
 #: Entries of a bucket, one for each text that a word or pair stands in. With 40 bits of hash
 #: beside the bucket's number, a few in a million share their counts with another.
-BUCKET_ENTRIES = 3_000_000
+BUCKET_ENTRIES = 1_000_000
 
 
 def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +65,11 @@ def _bits(n: np.ndarray, wanted: np.ndarray, counts: np.ndarray, totals: np.ndar
     return -n * np.log2(rate * (counts + 1) / (totals[:, None] * rate + 1))
 
 
+def _alone(totals: np.ndarray) -> np.ndarray:
+    """What each occurrence of a gram costs that stands in no other text."""
+    return _bits(np.ones(1), np.zeros(1, bool), np.array([[1.0], [0.0]]), totals)[:, 0]
+
+
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts each gram stands."""
     for batch in batches:
@@ -99,7 +106,8 @@ def _dealt(common: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets:
                 at, side = _found(common, gram), flags[texts.first + row]
                 known = at < len(common)
                 bits = _bits(n[known], side[known], counts[:, at[known]], totals)
-                bits = [np.bincount(row[known], b, minlength=len(texts)) for b in bits]
+                others = np.bincount(row[~known], n[~known], minlength=len(texts))
+                bits = [np.bincount(row[known], b, minlength=len(texts)) + others * a for b, a in zip(bits, _alone(totals), strict=True)]
                 n_grams = np.bincount(row, n, minlength=len(texts)).astype(np.int64)
                 row, gram, n = row[~known], gram[~known], np.where(side, -n, n)[~known]
                 bucket = ((gram >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
@@ -126,7 +134,7 @@ def _dealt(common: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets:
 
 def _summed(totals: np.ndarray):
     def run(table: pa.Table) -> pa.Table:
-        """What the grams of a bucket cost each text, and the figures of texts that it was given."""
+        """What a bucket's grams cost each text beyond those that stand alone, and the figures of texts that it was given."""
         flat = lambda name: table.column(name).combine_chunks().flatten()
         first = table.column("first").to_numpy()
         firsts = lambda name: np.repeat(first, [len(x) for x in table.column(name)])
@@ -135,8 +143,12 @@ def _summed(totals: np.ndarray):
         wanted, n = n < 0, np.abs(n)
         _, at = np.unique(gram, return_inverse=True)
         counts = np.stack([np.bincount(at, n * (wanted == k)) for k in range(2)])
+        shared = np.bincount(at, minlength=1)[at] > 1
+        at, n, wanted, key = at[shared], n[shared], wanted[shared], key[shared]
+        del gram, shared
         keys, place = np.unique(key, return_inverse=True)
-        bits = [np.bincount(place, b, minlength=len(keys)) for b in _bits(n, wanted, counts[:, at], totals)]
+        more = _bits(n, wanted, counts[:, at], totals) - n * _alone(totals)[:, None]
+        bits = [np.bincount(place, b, minlength=len(keys)) for b in more]
         given = firsts("doc_id")
         start = np.flatnonzero(np.diff(given, prepend=-1))
         given = given + np.arange(len(given)) - np.repeat(start, np.diff(np.append(start, len(given))))
@@ -164,7 +176,7 @@ def scored_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     Null, empty and blank texts have no tokens and score 0.
     """
     docs = docs.select("doc_id", "text")
-    spark, kind = docs.sparkSession, dict(docs.dtypes)["doc_id"]
+    kind = dict(docs.dtypes)["doc_id"]
     wanted = wanted.select("doc_id").distinct().withColumn("wanted", F.lit(True))
     docs = saved(docs.join(wanted, "doc_id", "left").withColumn("wanted", F.coalesce("wanted", F.lit(False))), "language-models")
     share = min(1.0, SAMPLE_TEXTS / max(docs.count(), 1))
@@ -175,7 +187,7 @@ def scored_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     counts = counts.groupBy("at").agg(F.sum("rest").alias("rest"), F.sum("wanted").alias("wanted")).orderBy("at").toArrow()
     counts = np.stack([counts.column(c).to_numpy() for c in ("rest", "wanted")]).astype(float)
     totals = counts.sum(axis=1)
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts[:, -1:].sum() / BUCKET_ENTRIES))
+    buckets = 1 + int(counts[:, -1:].sum() / BUCKET_ENTRIES)
     figures = f"doc_id array<{kind}>, n_tokens array<long>, n_grams array<long>, rest array<double>, wanted array<double>"
     entries = "bucket int, first long, place array<int>, n array<int>, low array<int>, high array<tinyint>"
     dealt = docs.mapInArrow(_dealt(common, counts, totals, buckets), f"{entries}, {figures}")

@@ -159,6 +159,8 @@ def test_login_stream_equals_batch(spark, tmp_path):
     got = BatchTables(spark, out).read("outcomes", OS.OUTCOME_SCHEMA).drop("batch_id")
     want = login_outcomes(spark.createDataFrame(rows, schema_of("login_attempts")), accounts)
     same(got, want)
+    kept = spark.read.format("statestore").load(f"{out}/checkpoint").select("key.user_email").collect()
+    assert "x@example.invalid" not in {r.user_email for r in kept}
 
 
 def test_matching_stream_equals_batch_across_restart(spark, tmp_path):

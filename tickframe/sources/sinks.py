@@ -27,11 +27,6 @@ def publish_json(df: DataFrame, key: str, target: str, kafka_servers: str | None
         msgs.write.mode("append").json(target)
 
 
-def append_log(df: DataFrame, path: str) -> None:
-    """Append rows to a Parquet log folder."""
-    df.write.mode("append").parquet(path)
-
-
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write a table version to a folder that must not exist yet (never over its own input)."""
     w = df.write.mode("errorifexists")

@@ -90,7 +90,12 @@ def _lockout_fold(rule: LockoutRule):
                 continue
             outcome, current = rule.step(current, int(row.t_us), bool(row.password_ok))
             out.append((row.attempt_id, row.user_email, row.login_time, outcome, current[0]))
-        state.update(current)
+        # A user without counted failures or a running block is as good as new, and so is an unknown one.
+        count, _, blocked = current
+        if count or (blocked is not None and int(pdf["t_us"].iloc[-1]) < blocked + rule.block_us):
+            state.update(current)
+        elif state.exists:
+            state.remove()
         yield pd.DataFrame(out, columns=["attempt_id", "user_email", "login_time", "outcome", "failures"])
     return run
 
@@ -98,7 +103,8 @@ def _lockout_fold(rule: LockoutRule):
 def run_login_lockouts(attempts: DataFrame, accounts: DataFrame, folder: str, rule: LockoutRule = LockoutRule(),
                        processing_time: str | None = None):
     """Label login attempts as they arrive, with each user's failure count, window and block in
-    Spark's checkpointed state store; append every success to the login log."""
+    Spark's checkpointed state store; append every success to the login log. Only users with counted
+    failures or a running block have state there."""
     tables = BatchTables(attempts.sparkSession, folder)
     labelled = (
         with_known(attempts, accounts)

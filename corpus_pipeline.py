@@ -32,9 +32,18 @@ def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def one_of_each_kind(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates.
+
+    Documents are told apart by id and text, so that texts which share an id, or have none, are
+    judged each on its own. Rows that repeat both are one document, of which one row stays.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    found = near_duplicates.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    found = found.groupBy(F.col("doc_id").alias("key")).agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    found = saved(found.where("NOT kept OR n > 1"), "corpus")
+    # Repeated rows are few as a rule; only they are gathered by key.
+    once = rows.join(found.where("kept").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(found.select("key"), "key", "left_anti").unionByName(once).select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -170,7 +170,8 @@ def mixed_texts(docs: DataFrame, block_words: int = 64) -> DataFrame:
 
     A document appears once for each pass that takes any of it, with the words taken, in their
     order and with the white space before them; other columns are those of ``docs``. Documents
-    without words are not in the mix.
+    without words are not in the mix. Of rows that repeat id and text each gets what the mix takes
+    of one, so such repeats should go first.
     """
     _, runs = _planned(docs, block_words)
     runs = runs.groupBy("doc_id", "text_key", "turn").agg(
@@ -183,6 +184,4 @@ def mixed_texts(docs: DataFrame, block_words: int = 64) -> DataFrame:
     rows = rows.select("row", "mix", words.alias("words"))
     parts = F.transform("mix.runs", lambda r: F.array_join(F.slice("words", r.low + 1, r.high - r.low), ""))
     text = F.when(F.col("mix.taken") == F.size("words"), F.col("row.text")).otherwise(F.array_join(parts, ""))
-    return rows.select("row.*", text.alias("taken_text")).select(
-        *(F.col("taken_text").alias(c) if c == "text" else F.col(c) for c in docs.columns)
-    )
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

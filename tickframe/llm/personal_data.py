@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.tables import saved
+from tickframe.llm.tables import matched, saved
 
 KINDS = ("email", "ip", "card", "phone")
 #: Words on either side of an entity that count as its neighbours.
@@ -194,23 +194,19 @@ def _revealing(pairs: DataFrame, uses: DataFrame, places: DataFrame, mentions: i
 
 def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for text, spans in zip(batch.column("text"), batch.column("all_spans"), strict=True):
+        rows, texts = pa.RecordBatch.from_struct_array(batch.column("row")), []
+        for text, spans in zip(rows.column("text"), batch.column("found"), strict=True):
             text, out, at = text.as_py(), [], 0
             for span in sorted(spans.as_py() or [], key=lambda s: (s["start"], -s["stop"])):
                 if span["start"] >= at:
                     out += [text[at : span["start"]], f"[{span['kind']}]"]
                 at = max(at, span["stop"])
             texts.append(None if text is None else "".join([*out, text[at:]]))
-        rest = batch.drop_columns("all_spans")
-        at = rest.schema.get_field_index("text")
-        yield rest.set_column(at, "text", pa.array(texts, pa.string()))
+        yield rows.set_column(rows.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with all personal data, and the words that reveal it, generalised to their kind, as in ``[email]``."""
-    spans = personal_data(docs).select(
-        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.concat("spans", "terms").alias("all_spans")
-    ).where(F.size("all_spans") > 0).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("key"))
-    return docs.join(spans, same, "left").select(*docs.columns, "all_spans").mapInArrow(_redact, docs.schema)
+    found = personal_data(docs).select("doc_id", "text_key", F.concat("spans", "terms").alias("found"))
+    found = found.where(F.size("found") > 0).distinct()
+    return matched(docs, found, "left").select("row", "match.found").mapInArrow(_redact, docs.schema)

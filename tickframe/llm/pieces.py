@@ -115,11 +115,11 @@ def _encoded(model_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _known_words(model_file)
         for batch in batches:
-            for texts in slices(batch.column("marked")):
+            for texts in slices(batch.column("text")):
                 found = _chunks(texts)
                 ids, bounds = known.of(texts.data, found.start, found.end, hashes(texts, found, fold=False))
                 offsets = pa.array(bounds[found.rows].astype(np.int32))
-                rest = batch.slice(texts.first, len(texts)).drop_columns("marked")
+                rest = batch.slice(texts.first, len(texts)).drop_columns("text")
                 column = pa.ListArray.from_arrays(offsets, pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*rest.columns, column], [*rest.schema.names, "piece_ids"])
 
@@ -147,10 +147,10 @@ def _decoded(model_file: str, column: str):
 
 
 def _marked(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``marked``, the text as it is encoded, in place of ``text`` and columns to be made anew."""
-    rest = [F.col(c) for c in docs.columns if c not in ("text", "piece_ids", "marked")]
+    """``docs`` with ``text`` as it is encoded, and without columns to be made anew."""
+    rest = [F.col(c) for c in docs.columns if c not in ("text", "piece_ids")]
     # As its authors define the format, a space goes before the text.
-    return docs.select(*rest, F.concat(F.lit(" "), F.coalesce("text", F.lit(""))).alias("marked"))
+    return docs.select(*rest, F.concat(F.lit(" "), F.coalesce("text", F.lit(""))).alias("text"))
 
 
 def encoded(docs: DataFrame, model_file: str) -> DataFrame:
@@ -161,7 +161,7 @@ def encoded(docs: DataFrame, model_file: str) -> DataFrame:
     empty. A column ``piece_ids`` that ``docs`` has is replaced.
     """
     marked = _marked(docs)
-    schema = marked.drop("marked").withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
+    schema = marked.drop("text").withColumn("piece_ids", F.lit(None).cast("array<int>")).schema
     return marked.mapInArrow(_encoded(model_file), schema)
 
 
@@ -179,6 +179,6 @@ def encoded_and_decoded(docs: DataFrame, model_file: str) -> DataFrame:
     """
     marked = _marked(docs.drop("decoded"))
     ids, text = F.lit(None).cast("array<int>"), F.lit("").cast("string")
-    schema = marked.drop("marked").withColumn("piece_ids", ids).withColumn("decoded", text).schema
+    schema = marked.drop("text").withColumn("piece_ids", ids).withColumn("decoded", text).schema
     encode, decode = _encoded(model_file), _decoded(model_file, "piece_ids")
     return marked.mapInArrow(lambda batches: decode(encode(batches)), schema)

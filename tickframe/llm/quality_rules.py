@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.tables import saved
+from tickframe.llm.tables import matched, saved
 
 #: Rule names and the condition under which a document fails, over the ledger's measurements.
 #: A rule's bit is its place in this list; new rules go to the end, so that stored bits stay valid.
@@ -139,6 +139,5 @@ def judged(docs: DataFrame, policy: int = 3) -> DataFrame:
 
 def accepted(docs: DataFrame, policy: int = 3) -> DataFrame:
     """The rows of ``docs`` that version 1 and ``policy`` both accept, with all their columns."""
-    rejected = ledger(docs).where(~(passes(1) & passes(policy))).select(F.col("doc_id").alias("id"), "text_key")
-    key = F.xxhash64(F.coalesce("text", F.lit("")))
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("id")) & (key == F.col("text_key")), "left_anti")
+    rejected = ledger(docs).where(~(passes(1) & passes(policy))).select("doc_id", "text_key")
+    return matched(docs, rejected, "left_anti").select("row.*")

@@ -146,11 +146,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     joined = docs.select(F.struct("*").alias("row"), key.alias("key")).join(covered, same, "left")
     whole = F.col("cover").isNull()
     cut = F.arrow_udf(_cut, "text string, n long")(F.when(~whole, F.col("row.text")), F.col("cover.covered"))
+    text = F.when(F.col("whole"), F.col("row.text")).otherwise(F.col("cut.text"))
     return joined.select("row", whole.alias("whole"), cut.alias("cut")).select(
-        "row.*",
-        F.when(F.col("whole"), F.col("row.text")).otherwise(F.col("cut.text")).alias("cut_text"),
-        F.when(F.col("whole"), 0).otherwise(F.col("cut.n")).cast("long").alias("cut_pieces"),
-    ).select(
-        *(F.col("cut_text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"),
-        F.col("cut_pieces").alias("n_removed"),
+        *(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed"),
+        F.when(F.col("whole"), 0).otherwise(F.col("cut.n")).cast("long").alias("n_removed"),
     )

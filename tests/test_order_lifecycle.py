@@ -42,10 +42,7 @@ def test_two_orders_trade(spark, tmp_path):
         r.event_ts for r in history.collect()}
 
 
-def test_batches_change_nothing(spark, tmp_path, monkeypatch):
-    from tickframe.streaming import state
-
-    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
+def test_batches_change_nothing(spark, tmp_path):
     rows = [
         command(1, "a", "SELL", 10.01, 1), command(2, "b", "SELL", 10.02, 1), command(3, "c", "BUY", 11.0, 5),
         command(4, "c", "BUY", 12.0, 9), command(5, None), command(6, "d", user="77"), command(7, "e", symbol="ZZZ"),

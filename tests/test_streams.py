@@ -57,14 +57,6 @@ def made_up_tape(n=240, seed=11):
     return sorted(rows, key=lambda r: r[0])
 
 
-@pytest.fixture(autouse=True)
-def compact_often(monkeypatch):
-    """Compact stream state every second batch so that tests cover reads through snapshots."""
-    from tickframe.streaming import state
-
-    monkeypatch.setattr(state, "COMPACT_EVERY", 2)
-
-
 @pytest.fixture()
 def tape_dir(spark, tmp_path):
     """Made-up tape split into files read one per micro-batch; returns (folder, rows)."""
@@ -169,9 +161,13 @@ def test_matching_stream_equals_batch_across_restart(spark, tmp_path):
     from tickframe.streaming import command_streams as CS
 
     rows = random_log(n=400, seed=9)
+    # Made up: commands without an order id or a symbol, and an amendment that comes twice, batches apart.
+    rows += [(5000 + i, T0, None, "1", "AAA" if i % 2 else None, "BUY", 9.0 + i, 10, None, "NEW") for i in range(4)]
+    again = next(r for r in rows if r[9] == "UPDATE")
+    rows.append((6000, T0, *again[2:]))
     src = tmp_path / "cmds"
     src.mkdir()
-    for k in range(5):
+    for k in range(6):
         write_file(spark, rows[k * 80:(k + 1) * 80], "command_log", src / f"command_log_{k}.parquet")
     first = tmp_path / "first"
     first.mkdir()
@@ -184,8 +180,14 @@ def test_matching_stream_equals_batch_across_restart(spark, tmp_path):
         copy_file(f, first / f.name)
     CS.run_order_matching(read_stream(spark, str(first), "command_log", 1), out)
     batch = spark.createDataFrame(rows, SCHEMA)
-    want = M.trades_of(M.match_commands(M.command_reasons(batch).where("reason is null")))
-    same(CS.final_trades(BatchTables(spark, out)), want)
+    reasons = M.command_reasons(batch)
+    tagged = M.match_commands(reasons.where("reason is null"))
+    tables = BatchTables(spark, out)
+    same(CS.final_trades(tables), M.trades_of(tagged))
+    same(CS.resting_book(spark, out), M.book_of(tagged))
+    columns = ["seq", "order_id", "action", "reason"]
+    same(tables.read("ignored", "seq BIGINT, order_id STRING, action STRING, reason STRING").select(columns),
+         reasons.where("reason is not null").select(columns))
 
 
 def test_late_trades_are_replayed_from_checkpoints(spark, tape_dir, tmp_path):

@@ -9,6 +9,9 @@ from tickframe.functions.time import parse_zoned_time
 from tickframe.operators.sequence import SeriesLayout, number_rows
 
 OPEN_STATUSES = ("PENDING", "PARTIALLY_FILLED")
+#: Columns in which two deliveries of one order event are equal.
+EVENT_CONTENT = ("order_id", "status_at_event", "filled_quantity_at_event", "filled_price_avg_at_event",
+                 "event_timestamp", "event_details")
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
@@ -87,13 +90,11 @@ def counting_events(events: DataFrame, orders: DataFrame) -> DataFrame:
     Copies collapse with an aggregation keyed by the event's content, so a much-redelivered
     event is combined map-side.
     """
-    content = ["order_id", "status_at_event", "filled_quantity_at_event", "filled_price_avg_at_event",
-               "event_timestamp", "event_details"]
     valid = events.where(F.col("order_id").rlike(UUID_PATTERN)).withColumn(
         "event_ts", parse_zoned_time(F.col("event_timestamp"))
     ).where(F.col("event_ts").isNotNull())
     known = valid.join(orders.select(F.col("order_id").alias("_oid")), F.col("order_id") == F.col("_oid"), "left_semi")
-    return known.groupBy(*content).agg(
+    return known.groupBy(*EVENT_CONTENT).agg(
         F.min("event_seq").alias("event_seq"), F.first("event_ts").alias("event_ts")
     )
 
@@ -108,25 +109,30 @@ def history_log(counted: DataFrame) -> DataFrame:
     )
 
 
-def order_state(orders: DataFrame, log: DataFrame) -> DataFrame:
-    """Every stored order after applying its history in event order.
+def last_changes(log: DataFrame) -> DataFrame:
+    """What an order's history comes to: ``changed_id`` and its last status, fills and time.
 
     Events that lack a status, a filled quantity or an average price are not applied. The last
     of the others sets the status and the last update; fills come from the last one that is not
-    a cancellation (a cancel changes no fills). Orders without such events keep their stored
-    values; remaining = ordered quantity - filled. As events apply in arrival order, a stream
-    that applies them in parts gives the same orders. Per order these are ``max_by``
-    aggregations, so an order with many events still aggregates map-side.
+    a cancellation (a cancel changes no fills). These are ``max_by`` aggregations, so an order with
+    many events still aggregates map-side, and a stream can keep them as its state.
     """
     fill = F.when(F.col("status") != "CANCELLED", F.col("event_seq"))
     applied = log.dropna(subset=["status", "filled_quantity", "filled_price_avg"])
-    last = applied.groupBy(F.col("order_id").alias("_oid")).agg(
+    return applied.groupBy(F.col("order_id").alias("changed_id")).agg(
         F.max_by("event_ts", "event_seq").alias("_ts"),
         F.max_by("status", "event_seq").alias("_status"),
         F.max_by("filled_quantity", fill).alias("_fq"),
         F.max_by("filled_price_avg", fill).alias("_fp"),
     )
-    j = orders.join(last, orders["order_id"] == F.col("_oid"), "left")
+
+
+def with_changes(orders: DataFrame, changes: DataFrame, how: str = "left") -> DataFrame:
+    """Stored orders with ``last_changes`` applied; remaining = ordered quantity - filled.
+
+    Orders without changes keep their stored values, or are left out with ``how="inner"``.
+    """
+    j = orders.join(changes, F.col("order_id") == F.col("changed_id"), how)
     filled_q = F.coalesce(F.col("_fq"), F.col("filled_quantity"))
     return j.select(
         "order_id", "user_id", "stock_symbol", "order_type", "price", "quantity",
@@ -139,6 +145,11 @@ def order_state(orders: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def order_state(orders: DataFrame, log: DataFrame) -> DataFrame:
+    """Every stored order after applying its history in event order."""
+    return with_changes(orders, last_changes(log))
+
+
 def order_details(orders: DataFrame, order_ids: DataFrame) -> DataFrame:
     """What is stored of each order asked for in ``order_ids`` (an ``order_id`` column).
 

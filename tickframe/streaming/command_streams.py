@@ -1,78 +1,141 @@
-"""The order matcher on the command stream, with the resting book as checkpointed state.
+"""The order matcher on the command stream, with order ids and resting books as checkpointed state.
 
-Each micro-batch is matched by the batch operator: commands already seen in earlier batches
-(copies and reused order ids) come from state tables, and each touched symbol's resting book
-is restored from the last batch that touched it. Outputs and the new books are written once
-per batch id, so a restart from the stream checkpoint neither loses nor repeats fills.
+Two streams do the work. The first knows, for each order id, which commands have come before, and
+passes on the commands that count. The second applies them to the book of their symbol. Both keep
+what they know in Spark's state store, of which a batch reads the orders and symbols that it touches.
+A batch's new commands of one symbol are taken by one task, as matching is sequential, so limit the
+files of a batch where much is read at once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import astuple
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickframe.functions.joins import join_null_safe
 from tickframe.operators import matching as M
-from tickframe.streaming.state import BatchTables, run_batches
+from tickframe.operators.commands import action_of, normalize_commands
+from tickframe.streaming.state import BatchTables, run_batches, use_key_value_store, write_once
 from tickframe.streaming.trade_streams import publish_batch
 
-COPY_STATE = ("order_id STRING, user_id STRING, stock_symbol STRING, order_type STRING, price DOUBLE, quantity INT, "
-              "created_timestamp STRING, action_type STRING, seq BIGINT")
+COMMANDS = ("seq BIGINT, received_at TIMESTAMP, order_id STRING, user_id STRING, stock_symbol STRING, order_type STRING, "
+            "price DOUBLE, quantity INT, created_timestamp STRING, action_type STRING")
+RECALLED = f"{COMMANDS}, is_copy BOOLEAN, is_taken BOOLEAN"
+ACCEPTED = ("seq BIGINT, received_at TIMESTAMP, order_id STRING, user_id STRING, symbol STRING, side STRING, price DOUBLE, "
+            "quantity INT, action STRING")
 TRADE_STATE = ("trade_id STRING, stock_symbol STRING, buy_order_id STRING, sell_order_id STRING, buy_user_id STRING, "
                "sell_user_id STRING, price DOUBLE, quantity BIGINT, trade_ts TIMESTAMP, seq BIGINT, fill_no INT")
 
 
-def current_books(tables: BatchTables, symbols: DataFrame, before: int) -> DataFrame:
-    """The saved book of each symbol: rows written by the last batch that touched it."""
-    touched = tables.read("book_symbols", "stock_symbol STRING", before=before)
-    last = touched.groupBy("stock_symbol").agg(F.max("batch_id").alias("_last"))
-    books = tables.read("books", M.BOOK_STATE, before=before)
-    return (
-        books.transform(join_null_safe, last, "stock_symbol")
-        .where(F.col("batch_id") == F.col("_last"))
-        .transform(join_null_safe, symbols, "stock_symbol", "left_semi")
-        .drop("batch_id", "_last")
-    )
-
-
-def match_batch(tables: BatchTables, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Match a batch of commands against the saved books; writes and returns the tagged outputs."""
-    copies = tables.read("seen_copies", COPY_STATE, before=batch_id).drop("batch_id")
-    news = tables.read("seen_new", "order_id STRING, seq BIGINT", before=batch_id).drop("batch_id")
-    reasons = tables.write(M.command_reasons(batch, copies, news), "reasons", batch_id)
-    tables.write(reasons.where(F.col("reason").isNotNull()).select("seq", "order_id", "action", "reason"),
-                 "ignored", batch_id)
-    tables.write(batch.select(*M.CONTENT, "seq"), "seen_copies", batch_id)
-    tables.write(reasons.where(F.col("action") == "NEW").select("order_id", "seq"), "seen_new", batch_id)
-    accepted = reasons.where(F.col("reason").isNull())
-    symbols = accepted.select(F.col("symbol").alias("stock_symbol")).distinct()
-    tagged = tables.write(M.match_commands(accepted, current_books(tables, symbols, batch_id)), "matched", batch_id)
-    tables.write(M.saved_book(tagged), "books", batch_id)
-    tables.write(symbols, "book_symbols", batch_id)
-    tables.write(M.trades_of(tagged), "trades", batch_id)
-    tables.write(M.events_of(tagged), "order_events", batch_id)
-    tables.compact("seen_copies", COPY_STATE, batch_id)
-    tables.compact("seen_new", "order_id STRING, seq BIGINT", batch_id)
-    tables.compact("book_symbols", "stock_symbol STRING", batch_id, ["stock_symbol"])
-    if tables.due(batch_id):
-        last = tables.read("book_symbols", "stock_symbol STRING", before=batch_id + 1).groupBy(
-            "stock_symbol").agg(F.max("batch_id").alias("_last"))
-        live = tables.read("books", M.BOOK_STATE, before=batch_id + 1).transform(join_null_safe, last, "stock_symbol").where(
-            F.col("batch_id") == F.col("_last")).drop("_last")
-        tables.compact("books", M.BOOK_STATE, batch_id, rows=live)
-    return tagged
+def names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _recall(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    rows = pd.concat(list(pdfs)).sort_values("seq", ignore_index=True)
+    contents, taken = state.get if state.exists else (b"", False)
+    known = np.frombuffer(bytes(contents), np.int64)
+    enters = rows["enters"].astype(bool)
+    rows["is_copy"] = rows["content"].duplicated() | rows["content"].isin(known)
+    rows["is_taken"] = taken | (enters.cumsum() - enters > 0)
+    state.update((np.union1d(known, rows["content"].to_numpy(np.int64)).tobytes(), bool(taken or enters.any())))
+    yield rows[names(RECALLED)]
+
+
+def recalled(commands: DataFrame, enters: Column) -> DataFrame:
+    """A command stream with what came before each command.
+
+    ``is_copy``: an equal one, but for its number and arrival time. ``is_taken``: one with the same
+    order id for which ``enters`` holds. Commands without an id share one. For each id the state holds
+    a 64-bit hash of every different command, so chance matches can only occur within one order.
+    """
+    use_key_value_store(commands.sparkSession)
+    # Nulls leave a hash as it is; their places are hashed too.
+    content = F.xxhash64(*M.CONTENT, *(F.col(c).isNull() for c in M.CONTENT))
+    marked = commands.select(*names(COMMANDS), content.alias("content"), F.coalesce(enters, F.lit(False)).alias("enters"))
+    return marked.groupBy("order_id").applyInPandasWithState(
+        _recall, RECALLED, "contents BINARY, taken BOOLEAN", "append", GroupStateTimeout.NoTimeout)
+
+
+def with_reasons(commands: DataFrame) -> DataFrame:
+    """Recalled commands in their clean form, with the ``reason`` why the matcher ignores them, if any."""
+    clean = normalize_commands(commands, keep=("is_copy", "is_taken"))
+    return clean.withColumn("reason", M.ignore_reason(F.col("is_copy"), F.col("is_taken")))
+
+
+def keep_accepted(tables: BatchTables, reasons: DataFrame, batch_id: int) -> None:
+    """Set ignored commands aside, and pass the others on to the matcher."""
+    tables.write(reasons.where("reason IS NOT NULL").select("seq", "order_id", "action", "reason"), "ignored", batch_id)
+    write_once(reasons.where("reason IS NULL").select(*names(ACCEPTED)), tables.path("accepted"), batch_id)
+
+
+def _book(symbol: str | None, saved: bytes | None) -> M.MatchingBook:
+    book = M.MatchingBook(None if pd.isna(symbol) else symbol)
+    for order in pickle.loads(bytes(saved)) if saved else []:
+        book.rest(M.RestingOrder(*order))
+    return book
+
+
+def _match(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    book, out = _book(key[0], state.get[0] if state.exists else None), []
+    for command in pd.concat(list(pdfs)).sort_values("seq").itertuples(index=False):
+        book.apply(command, out)
+    if book.orders:
+        state.update((pickle.dumps([astuple(order) for order in book.orders.values()]),))
+    elif state.exists:
+        state.remove()
+    if out:
+        yield M.output_frame(out)
+
+
+def run_matcher(tables: BatchTables, then: Callable[[DataFrame, int], None], processing_time: str | None = None):
+    """Match the accepted commands as they come; ``then`` gets the tagged output of each batch, as written."""
+    accepted = tables.spark.readStream.schema(ACCEPTED).parquet(tables.path("accepted"))
+    found = accepted.groupBy("symbol").applyInPandasWithState(
+        _match, M.MATCH_OUTPUT, "orders BINARY", "append", GroupStateTimeout.NoTimeout)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        then(write_once(M.with_trade_ids(batch), tables.path("matched"), batch_id), batch_id)
+
+    return run_batches(found, handle, tables.path("matcher_checkpoint"), processing_time)
 
 
 def run_order_matching(commands: DataFrame, folder: str, processing_time: str | None = None,
                        kafka_servers: str | None = None):
+    """Match a command stream; write trades, order events and ignored commands, and publish trades by symbol."""
     tables = BatchTables(commands.sparkSession, folder)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = match_batch(tables, batch, batch_id)
-        publish_batch(tables, M.trades_of(tagged), "stock_symbol", "trades", batch_id, kafka_servers)
+    def accept(batch: DataFrame, batch_id: int) -> None:
+        keep_accepted(tables, with_reasons(tables.write(batch, "recalled", batch_id)), batch_id)
+
+    def store(tagged: DataFrame, batch_id: int) -> None:
+        trades = tables.write(M.trades_of(tagged), "trades", batch_id)
+        tables.write(M.events_of(tagged), "order_events", batch_id)
+        publish_batch(tables, trades, "stock_symbol", "trades", batch_id, kafka_servers)
 
-    return run_batches(commands, handle, f"{folder}/checkpoint", processing_time)
+    run_batches(recalled(commands, action_of(F.col("action_type")) == "NEW"), accept, f"{folder}/checkpoint", processing_time)
+    return run_matcher(tables, store, processing_time)
 
 
 def final_trades(tables: BatchTables) -> DataFrame:
     return tables.read("trades", TRADE_STATE).drop("batch_id")
+
+
+def _resting(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in pdfs:
+        for symbol, orders in pdf.itertuples(index=False):
+            rows = _book(symbol, orders).resting_rows()
+            if rows:
+                yield M.output_frame(rows)
+
+
+def resting_book(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that rest now, with their priority, as the matcher's state has them."""
+    state = spark.read.format("statestore").load(f"{folder}/matcher_checkpoint")
+    return M.book_of(state.select("key.symbol", "value.groupState.orders").mapInPandas(_resting, M.MATCH_OUTPUT))

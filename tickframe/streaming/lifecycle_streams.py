@@ -1,8 +1,8 @@
 """Order requests carried end to end: placed, matched, and kept current with their fills.
 
-One stream of commands does what order entry, the matcher and order storage do. Each batch
-places its valid requests, matches them with the amendments and cancels that arrived, and
-brings the orders that these touched up to date. Everything is written once per batch id.
+One stream of commands does what order entry, the matcher and order storage do. Its valid requests
+are placed and go to the matcher with the amendments and cancels that arrived; fills and events then
+bring the orders that they touch up to date. What has to be remembered is in Spark's state store.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from tickframe.functions.time import parse_zoned_time
 from tickframe.operators import commands as C
 from tickframe.operators import matching as M
 from tickframe.operators.orders import history_log
-from tickframe.streaming.command_streams import match_batch
-from tickframe.streaming.state import BatchTables, run_batches
+from tickframe.streaming.command_streams import keep_accepted, recalled, run_matcher, with_reasons
+from tickframe.streaming.state import BatchTables, run_batches, write_once
 from tickframe.streaming.trade_streams import publish_batch
 
 PLACED = ("order_id STRING, user_id BIGINT, stock_symbol STRING, order_type STRING, price DECIMAL(10,2), "
@@ -37,22 +37,22 @@ def new_commands(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_fills(orders: DataFrame, tagged: DataFrame) -> DataFrame:
-    """``orders`` (rows of ``CURRENT``) after the fills and events of one run of the matcher."""
-    sides = F.explode(F.array("buy_order_id", "sell_order_id")).alias("_id")
+def current_orders(placed: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Placed orders (``PLACED`` columns and ``status``) as the matcher's output leaves them.
+
+    Sums and maxima only, so that streams can keep them as state whatever the order of their rows.
+    """
     value = F.col("price").cast("decimal(18,6)") * F.col("quantity").cast("decimal(12,0)")
-    fills = tagged.where(F.col("kind") == "trade").select(sides, "quantity", value.alias("value")).groupBy("_id").agg(
-        F.sum("quantity").alias("_quantity"), F.sum("value").alias("_value"))
-    last = tagged.where(F.col("kind") == "event").groupBy(F.col("order_id").alias("_id")).agg(
-        F.max_by(F.struct("status", "ts"), F.struct("seq", "sub_no")).alias("_last"))
-    changes = last.join(fills, "_id", "left")
-    return orders.join(changes, F.col("order_id") == F.col("_id"), "left").select(
-        *PLACED_COLUMNS,
-        (F.col("filled_quantity") + F.coalesce("_quantity", F.lit(0))).alias("filled_quantity"),
-        (F.col("filled_value") + F.coalesce("_value", F.lit(0))).cast("decimal(38,6)").alias("filled_value"),
-        F.coalesce("_last.status", "status").alias("status"),
-        F.coalesce("_last.ts", "last_updated_timestamp").alias("last_updated_timestamp"),
+    fills = F.array(*(F.struct(F.col(f"{side}_order_id").alias("order_id"), "quantity", value.alias("value"))
+                      for side in ("buy", "sell")))
+    event = F.struct("seq", "sub_no", "status", "ts").alias("event")
+    rows = (
+        placed.select("order_id", F.struct(*PLACED_COLUMNS[1:], "status").alias("placed"))
+        .unionByName(tagged.where("kind = 'trade'").select(F.inline(fills)), allowMissingColumns=True)
+        .unionByName(tagged.where("kind = 'event'").select("order_id", event), allowMissingColumns=True)
     )
+    return rows.groupBy("order_id").agg(
+        F.max("placed").alias("placed"), F.sum("quantity").alias("quantity"), F.sum("value").alias("value"), F.max("event").alias("event"))
 
 
 def run_order_lifecycle(commands: DataFrame, accounts: DataFrame, instruments: DataFrame, folder: str,
@@ -65,36 +65,45 @@ def run_order_lifecycle(commands: DataFrame, accounts: DataFrame, instruments: D
     """
     tables = BatchTables(commands.sparkSession, folder)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = C.order_entry_check(C.new_order_requests(batch)).withColumn(
+    def enter(batch: DataFrame, batch_id: int) -> None:
+        known = tables.write(batch, "recalled", batch_id)
+        requests = C.order_entry_check(C.new_order_requests(known)).withColumn(
             "reject_reason", F.when(F.col("order_id").isNull(), F.lit("no_order_id")).otherwise(F.col("reject_reason")))
-        seen = tables.read("requests", "order_id STRING", before=batch_id).select("order_id")
-        fresh = requests.where("reject_reason IS NULL").join(seen, "order_id", "left_anti")
-        placed = tables.write(C.place_orders(fresh, accounts, instruments), "requests", batch_id)
+        fresh = requests.where("reject_reason IS NULL AND NOT is_taken")
+        placed = write_once(C.place_orders(fresh, accounts, instruments), tables.path("requests"), batch_id)
         reasons = [df.where("reject_reason IS NOT NULL").select("seq", "order_id", "reject_reason") for df in (requests, placed)]
         tables.write(reasons[0].unionByName(reasons[1]), "rejected", batch_id)
-        orders = placed.where("placed")
-        others = batch.where(C.action_of(F.col("action_type")) != "NEW")
-        entered = new_commands(orders)
-        tagged = match_batch(tables, entered.unionByName(others.select(*entered.columns)), batch_id)
+        entered = new_commands(placed.where("placed"))
+        others = known.where(C.action_of(F.col("action_type")) != "NEW")
+        first = {"is_copy": F.lit(False), "is_taken": F.lit(False)}
+        keep_accepted(tables, with_reasons(entered.withColumns(first).unionByName(others)), batch_id)
+        publish_batch(tables, entered, "stock_symbol", "commands", batch_id, kafka_servers)
+
+    def store(tagged: DataFrame, batch_id: int) -> None:
         trades = tables.write(M.trade_messages(tagged), "trade_tape", batch_id)
         events = tables.write(M.event_messages(tagged), "event_messages", batch_id)
         tables.write(history_log(events.withColumn("event_ts", parse_zoned_time(F.col("event_timestamp")))), "history", batch_id)
-        touched = events.select("order_id").distinct()
-        earlier = tables.latest("orders", CURRENT, ["order_id"], before=batch_id).join(touched, "order_id", "left_semi")
-        added = orders.select(
-            *PLACED_COLUMNS, F.lit(0).cast("bigint").alias("filled_quantity"),
-            F.lit(0).cast("decimal(38,6)").alias("filled_value"), "status",
-            F.col("created_timestamp").alias("last_updated_timestamp"),
-        )
-        tables.write(with_fills(earlier.unionByName(added), tagged), "orders", batch_id)
-        publish_batch(tables, entered, "stock_symbol", "commands", batch_id, kafka_servers)
         publish_batch(tables, trades, "stock_symbol", "trades", batch_id, kafka_servers)
         publish_batch(tables, events, "order_id", "order_events", batch_id, kafka_servers)
-        tables.compact("requests", "order_id STRING", batch_id)
-        tables.compact("orders", CURRENT, batch_id, ["order_id"])
 
-    return run_batches(commands, handle, f"{folder}/checkpoint", processing_time)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        current = batch.where("placed IS NOT NULL").select(
+            "order_id", *(f"placed.{c}" for c in PLACED_COLUMNS[1:]),
+            F.coalesce("quantity", F.lit(0)).alias("filled_quantity"),
+            F.coalesce("value", F.lit(0)).cast("decimal(38,6)").alias("filled_value"),
+            F.coalesce("event.status", "placed.status").alias("status"),
+            F.coalesce("event.ts", "placed.created_timestamp").alias("last_updated_timestamp"),
+        )
+        tables.write(current, "orders", batch_id)
+
+    checked = C.order_entry_check(commands)
+    enters = (C.action_of(F.col("action_type")) == "NEW") & F.col("valid") & F.col("order_id").isNotNull()
+    run_batches(recalled(checked, enters), enter, f"{folder}/checkpoint", processing_time)
+    run_matcher(tables, store, processing_time)
+    read = commands.sparkSession.readStream
+    placed = read.schema(f"{PLACED}, status STRING, placed BOOLEAN").parquet(tables.path("requests")).where("placed")
+    matched = read.schema(M.MATCH_OUTPUT).parquet(tables.path("matched"))
+    return run_batches(current_orders(placed, matched), keep, f"{folder}/orders_checkpoint", processing_time, "update")
 
 
 def final_lifecycle_orders(tables: BatchTables) -> DataFrame:

@@ -12,59 +12,52 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tickframe.functions.time import parse_zoned_time
 from tickframe.operators import orders as O
 from tickframe.operators.logins import OUTCOME_SCHEMA, START, LockoutRule, with_known
-from tickframe.streaming.state import BatchTables, run_batches
+from tickframe.streaming.state import BatchTables, run_batches, use_key_value_store, write_once
 
-CONTENT = ("order_id", "status_at_event", "filled_quantity_at_event", "filled_price_avg_at_event",
-           "event_timestamp", "event_details")
-CONTENT_STATE = ("order_id STRING, status_at_event STRING, filled_quantity_at_event INT, "
-                 "filled_price_avg_at_event DOUBLE, event_timestamp STRING, event_details STRING")
+HISTORY = ("event_seq BIGINT, order_id STRING, status STRING, filled_quantity INT, filled_price_avg DECIMAL(10,2), "
+           "event_ts TIMESTAMP, event_details STRING")
 ORDER_STATE = ("order_id STRING, user_id BIGINT, stock_symbol STRING, order_type STRING, price DECIMAL(10,2), "
                "quantity INT, filled_quantity INT, filled_price_avg DECIMAL(10,2), remaining_quantity INT, "
                "status STRING, created_timestamp TIMESTAMP, last_updated_timestamp TIMESTAMP")
 ORDER_COLUMNS = [c.split()[0] for c in ORDER_STATE.split(", ")]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> F.Column:
-    on = None
-    for c in cols:
-        cond = left[c].eqNullSafe(right[c])
-        on = cond if on is None else on & cond
-    return on
-
-
 def run_order_persistence(events: DataFrame, orders: DataFrame, folder: str, processing_time: str | None = None):
-    """Consume order events: append each counting event to the history log once, set aside
-    the others with a reason, and keep the orders table current, merged by order id in
-    ``event_seq`` order. Batch outputs are idempotent per batch id, so restarts from the
-    checkpoint neither lose nor repeat rows."""
-    tables = BatchTables(events.sparkSession, folder)
-    known = orders.select(F.col("order_id").alias("_known"))
+    """Store a stream of order events: append each counting event to the history log once, set aside
+    those that don't count with a reason, and keep the orders table current.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("event_ts", parse_zoned_time(F.col("event_timestamp"))).join(
-            known, F.col("order_id") == F.col("_known"), "left")
-        reason = (
-            F.when(~F.coalesce(F.col("order_id").rlike(O.UUID_PATTERN), F.lit(False)), F.lit("no_uuid_order_id"))
-            .when(F.col("event_ts").isNull(), F.lit("unreadable_time"))
-            .when(F.col("_known").isNull(), F.lit("unknown_order"))
-        )
-        staged = parsed.withColumn("reason", reason)
-        tables.write(staged.where(F.col("reason").isNotNull()).select("event_seq", "order_id", "reason"), "rejected", batch_id)
-        valid = staged.where(F.col("reason").isNull())
-        firsts = valid.groupBy(*CONTENT).agg(F.min("event_seq").alias("event_seq"), F.first("event_ts").alias("event_ts"))
-        seen = tables.read("seen", CONTENT_STATE, before=batch_id)
-        fresh = firsts.join(seen, _null_safe_on(firsts, seen, CONTENT), "left_anti")
-        tables.write(fresh.select(*CONTENT), "seen", batch_id)
-        log = tables.write(O.history_log(fresh), "history", batch_id)
-        current = tables.latest("orders", ORDER_STATE, ["order_id"], before=batch_id)
-        base = orders.join(current.select("order_id"), "order_id", "left_anti").unionByName(
-            current.drop("remaining_quantity"))
-        touched = base.join(log.select("order_id").distinct(), "order_id", "left_semi")
-        tables.write(O.order_state(touched, log).select(*ORDER_COLUMNS), "orders", batch_id)
-        tables.compact("seen", CONTENT_STATE, batch_id)
-        tables.compact("orders", ORDER_STATE, batch_id, ["order_id"])
-
-    return run_batches(events, handle, f"{folder}/checkpoint", processing_time)
+    Spark's state store holds the first delivery of each event, and what each order's history comes
+    to. An order that changes is written as the new row of its id.
+    """
+    use_key_value_store(events.sparkSession)
+    tables = BatchTables(events.sparkSession, folder)
+    known = orders.select(F.col("order_id").alias("_known")).distinct()
+    reason = (
+        F.when(~F.coalesce(F.col("order_id").rlike(O.UUID_PATTERN), F.lit(False)), F.lit("no_uuid_order_id"))
+        .when(F.col("event_ts").isNull(), F.lit("unreadable_time"))
+        .when(F.col("_known").isNull(), F.lit("unknown_order"))
+    )
+    judged = events.withColumn("event_ts", parse_zoned_time(F.col("event_timestamp"))).join(
+        known, F.col("order_id") == F.col("_known"), "left").withColumn("reason", reason)
+    # An event is new when the first batch that brought it is also the last.
+    firsts = judged.where(F.col("reason").isNull()).withColumn("batch_time", F.current_timestamp()).groupBy(
+        *O.EVENT_CONTENT, "event_ts").agg(
+        F.min("event_seq").alias("event_seq"), F.min("batch_time").alias("since"), F.max("batch_time").alias("until"))
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        tables.write(batch, "rejected", batch_id)
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        write_once(O.history_log(batch.where("since = until")), tables.path("history"), batch_id)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        tables.write(O.with_changes(orders, batch, "inner").select(*ORDER_COLUMNS), "orders", batch_id)
+
+    refused = judged.where(F.col("reason").isNotNull()).select("event_seq", "order_id", "reason")
+    run_batches(refused, set_aside, f"{folder}/rejected_checkpoint", processing_time)
+    run_batches(firsts, log, f"{folder}/checkpoint", processing_time, "update")
+    history = events.sparkSession.readStream.schema(HISTORY).parquet(tables.path("history"))
+    return run_batches(O.last_changes(history), keep, f"{folder}/orders_checkpoint", processing_time, "update")
 
 
 def final_orders(tables: BatchTables, orders: DataFrame) -> DataFrame:

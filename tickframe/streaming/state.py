@@ -1,14 +1,9 @@
-"""Per-micro-batch tables for ``foreachBatch`` jobs.
+"""Result tables of streams, written per micro-batch.
 
 Each batch writes its outputs under ``<folder>/<table>/batch_id=<n>`` with overwrite, so a
 batch that Spark re-runs after a failure rewrites the same files: outputs are written exactly
 once per batch id, and a restart from the stream checkpoint neither loses nor repeats rows.
-State for batch ``n`` is read from the batches before ``n`` only.
-
-Every ``COMPACT_EVERY`` batches a state table is compacted into a snapshot (the newest row per
-key for keyed tables, all rows otherwise) recorded in a small snapshot log; reads then take
-the newest snapshot plus the batches after it, so the cost of reading state does not grow
-with the number of batches.
+What a stream must remember is not here but in Spark's own state store.
 """
 
 from __future__ import annotations
@@ -20,14 +15,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMPACT_EVERY = 50
-
 
 class BatchTables:
-    def __init__(self, spark: SparkSession, folder: str, compact_every: int | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.compact_every = compact_every or COMPACT_EVERY
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
@@ -38,79 +30,38 @@ class BatchTables:
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
 
-    def has(self, table: str) -> bool:
-        """Whether any batch has written ``table`` yet."""
-        try:
-            self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return False
-        return True
-
-    def _snapshot(self, table: str, before: int | None) -> int | None:
-        try:
-            log = self.spark.read.parquet(f"{self.folder}/_snapshots/{table}")
-        except AnalysisException:
-            return None
-        if before is not None:
-            log = log.where(F.col("upto") < before)
-        return log.agg(F.max("upto")).first()[0]
-
-    def read(self, table: str, schema: str, before: int | None = None) -> DataFrame:
-        """All rows of ``table`` (with their ``batch_id``), optionally from earlier batches only."""
+    def read(self, table: str, schema: str) -> DataFrame:
+        """All rows of ``table`` with their ``batch_id``."""
         full = f"{schema}, batch_id BIGINT"
-        upto = self._snapshot(table, before)
         try:
-            df = self.spark.read.schema(full).parquet(self.path(table))
-        except AnalysisException:
-            df = self.spark.createDataFrame([], full)
-        if upto is not None:
-            snap = self.spark.read.schema(full).parquet(f"{self.path(table)}_snapshot/upto={upto}")
-            df = snap.unionByName(df.where(F.col("batch_id") > upto))
-        return df if before is None else df.where(F.col("batch_id") < before)
-
-    def latest(self, table: str, schema: str, keys: list[str], before: int | None = None) -> DataFrame:
-        """The newest row of each key over all batches (a keyed table kept as upserts)."""
-        return self._newest(self.read(table, schema, before), keys).drop("batch_id")
-
-    @staticmethod
-    def _newest(df: DataFrame, keys: list[str]) -> DataFrame:
+            return self.spark.read.schema(full).parquet(self.path(table))
+        except AnalysisException:  # no batch has written it yet
+            return self.spark.createDataFrame([], full)
+
+    def latest(self, table: str, schema: str, keys: list[str]) -> DataFrame:
+        """The newest row of each key over all batches, for tables whose rows replace earlier ones."""
+        df = self.read(table, schema)
         cols = [c for c in df.columns if c not in keys and c != "batch_id"]
-        return df.groupBy(*keys).agg(
-            F.max_by(F.struct(*cols, "batch_id"), "batch_id").alias("_r")).select(*keys, "_r.*")
-
-    def due(self, batch_id: int) -> bool:
-        return batch_id > 0 and batch_id % self.compact_every == 0
-
-    def compact(self, table: str, schema: str, batch_id: int, keys: list[str] | None = None,
-                rows: DataFrame | None = None) -> None:
-        """Snapshot ``table`` up to this batch when the batch id is a multiple of the period:
-        ``rows`` if given (with ``batch_id``), else the newest row per key, else all rows."""
-        if not self.due(batch_id):
-            return
-        if rows is None:
-            rows = self.read(table, schema, before=batch_id + 1)
-            if keys:
-                rows = self._newest(rows, keys)
-        rows.write.mode("overwrite").parquet(f"{self.path(table)}_snapshot/upto={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "upto BIGINT").write.mode("append").parquet(
-            f"{self.folder}/_snapshots/{table}")
-
-
-def write_once(df: DataFrame, folder: str, batch_id: int) -> None:
+        return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r")).select(*keys, "_r.*")
+
+
+def write_once(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
     """Write a batch's rows to ``<folder>/batch_id=<n>`` for another stream to read, unless they are there.
 
+    Returns them as read back.
+
     The files appear together, by renaming their folder, so that a reader never sees a part of a
     batch, and a batch that runs again adds nothing.
     """
     jvm, conf = df.sparkSession._jvm, df.sparkSession._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id={batch_id}")
     files = target.getFileSystem(conf)
-    if files.exists(target):
-        return
-    staged = f"{folder}_staged/{uuid.uuid4().hex}"
-    df.write.parquet(staged)
-    files.mkdirs(target.getParent())
-    files.rename(jvm.org.apache.hadoop.fs.Path(staged), target)
+    if not files.exists(target):
+        staged = f"{folder}_staged/{uuid.uuid4().hex}"
+        df.write.parquet(staged)
+        files.mkdirs(target.getParent())
+        files.rename(jvm.org.apache.hadoop.fs.Path(staged), target)
+    return df.sparkSession.read.parquet(target.toString())
 
 
 def use_key_value_store(spark: SparkSession) -> None:

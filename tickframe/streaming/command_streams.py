@@ -38,14 +38,21 @@ def names(schema: str) -> list[str]:
 
 
 def _recall(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(pdfs)).sort_values("seq", ignore_index=True)
+    # Most orders have one or two commands, so the work for each is kept to a few array operations.
+    frames = list(pdfs)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames)
+    if len(rows) > 1:
+        rows = rows.sort_values("seq")
     contents, taken = state.get if state.exists else (b"", False)
     known = np.frombuffer(bytes(contents), np.int64)
-    enters = rows["enters"].astype(bool)
-    rows["is_copy"] = rows["content"].duplicated() | rows["content"].isin(known)
-    rows["is_taken"] = taken | (enters.cumsum() - enters > 0)
-    state.update((np.union1d(known, rows["content"].to_numpy(np.int64)).tobytes(), bool(taken or enters.any())))
-    yield rows[names(RECALLED)]
+    content, enters = rows["content"].to_numpy(np.int64), rows["enters"].to_numpy(bool)
+    different, first = np.unique(content, return_index=True)
+    is_copy = np.ones(len(rows), bool)
+    is_copy[first] = np.isin(different, known)
+    rows["content"], rows["enters"] = is_copy, taken | (np.cumsum(enters) > enters)
+    rows.columns = names(RECALLED)
+    state.update((np.union1d(known, different).tobytes(), bool(taken or enters.any())))
+    yield rows
 
 
 def recalled(commands: DataFrame, enters: Column) -> DataFrame:

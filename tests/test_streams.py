@@ -267,3 +267,22 @@ def test_order_persistence_stream_equals_snapshot_across_restart(spark, data_roo
     same(OS.final_orders(tables, orders), want)
     log = tables.read("history", "event_seq BIGINT").select("event_seq")
     assert log.count() == log.distinct().count()
+
+
+def test_matching_runs_continuously(spark, data_root, tmp_path):
+    import time
+
+    from tickframe.streaming import command_streams as CS
+
+    before = {query.id for query in spark.streams.active}
+    CS.run_order_matching(read_stream(spark, f"{data_root}/sf0.001", "command_log"), str(tmp_path), processing_time="1 second")
+    started = [query for query in spark.streams.active if query.id not in before]
+    try:
+        until = time.time() + 120
+        while time.time() < until and not CS.final_trades(BatchTables(spark, str(tmp_path))).count():
+            assert all(query.isActive for query in started)
+            time.sleep(1)
+        assert len(started) == 2 and CS.final_trades(BatchTables(spark, str(tmp_path))).count() > 0
+    finally:
+        for query in started:
+            query.stop()

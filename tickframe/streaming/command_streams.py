@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickframe.operators import matching as M
 from tickframe.operators.commands import action_of, normalize_commands
-from tickframe.streaming.state import BatchTables, run_batches, use_key_value_store, write_once
+from tickframe.streaming.state import BatchTables, run_batches, use_key_value_store, write_once, written_stream
 from tickframe.streaming.trade_streams import publish_batch
 
 COMMANDS = ("seq BIGINT, received_at TIMESTAMP, order_id STRING, user_id STRING, stock_symbol STRING, order_type STRING, "
@@ -103,7 +103,7 @@ def _match(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
 
 def run_matcher(tables: BatchTables, then: Callable[[DataFrame, int], None], processing_time: str | None = None):
     """Match the accepted commands as they come; ``then`` gets the tagged output of each batch, as written."""
-    accepted = tables.spark.readStream.schema(ACCEPTED).parquet(tables.path("accepted"))
+    accepted = written_stream(tables.spark, tables.path("accepted"), ACCEPTED)
     found = accepted.groupBy("symbol").applyInPandasWithState(
         _match, M.MATCH_OUTPUT, "orders BINARY", "append", GroupStateTimeout.NoTimeout)
 

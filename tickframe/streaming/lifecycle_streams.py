@@ -17,7 +17,7 @@ from tickframe.operators import commands as C
 from tickframe.operators import matching as M
 from tickframe.operators.orders import history_log
 from tickframe.streaming.command_streams import keep_accepted, recalled, run_matcher, with_reasons
-from tickframe.streaming.state import BatchTables, run_batches, write_once
+from tickframe.streaming.state import BatchTables, run_batches, write_once, written_stream
 from tickframe.streaming.trade_streams import publish_batch
 
 PLACED = ("order_id STRING, user_id BIGINT, stock_symbol STRING, order_type STRING, price DECIMAL(10,2), "
@@ -100,9 +100,8 @@ def run_order_lifecycle(commands: DataFrame, accounts: DataFrame, instruments: D
     enters = (C.action_of(F.col("action_type")) == "NEW") & F.col("valid") & F.col("order_id").isNotNull()
     run_batches(recalled(checked, enters), enter, f"{folder}/checkpoint", processing_time)
     run_matcher(tables, store, processing_time)
-    read = commands.sparkSession.readStream
-    placed = read.schema(f"{PLACED}, status STRING, placed BOOLEAN").parquet(tables.path("requests")).where("placed")
-    matched = read.schema(M.MATCH_OUTPUT).parquet(tables.path("matched"))
+    requests = written_stream(tables.spark, tables.path("requests"), f"{PLACED}, status STRING, placed BOOLEAN")
+    placed, matched = requests.where("placed"), written_stream(tables.spark, tables.path("matched"), M.MATCH_OUTPUT)
     return run_batches(current_orders(placed, matched), keep, f"{folder}/orders_checkpoint", processing_time, "update")
 
 

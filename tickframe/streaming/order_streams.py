@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tickframe.functions.time import parse_zoned_time
 from tickframe.operators import orders as O
 from tickframe.operators.logins import OUTCOME_SCHEMA, START, LockoutRule, with_known
-from tickframe.streaming.state import BatchTables, run_batches, use_key_value_store, write_once
+from tickframe.streaming.state import BatchTables, run_batches, use_key_value_store, write_once, written_stream
 
 HISTORY = ("event_seq BIGINT, order_id STRING, status STRING, filled_quantity INT, filled_price_avg DECIMAL(10,2), "
            "event_ts TIMESTAMP, event_details STRING")
@@ -56,7 +56,7 @@ def run_order_persistence(events: DataFrame, orders: DataFrame, folder: str, pro
     refused = judged.where(F.col("reason").isNotNull()).select("event_seq", "order_id", "reason")
     run_batches(refused, set_aside, f"{folder}/rejected_checkpoint", processing_time)
     run_batches(firsts, log, f"{folder}/checkpoint", processing_time, "update")
-    history = events.sparkSession.readStream.schema(HISTORY).parquet(tables.path("history"))
+    history = written_stream(events.sparkSession, tables.path("history"), HISTORY)
     return run_batches(O.last_changes(history), keep, f"{folder}/orders_checkpoint", processing_time, "update")
 
 

@@ -64,6 +64,14 @@ def write_once(df: DataFrame, folder: str, batch_id: int) -> DataFrame:
     return df.sparkSession.read.parquet(target.toString())
 
 
+def written_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What ``write_once`` puts into ``folder``, as a stream that may start before the first batch is there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    # The folders' names give a column, which has to be there from the start.
+    return spark.readStream.schema(f"{schema}, batch_id BIGINT").parquet(folder).drop("batch_id")
+
+
 def use_key_value_store(spark: SparkSession) -> None:
     """Let streams started from now on keep their state in RocksDB, which reads only the keys a batch touches."""
     spark.conf.set(

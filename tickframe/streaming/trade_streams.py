@@ -23,7 +23,7 @@ from tickframe.operators.sequence import SeriesLayout, own_rows, running_max_bef
 from tickframe.plans.indicator_jobs import FEED_COLUMNS, indicator_frame
 from tickframe.sources.sinks import as_messages, publish_json
 from tickframe.streaming.indicator_state import NO_TIME, OUTPUT, PART_ROWS, IndicatorSeries
-from tickframe.streaming.state import BatchTables, run_batches, use_key_value_store, write_once
+from tickframe.streaming.state import BatchTables, run_batches, use_key_value_store, write_once, written_stream
 
 TRADES = ("trade_id STRING, seq BIGINT, received_at TIMESTAMP, stock_symbol STRING, matched_price DOUBLE, "
           "matched_quantity INT, trade_timestamp TIMESTAMP, late BOOLEAN")
@@ -64,7 +64,7 @@ def distinct_trades(trades: DataFrame, folder: str, processing_time: str | None
         write_once(mark(new, batch_id) if mark else new, f"{folder}/trades", batch_id)
 
     run_batches(firsts, handle, f"{folder}/checkpoint", processing_time, "update")
-    return trades.sparkSession.readStream.schema(columns).parquet(f"{folder}/trades")
+    return written_stream(trades.sparkSession, f"{folder}/trades", columns)
 
 
 def _run(found: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, processing_time: str | None,

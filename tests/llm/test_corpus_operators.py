@@ -130,6 +130,14 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mixed_sizes(empty).count() == 0 and mixing.mixed_texts(empty).count() == 0
 
 
+def test_blocks_of_the_mix_are_not_sent_whole_to_every_task(docs):
+    found = mixing.mixed_sizes(docs, block_words=8)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"(\w+) \[number#\d+, block#\w+\]", plan)
+    assert "SortMergeJoin" in joins and "BroadcastHashJoin" not in joins
+
+
 def test_personal_data_and_the_words_that_reveal_it(spark, docs, empty):
     # Invented people and numbers. The rare name stands next to the same address each time.
     rows = [f"{a} zorblax x.y@mail.example.com {b} +1 (555) 010-9999" for a, b in ("ka", "le", "mi", "no", "pu")]

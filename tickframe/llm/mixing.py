@@ -141,7 +141,9 @@ def _planned(docs: DataFrame, block_words: int) -> tuple[DataFrame, DataFrame]:
     pieces = placed.where("size > 0").select("doc_id", "text_key", "number", "start", "size", F.explode(blocks).alias("block"))
     low = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     high = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
-    runs = pieces.join(drawn_blocks(sources, block_words), ["number", "block"]).select(
+    # Both sides are unfolded from few short rows, by whose size Spark would judge them small enough to
+    # send one side whole to every task.
+    runs = pieces.join(drawn_blocks(sources, block_words).hint("merge"), ["number", "block"]).select(
         "doc_id", "text_key", "number", "turn", low.alias("low"), high.alias("high")
     )
     return sizes, runs

@@ -155,6 +155,27 @@ def test_login_stream_equals_batch(spark, tmp_path):
     assert "x@example.invalid" not in {r.user_email for r in kept}
 
 
+def test_order_ids_are_remembered_in_few_groups(spark, tmp_path, monkeypatch):
+    from test_matching import SCHEMA, random_log
+    from tickframe.operators import matching as M
+    from tickframe.streaming import command_streams as CS
+
+    monkeypatch.setattr(CS, "BUCKETS", 3)
+    rows = random_log(n=120, seed=4)
+    # Made up: every fourth command comes again, and every fifth order id is used again.
+    rows += [(5000 + r[0], *r[1:]) for r in rows[::4]] + [(9000 + r[0], *r[1:6], 7.5, *r[7:9], "NEW") for r in rows[::5]]
+    for k in range(2):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        write_file(spark, rows[k * 90:][:90 if k == 0 else None], "command_log", tmp_path / "in" / f"command_log_{k}.parquet")
+    out = str(tmp_path / "out")
+    CS.run_order_matching(read_stream(spark, str(tmp_path / "in"), "command_log", 1), out)
+    assert 1 <= spark.read.format("statestore").load(f"{out}/checkpoint").count() <= 3
+    columns = ["seq", "order_id", "action", "reason"]
+    reasons = M.command_reasons(spark.createDataFrame(rows, SCHEMA)).where("reason is not null").select(columns)
+    assert {"duplicate", "seen_order_id"} <= {r.reason for r in reasons.collect()}
+    same(BatchTables(spark, out).read("ignored", "seq BIGINT, order_id STRING, action STRING, reason STRING").select(columns), reasons)
+
+
 def test_matching_stream_equals_batch_across_restart(spark, tmp_path):
     from test_matching import SCHEMA, random_log
     from tickframe.operators import matching as M

@@ -2,7 +2,8 @@
 
 Two streams do the work. The first knows, for each order id, which commands have come before, and
 passes on the commands that count. The second applies them to the book of their symbol. Both keep
-what they know in Spark's state store, of which a batch reads the orders and symbols that it touches.
+what they know in Spark's state store, of which a batch reads the groups of order ids and the symbols
+that it touches.
 A batch's new commands of one symbol are taken by one task, as matching is sequential, so limit the
 files of a batch where much is read at once.
 """
@@ -31,6 +32,10 @@ ACCEPTED = ("seq BIGINT, received_at TIMESTAMP, order_id STRING, user_id STRING,
             "quantity INT, action STRING")
 TRADE_STATE = ("trade_id STRING, stock_symbol STRING, buy_order_id STRING, sell_order_id STRING, buy_user_id STRING, "
                "sell_user_id STRING, price DOUBLE, quantity BIGINT, trade_ts TIMESTAMP, seq BIGINT, fill_no INT")
+#: Groups of order ids. A stream that goes on from a checkpoint needs the number that it began with.
+BUCKETS = 4096
+#: Outputs of the matcher that a task gathers before it hands them on.
+OUTPUT_ROWS = 20_000
 
 
 def names(schema: str) -> list[str]:
@@ -38,36 +43,34 @@ def names(schema: str) -> list[str]:
 
 
 def _recall(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Most orders have one or two commands, so the work for each is kept to a few array operations.
-    frames = list(pdfs)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames)
-    if len(rows) > 1:
-        rows = rows.sort_values("seq")
-    contents, taken = state.get if state.exists else (b"", False)
-    known = np.frombuffer(bytes(contents), np.int64)
-    content, enters = rows["content"].to_numpy(np.int64), rows["enters"].to_numpy(bool)
-    different, first = np.unique(content, return_index=True)
-    is_copy = np.ones(len(rows), bool)
-    is_copy[first] = np.isin(different, known)
-    rows["content"], rows["enters"] = is_copy, taken | (np.cumsum(enters) > enters)
-    rows.columns = names(RECALLED)
-    state.update((np.union1d(known, different).tobytes(), bool(taken or enters.any())))
-    yield rows
+    rows = pd.concat(list(pdfs)).sort_values("seq")
+    known, taken = (np.frombuffer(bytes(x), np.int64) for x in (state.get if state.exists else (b"", b"")))
+    order, content, enters = rows["order"], rows["content"], rows["enters"].astype(bool)
+    is_copy = content.duplicated() | np.isin(content, known)
+    is_taken = (enters.groupby(order).cumsum() > enters) | np.isin(order, taken)
+    state.update((np.union1d(known, content).tobytes(), np.union1d(taken, order[enters]).tobytes()))
+    yield rows[names(COMMANDS)].assign(is_copy=is_copy, is_taken=is_taken)
 
 
 def recalled(commands: DataFrame, enters: Column) -> DataFrame:
     """A command stream with what came before each command.
 
     ``is_copy``: an equal one, but for its number and arrival time. ``is_taken``: one with the same
-    order id for which ``enters`` holds. Commands without an id share one. For each id the state holds
-    a 64-bit hash of every different command, so chance matches can only occur within one order.
+    order id for which ``enters`` holds. Commands without an id share one. Order ids are dealt into
+    ``BUCKETS``, as handing each to Python on its own costs far more than its work. For each bucket the
+    state holds 64-bit hashes of every different command and of the ids taken.
     """
     use_key_value_store(commands.sparkSession)
     # Nulls leave a hash as it is; their places are hashed too.
     content = F.xxhash64(*M.CONTENT, *(F.col(c).isNull() for c in M.CONTENT))
-    marked = commands.select(*names(COMMANDS), content.alias("content"), F.coalesce(enters, F.lit(False)).alias("enters"))
-    return marked.groupBy("order_id").applyInPandasWithState(
-        _recall, RECALLED, "contents BINARY, taken BOOLEAN", "append", GroupStateTimeout.NoTimeout)
+    order = F.xxhash64("order_id", F.col("order_id").isNull())
+    # Another hash than that of the ids, so that few ids of a bucket could ever be taken for each other.
+    bucket = F.pmod(F.hash("order_id"), F.lit(BUCKETS))
+    marked = commands.select(
+        *names(COMMANDS), bucket.alias("bucket"), order.alias("order"), content.alias("content"),
+        F.coalesce(enters, F.lit(False)).alias("enters"))
+    return marked.groupBy("bucket").applyInPandasWithState(
+        _recall, RECALLED, "contents BINARY, taken BINARY", "append", GroupStateTimeout.NoTimeout)
 
 
 def with_reasons(commands: DataFrame) -> DataFrame:
@@ -93,6 +96,9 @@ def _match(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
     book, out = _book(key[0], state.get[0] if state.exists else None), []
     for command in pd.concat(list(pdfs)).sort_values("seq").itertuples(index=False):
         book.apply(command, out)
+        if len(out) >= OUTPUT_ROWS:
+            yield M.output_frame(out)
+            out = []
     if book.orders:
         state.update((pickle.dumps([astuple(order) for order in book.orders.values()]),))
     elif state.exists:

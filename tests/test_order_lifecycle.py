@@ -6,6 +6,7 @@ from decimal import Decimal
 from test_streams import same, write_file
 from tickframe.plans.stream_jobs import order_lifecycle_job
 from tickframe.sources.tables import read_stream
+from tickframe.streaming import command_streams as CS
 from tickframe.streaming import lifecycle_streams as LS
 from tickframe.streaming.state import BatchTables
 
@@ -63,6 +64,14 @@ def test_batches_change_nothing(spark, tmp_path):
     assert refused == {5: "no_order_id", 6: "unknown_user", 7: "unknown_symbol", 8: "bad_price"}
 
 
+def test_order_ids_are_remembered_in_few_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(CS, "BUCKETS", 2)
+    rows = [command(i + 1, f"o{i % 12}", price=10.0 + i) for i in range(24)]
+    tables = run(spark, tmp_path / "in", tmp_path / "out", [rows[:9], rows[9:]])
+    assert spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").count() == 2
+    assert {(r.order_id, r.price) for r in LS.final_lifecycle_orders(tables).collect()} == {(f"o{i}", 10 + i) for i in range(12)}
+
+
 def test_bought_equals_sold(spark, data_root):
     orders = order_lifecycle_job(spark, f"{data_root}/sf0.001").collect()
     totals = {}

@@ -130,8 +130,9 @@ def test_mix_meets_targets(docs, empty):
     assert mixing.mixed_sizes(empty).count() == 0 and mixing.mixed_texts(empty).count() == 0
 
 
-def test_blocks_of_the_mix_are_not_sent_whole_to_every_task(docs):
-    found = mixing.mixed_sizes(docs, block_words=8)
+@pytest.mark.parametrize("mix", [mixing.mixed_sizes, mixing.mixed_texts])
+def test_blocks_of_the_mix_are_not_sent_whole_to_every_task(docs, mix):
+    found = mix(docs, block_words=8)
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString()
     joins = re.findall(r"(\w+) \[number#\d+, block#\w+\]", plan)

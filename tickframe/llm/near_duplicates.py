@@ -31,33 +31,39 @@ COORDINATES = 32
 MATCHES = 16
 #: A task compares at most about so many documents, or shingles, with as many others.
 BLOCK_ROWS, BLOCK_SHINGLES = 1500, 1_500_000
+#: After so many turns one by one, the sets that are left are compared all at once.
+PIVOTS = 20
 
 _SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, signature array<long>"
 
 
-def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row of ``batch`` its distinct shingle hashes in ascending order."""
+def _sets(batch: pa.RecordBatch, size: int) -> Iterator[list[np.ndarray]]:
+    """For each row of ``batch`` its distinct shingle hashes in ascending order, slice by slice."""
     for texts in slices(batch.column("text")):
         found = words(texts)
         grams, rows = shingles(hashes(texts, found), found.rows, size)
-        for row in range(len(texts)):
-            yield texts.first + row, np.unique(grams[rows[row] : rows[row + 1]])
+        yield [np.unique(grams[rows[row] : rows[row + 1]]) for row in range(len(texts))]
 
 
 def _signed(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.num_rows
+            n, first = batch.num_rows, 0
             count, key = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
             signature = np.zeros((n, COORDINATES), np.uint64)
-            for row, grams in _sets(batch, size):
-                count[row] = len(grams)
-                if len(grams):
-                    key[0, row], key[1, row] = grams.sum(), mix(grams ^ _SEEDS[0]).sum()
-                    for k in range(COORDINATES):
-                        hashed = grams * _SEEDS[k]
-                        signature[row, k] = (hashed ^ (hashed >> np.uint64(32))).min()
+            for sets in _sets(batch, size):
+                sizes = np.array([len(grams) for grams in sets])
+                count[first : first + len(sets)] = sizes
+                filled, grams = np.flatnonzero(sizes), np.concatenate(sets)
+                start, at = (np.cumsum(sizes) - sizes)[filled], first + filled
+                first += len(sets)
+                if not len(filled):
+                    continue
+                key[0, at], key[1, at] = (np.add.reduceat(x, start) for x in (grams, mix(grams ^ _SEEDS[0])))
+                for k in range(COORDINATES):
+                    hashed = grams * _SEEDS[k]
+                    signature[at, k] = np.minimum.reduceat(hashed ^ (hashed >> np.uint64(32)), start)
             # The coordinate's number goes into its value, so one long names a posting.
             signature = list(mix(signature ^ _SEEDS).view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -71,23 +77,62 @@ def _signed(size: int):
 def _shingled(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = lists([grams.view(np.int64) for _, grams in _sets(batch, size)])
+            sets = lists([grams.view(np.int64) for sets in _sets(batch, size) for grams in sets])
             rest = [batch.column(c) for c in ("node", "family", "blocks", "signature")]
             yield pa.RecordBatch.from_arrays([*rest, sets], ["node", "family", "blocks", "signature", "grams"])
 
     return run
 
 
+def _first_alike(grams: list[np.ndarray], near: np.ndarray, percent: int) -> np.ndarray:
+    """For each set a row of its component, over those pairs of ``near`` that overlap by ``percent``.
+
+    Some sets are first compared one by one with all that are near them. Pairs that are then in one
+    component need no comparison, so of a group of copies only the outliers are left.
+    """
+    size = np.array([len(x) for x in grams])
+    value, column, n = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    often = n[column] > 1  # the others are in no intersection
+    column, row = column[often], np.repeat(np.arange(len(size)), size)[often]
+    bounds = np.searchsorted(row, np.arange(len(size) + 1))
+    label = np.arange(len(size))
+    alike = lambda both, sizes: 100 * both >= percent * (sizes - both)
+    for _ in range(PIVOTS):
+        left = near.sum(axis=1)
+        pivot = int(left.argmax())
+        if not left[pivot]:
+            return label
+        inside = np.zeros(len(value), bool)
+        inside[column[bounds[pivot] : bounds[pivot + 1]]] = True
+        both = np.bincount(row[inside[column]], minlength=len(size))
+        linked = near[pivot] & alike(both, size + size[pivot])
+        near[pivot] = near[:, pivot] = False
+        if linked.any():
+            label[np.isin(label, label[linked])] = label[pivot]
+            members = np.flatnonzero(label == label[pivot])
+            near[np.ix_(members, members)] = False
+    # No pair is left within a component, so one end of each lies outside the largest.
+    rest = np.flatnonzero(near.any(axis=1))
+    outside = rest[label[rest] != np.bincount(label).argmax()]
+    if len(outside):
+        few, all_ = ([column[bounds[i] : bounds[i + 1]] for i in rows] for rows in (outside, rest))
+        pairs = np.ix_(outside, rest)
+        linked = label[:, None] == label
+        linked[pairs] |= near[pairs] & alike(n_shared(few, all_).astype(np.int64), size[outside][:, None] + size[rest])
+        label = first_linked(linked | linked.T)
+    return label
+
+
 def _compared(percent: int):
     def run(table: pa.Table) -> pa.Table:
-        """Link each document of a cell to the first of its component there."""
-        node, grams = table.column("node").to_numpy(), parts(table.column("grams"))
-        signatures = parts(table.column("signature"))
-        size = np.array([len(x) for x in grams])
-        both = n_shared(grams, grams).astype(np.int64)
-        union = size[:, None] + size[None, :] - both
-        linked = (n_shared(signatures, signatures) >= MATCHES) & (100 * both >= percent * union)
-        first = first_linked(linked)
+        """Link each document of a cell to one of its component there."""
+        node, signatures = table.column("node").to_numpy(), np.stack(parts(table.column("signature")))
+        agreed = np.zeros((len(node), len(node)), np.uint8)
+        for values in signatures.T.copy():
+            agreed += values[:, None] == values
+        near = agreed >= MATCHES
+        np.fill_diagonal(near, False)
+        first = _first_alike(parts(table.column("grams")), near, percent)
         moved = first != np.arange(len(node))
         return pa.table({"a": node[moved], "b": node[first[moved]]})
 

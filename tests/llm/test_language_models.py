@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tickframe.llm import language_models
@@ -49,3 +51,21 @@ def test_scores_equal_plain_counting(spark, monkeypatch, entries):
     assert set(found) == set(want)
     for i, values in want.items():
         assert found[i] == pytest.approx(values, rel=1e-4, abs=1e-4), i
+
+
+def test_buckets_answer_by_part_of_the_texts():
+    """A bucket returns one row for each part, however many texts it has, with the costs of shared words only."""
+    packed = language_models._packed
+    cuts = np.array([0, 6, 12])
+    gram = np.array([5, 10, 5, 11, 5, 12, 5, 20, 5, 21, 5, 22])
+    figures = {c: [[1, 2, 3], []] for c in language_models.FIGURES}
+    table = pa.table({
+        "bucket": [0, 0], "part": [0, 64], "place": packed(np.array([0, 0, 1, 1, 2, 2] * 2, np.uint16), cuts),
+        "n": packed(np.ones(12, np.int32), cuts), "low": packed(gram.astype(np.uint32), cuts),
+        "high": packed(np.zeros(12, np.uint8), cuts), **figures,
+    })
+    found = language_models._costed(np.array([100.0, 50.0]))(table)
+    assert found.column("part").to_pylist() == [0, 64]
+    assert found.column("doc_id").to_pylist() == [[1, 2, 3], []]
+    assert [np.frombuffer(x, np.uint16).tolist() for x in found.column("place").to_pylist()] == [[0, 1, 2]] * 2
+    assert {len(x) for c in ("more_rest", "more_wanted") for x in found.column(c).to_pylist()} == {12}

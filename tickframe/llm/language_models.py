@@ -5,7 +5,7 @@ finds easier to predict than the second resembles the wanted kind, whatever its
 topic. Both models hold rates of words and of pairs of neighbouring words over one vocabulary,
 which is that of the whole corpus and grows with it. So their counts are held by no single task:
 words and pairs are dealt into buckets by hash, with the texts they stand in, and each bucket
-counts its own and adds up what they cost each text. Only those that stand in very many texts
+counts its own and says what they cost each text. Only those that stand in very many texts
 are counted beforehand, since each would fill a bucket; their number is bounded. Most pairs stand
 in one text alone. These cost the same wherever they are, so every text is charged that for all it
 has, and buckets return only what others cost more or less.
@@ -30,6 +30,9 @@ SAMPLE_TEXTS = 2000
 #: Entries of a bucket, one for each text that a word or pair stands in. With 40 bits of hash
 #: beside the bucket's number, a few in a million share their counts with another.
 BUCKET_ENTRIES = 1_000_000
+#: Texts of a part are numbered in 16 bits.
+PART_TEXTS = 1 << 16
+FIGURES = ["doc_id", "n_tokens", "n_grams", "rest", "wanted"]
 
 
 def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -95,11 +98,22 @@ def _counted(common: np.ndarray):
     return run
 
 
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The runs ``values[cuts[i]:cuts[i + 1]]``, each as the bytes of its values."""
+    offsets = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The values of all runs of a column that ``_packed`` made."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
 def _dealt(common: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The grams of a slice of texts by bucket; one bucket also gets the texts' own figures."""
+        """The grams of a part of the texts by bucket; one bucket also gets the texts' own figures."""
         first = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.slice(i, PART_TEXTS) for b in batches for i in range(0, b.num_rows, PART_TEXTS)):
             flags = batch.column("wanted").to_numpy(zero_copy_only=False)
             for texts in slices(batch.column("text")):
                 row, gram, n, sizes = _grams(texts)
@@ -113,58 +127,60 @@ def _dealt(common: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets:
                 bucket = ((gram >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                own = np.zeros(buckets + 1, np.int64)
+                own = np.zeros(buckets + 1, np.int32)
                 own[first // 64 % buckets + 1 :] = len(texts)
-                dealt = lambda x, cuts: pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), x)
-                low, high = gram.astype(np.uint32).view(np.int32), (gram >> np.uint64(32)).astype(np.uint8).view(np.int8)
+                figures = [batch.column("doc_id").slice(texts.first, len(texts)), *map(pa.array, (sizes, n_grams, *bits))]
+                low, high = gram.astype(np.uint32), (gram >> np.uint64(32)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(buckets, dtype=np.int32)),
                         pa.array(np.full(buckets, first)),
-                        *(dealt(pa.array(x[order]), cuts) for x in (row.astype(np.int32), n.astype(np.int32), low, high)),
-                        dealt(batch.column("doc_id").slice(texts.first, len(texts)), own),
-                        *(dealt(pa.array(x), own) for x in (sizes, n_grams, *bits)),
+                        *(_packed(x[order], cuts) for x in (row.astype(np.uint16), n.astype(np.int32), low, high)),
+                        *(pa.ListArray.from_arrays(pa.array(own), x) for x in figures),
                     ],
-                    ["bucket", "first", "place", "n", "low", "high", "doc_id", "n_tokens", "n_grams", "rest", "wanted"],
+                    ["bucket", "part", "place", "n", "low", "high", *FIGURES],
                 )
                 first += len(texts)
 
     return run
 
 
-def _summed(totals: np.ndarray):
+def _costed(totals: np.ndarray):
     def run(table: pa.Table) -> pa.Table:
-        """What a bucket's grams cost each text beyond those that stand alone, and the figures of texts that it was given."""
-        flat = lambda name: table.column(name).combine_chunks().flatten()
-        first = table.column("first").to_numpy()
-        firsts = lambda name: np.repeat(first, [len(x) for x in table.column(name)])
-        gram = flat("high").to_numpy().view(np.uint8).astype(np.uint64) << np.uint64(32) | flat("low").to_numpy().view(np.uint32)
-        n, key = flat("n").to_numpy(), firsts("place") + flat("place").to_numpy()
-        wanted, n = n < 0, np.abs(n)
+        """What each gram of a bucket costs its text beyond one that stands alone, for every part of the texts.
+
+        Costs are not added up by text here: how many a text has would then depend on the number of buckets.
+        """
+        gram = _unpacked(table.column("high"), np.uint8).astype(np.uint64) << np.uint64(32) | _unpacked(table.column("low"), np.uint32)
         _, at = np.unique(gram, return_inverse=True)
+        del gram
+        n = _unpacked(table.column("n"), np.int32)
+        wanted, n = n < 0, np.abs(n)
         counts = np.stack([np.bincount(at, n * (wanted == k)) for k in range(2)])
         shared = np.bincount(at, minlength=1)[at] > 1
-        at, n, wanted, key = at[shared], n[shared], wanted[shared], key[shared]
-        del gram, shared
-        keys, place = np.unique(key, return_inverse=True)
+        cuts = np.cumsum([0, *(len(x) for x in table.column("high").to_pylist())])
+        cuts = np.concatenate([[0], np.cumsum(shared)])[cuts]
+        at, n, wanted = at[shared], n[shared], wanted[shared]
         more = _bits(n, wanted, counts[:, at], totals) - n * _alone(totals)[:, None]
-        bits = [np.bincount(place, b, minlength=len(keys)) for b in more]
-        given = firsts("doc_id")
-        start = np.flatnonzero(np.diff(given, prepend=-1))
-        given = given + np.arange(len(given)) - np.repeat(start, np.diff(np.append(start, len(given))))
-        ids, none = flat("doc_id"), np.zeros(len(keys), np.int64)
-        return pa.table(
-            {
-                "key": np.concatenate([keys, given]),
-                "doc_id": pa.concat_arrays([pa.nulls(len(keys), ids.type), ids]),
-                **{c: np.concatenate([none, flat(c).to_numpy()]) for c in ("n_tokens", "n_grams")},
-                **{c: np.concatenate([b, flat(c).to_numpy()]).astype(np.float32) for c, b in zip(("rest", "wanted"), bits, strict=True)},
-            }
-        )
+        place = _packed(_unpacked(table.column("place"), np.uint16)[shared], cuts)
+        found = table.select(["part", *FIGURES]).append_column("place", place)
+        for name, bits in zip(("more_rest", "more_wanted"), more.astype(np.float32), strict=True):
+            found = found.append_column(name, _packed(bits, cuts))
+        return found
 
     return run
 
 
+def _summed(table: pa.Table) -> pa.Table:
+    """The figures of a part's texts, with what all buckets add to them."""
+    figures = {c: table.column(c).combine_chunks().flatten() for c in FIGURES}
+    place = _unpacked(table.column("place"), np.uint16)
+    for c in ("rest", "wanted"):
+        more = np.bincount(place, _unpacked(table.column(f"more_{c}"), np.float32), minlength=len(figures[c]))
+        figures[c] = pa.array(figures[c].to_numpy() + more)
+    return pa.table(figures)
+
+
 def scored_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """How much more each text resembles the ``wanted`` documents than all others.
 
@@ -189,12 +205,12 @@ def scored_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     totals = counts.sum(axis=1)
     buckets = 1 + int(counts[:, -1:].sum() / BUCKET_ENTRIES)
     figures = f"doc_id array<{kind}>, n_tokens array<long>, n_grams array<long>, rest array<double>, wanted array<double>"
-    entries = "bucket int, first long, place array<int>, n array<int>, low array<int>, high array<tinyint>"
+    entries = "bucket int, part long, place binary, n binary, low binary, high binary"
     dealt = docs.mapInArrow(_dealt(common, counts, totals, buckets), f"{entries}, {figures}")
-    sums = dealt.groupBy("bucket").applyInArrow(
-        _summed(totals), f"key long, doc_id {kind}, n_tokens long, n_grams long, rest float, wanted float"
+    costs = dealt.groupBy("bucket").applyInArrow(
+        _costed(totals), f"part long, {figures}, place binary, more_rest binary, more_wanted binary"
     )
-    texts = sums.groupBy("key").agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_grams", "rest", "wanted")))
+    texts = costs.groupBy("part").applyInArrow(_summed, f"doc_id {kind}, n_tokens long, n_grams long, rest double, wanted double")
     target, background = (F.col(c) / F.greatest("n_grams", F.lit(1)) for c in ("wanted", "rest"))
     return texts.select(
         "doc_id", "n_tokens", target.alias("target_loss"), background.alias("background_loss"), (target - background).alias("score")

@@ -54,7 +54,7 @@ def test_scores_equal_plain_counting(spark, monkeypatch, entries):
 
 
 def test_buckets_answer_by_part_of_the_texts():
-    """A bucket returns one row for each part, however many texts it has, with the costs of shared words only."""
+    """A bucket returns one row for each part, however many texts it has, with figures on shared words only."""
     packed = language_models._packed
     cuts = np.array([0, 6, 12])
     gram = np.array([5, 10, 5, 11, 5, 12, 5, 20, 5, 21, 5, 22])
@@ -69,3 +69,30 @@ def test_buckets_answer_by_part_of_the_texts():
     assert found.column("doc_id").to_pylist() == [[1, 2, 3], []]
     assert [np.frombuffer(x, np.uint16).tolist() for x in found.column("place").to_pylist()] == [[0, 1, 2]] * 2
     assert {len(x) for c in ("more_rest", "more_wanted") for x in found.column(c).to_pylist()} == {12}
+
+
+def test_texts_are_flagged_without_a_shuffle(spark):
+    """Only ids are shuffled to find the wanted texts, however many ids there are."""
+    docs = spark.range(40_000).selectExpr("id % 39000 AS doc_id", "concat('text ', id) AS text")
+    docs = docs.union(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        flagged = language_models._flagged(docs, spark.range(0, 60_000, 3).selectExpr("id AS doc_id").union(spark.sql("SELECT NULL")))
+        rows = flagged.collect()
+        plan = flagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert len(rows) == 40_001
+    assert all(r.wanted == (r.doc_id is not None and r.doc_id % 3 == 0) for r in rows)
+
+
+def test_shuffled_numbers_take_few_bytes_and_return_unchanged():
+    r = np.random.default_rng(5)
+    values = {"place": np.sort(r.integers(0, 3000, 9000)), "n": r.integers(1, 3, 9000), "more_rest": r.integers(0, 20, 9000)}
+    cuts = np.array([0, 0, 9000])
+    table = pa.table({c: language_models._packed(x.astype(language_models.SMALL[c]), cuts) for c, x in values.items()})
+    small = language_models._compressed(table)
+    assert language_models._decompressed(small).equals(table)
+    assert sum(len(x) for c in small.columns for x in c.to_pylist()) < 9000 * 1.5

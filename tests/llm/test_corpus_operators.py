@@ -25,6 +25,7 @@ from tickframe.llm import (
     repeated_lines,
     token_files,
 )
+from tickframe.llm.tables import saved
 from tickframe.session import new_folder
 
 DOCS = "doc_id long, text string, source string, node long, family string, signature string"
@@ -153,6 +154,16 @@ def test_personal_data_and_the_words_that_reveal_it(spark, docs, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_words_near_personal_data_are_counted_without_a_row_for_each_text(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(personal_data, "saved", lambda df, name: stored.append(saved(df, name)) or stored[-1])
+    # Invented addresses. The words near them are common in all texts, so they give nothing away.
+    rows = [f"{a} please write to desk@mail.example.com soon" for a in ("ka", "le", "mi", "no")] + ["please write soon to"] * 300
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert len(found) == 304 and not any(r.terms for r in found)
+    assert stored[0].count() == 304 and all(x.count() <= 4 for x in stored[1:])
+
+
 def test_trees_and_language_models_tell_good_from_bad(spark, empty):
     r = random.Random(4)
     rows = []

@@ -84,8 +84,8 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return [(kind, start, stop) for kind, find in _FINDERS.items() for start, stop in find(text)]
 
 
-def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str, str]]:
-    """For each entity and word near it: the entity's value, the word and the words around."""
+def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, str]]:
+    """For each entity with words near it: its value and these words, split by spaces."""
     found = []
     plain = text
     for _, start, stop in spans:  # parts of one entity don't count as words near another
@@ -94,21 +94,21 @@ def _neighbours(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str,
         value = text[start:stop].lower() if kind == "email" else _NOT_DIGITS.sub("", text[start:stop])
         before = _TERM.findall(plain[max(0, start - 200) : start].lower())[-NEAR:]
         after = _TERM.findall(plain[stop : stop + 200].lower())[:NEAR]
-        around = " ".join([*before, "", *after])
-        found += [(f"{kind}:{value}", term, around) for term in {*before, *after}]
+        if before or after:
+            found.append((f"{kind}:{value}", " ".join([*before, "", *after])))
     return found
 
 
 def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
-    near = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("around", pa.string())]))
+    near = pa.list_(pa.struct([("entity", pa.string()), ("around", pa.string())]))
     for batch in batches:
         spans, neighbours = [], []
         for text in batch.column("text"):
             text = text.as_py() or ""
             own = entities(text)
             spans.append([dict(zip(("kind", "start", "stop"), s, strict=True)) for s in own])
-            neighbours.append([dict(zip(("entity", "term", "around"), n, strict=True)) for n in _neighbours(text, own)])
+            neighbours.append([dict(zip(("entity", "around"), n, strict=True)) for n in _neighbours(text, own)])
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(spans, span), pa.array(neighbours, near)],
             ["doc_id", "text_key", "spans", "near"],
@@ -146,23 +146,18 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     kept = dict(docs.dtypes)["doc_id"]
-    near = "array<struct<entity:string,term:string,around:string>>"
+    near = "array<struct<entity:string,around:string>>"
     found = saved(docs.mapInArrow(_found, f"doc_id {kept}, text_key long, spans {_SPAN}, near {near}"), "personal-data")
-    places = found.select(F.explode("near").alias("n")).select("n.*")
-    pairs = places.groupBy("entity", "term", "around").agg(F.count("*").alias("n")).groupBy("entity", "term")
-    pairs = pairs.agg(F.count("*").alias("places"), F.sum("n").alias("together")).where(F.col("places") >= LEAST_PLACES)
-    pairs = saved(pairs, "personal-data")
-    # How often these words stand anywhere, document by document.
-    candidates = pairs.select("term").distinct()
+    places = found.select(F.explode("near").alias("n")).select("n.*").groupBy("entity", "around").agg(F.count("*").alias("n"))
+    pairs = saved(_pairs(places), "personal-data")
+    # How often these words stand anywhere. Counts are added up by word, not by text: only they are shuffled.
+    candidates = saved(pairs.select("term").distinct(), "personal-data")
     words = docs.select("doc_id", "text_key", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("term"))
-    uses = saved(
-        words.join(candidates, "term", "left_semi").groupBy("doc_id", "text_key", "term").agg(F.count("*").alias("n")),
-        "personal-data",
-    )
+    uses = words.groupBy("term").agg(F.count("*").alias("uses")).join(candidates, "term", "left_semi")
     mentions = found.select(F.explode("spans")).count() if not pairs.isEmpty() else 0
-    revealing = _revealing(pairs, uses, places, mentions)
+    revealing = saved(_revealing(pairs, uses, places, mentions), "personal-data")
     terms = (
-        uses.join(revealing, "term", "left_semi")
+        words.join(revealing, "term", "left_semi")
         .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
         .agg(F.collect_set("term").alias("terms"))
     )
@@ -177,16 +172,21 @@ def personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
+def _pairs(places: DataFrame) -> DataFrame:
+    """Entities and words that stand near them in ``LEAST_PLACES`` differing places or more."""
+    terms = F.array_distinct(F.array_remove(F.split("around", " "), ""))
+    pairs = places.select("entity", "n", F.explode(terms).alias("term")).groupBy("entity", "term")
+    return pairs.agg(F.count("*").alias("places"), F.sum("n").alias("together")).where(F.col("places") >= LEAST_PLACES)
+
+
 def _revealing(pairs: DataFrame, uses: DataFrame, places: DataFrame, mentions: int) -> DataFrame:
     """Terms whose mutual information with an entity is ``DISCLOSED`` of the entity's own or more.
 
     With p(e) the share of all mentions that are of entity e, e holds -log p(e), and a term t next
     to it gives away log p(e|t) - log p(e).
     """
-    total = uses.groupBy("term").agg(F.sum("n").alias("uses"))
-    own = places.join(pairs.select("entity").distinct(), "entity", "left_semi").distinct()
-    seen = own.groupBy("entity").agg(F.countDistinct("around").alias("seen"))
-    scored = pairs.join(total, "term").join(seen, "entity")
+    seen = places.join(pairs.select("entity").distinct(), "entity", "left_semi").groupBy("entity").agg(F.count("*").alias("seen"))
+    scored = pairs.join(uses, "term").join(seen, "entity")
     information = F.log2(F.lit(mentions + 1.0) / F.col("seen"))
     mutual = information + F.log2(F.least(F.col("together") / F.col("uses"), F.lit(1.0)))
     return scored.where((information > 0) & (mutual >= DISCLOSED * information)).select("term").distinct()

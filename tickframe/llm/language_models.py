@@ -239,7 +239,7 @@ def _summed(totals: np.ndarray):
         figures = {c: table.column(c).combine_chunks().flatten() for c in FIGURES}
         place, n = _unpacked(table.column("place"), np.uint16), _unpacked(table.column("n"), np.int32)
         elsewhere = np.stack([_unpacked(table.column(c), np.int32) for c in ("more_rest", "more_wanted")])
-        more = _bits(n, elsewhere, totals) - n * _alone(totals)[:, None]
+        more = (_bits(n, elsewhere, totals) - n * _alone(totals)[:, None]).astype(np.float32)
         for c, bits in zip(("rest", "wanted"), more, strict=True):
             figures[c] = pa.array(figures[c].to_numpy() + np.bincount(place, bits, minlength=len(figures[c])))
         return pa.table(figures)
